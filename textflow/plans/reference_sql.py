@@ -328,6 +328,24 @@ RESUME_UPDATE_ROWS_SQL = (
     "SELECT word, count, unhex(lpad(hex(count), 16, '0')) AS value FROM totals"
 )
 
+ENCODE_PREFIXED_RECORDS_SQL = (
+    f"WITH {_RECORDS}, {_DECODED} SELECT \"partition\", \"offset\", encode(key) AS key, "
+    "encode('Transformed in Kafka Streams: ' || coalesce(value, 'null')) AS value FROM decoded"
+)
+
+ENCODE_SPLIT_RECORDS_SQL = (
+    f"{_CASED_WORDS} SELECT \"partition\", \"offset\", pos, encode(key) AS key, "
+    "encode(word) AS value FROM occurrences"
+)
+
+WORD_TOTALS_SQL = (
+    f"{_COUNTS} SELECT word, count, unhex(lpad(hex(count), 16, '0')) AS value FROM counts"
+)
+
+TRACED_WORD_TOTALS_SQL = f"{_COUNTS} SELECT word, count, count AS lines FROM counts"
+
+LATEST_WORD_COUNTS_SQL = f"WITH {_TOPIC_COUNTS} SELECT word, count FROM topic_counts"
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 REFERENCE_SQL = {
     "read_text_log": READ_TEXT_LOG_SQL,
@@ -364,4 +382,10 @@ REFERENCE_SQL = {
     "rebuild_count_store": REBUILD_COUNT_STORE_SQL,
     "resume_counts_from_store": RESUME_COUNTS_FROM_STORE_SQL,
     "resume_update_rows": RESUME_UPDATE_ROWS_SQL,
+    "prefix_stream": ENCODE_PREFIXED_RECORDS_SQL,
+    "split_stream": ENCODE_SPLIT_RECORDS_SQL,
+    "word_count_stream": WORD_TOTALS_SQL,
+    "read_count_state": WORD_COUNT_SQL,
+    "traced_word_count_stream": TRACED_WORD_TOTALS_SQL,
+    "changelog_stream_to_table": LATEST_WORD_COUNTS_SQL,
 }
