@@ -20,7 +20,8 @@ PREFIX = "Transformed in Kafka Streams: "
 
 # Java's ``\w`` without UNICODE_CHARACTER_CLASS: ASCII letters, digits and '_'.
 WORD_PATTERN = r"\w+"
-STARTS_WITH_WORD_CHAR = r"^\w"
+# A text that starts with a separator and still holds a word character.
+LEADING_SEPARATOR = r"^\W+\w"
 
 # Trace line formats: one per word entering the count, one per update leaving it.
 WORD_TRACE_FORMAT = "Word: (%s, %s)"
@@ -51,12 +52,14 @@ def encode_text(c: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """The word list of a text, as ``array<string>`` (null for a null text)."""
+    """The word list of a text, as ``array<string>`` (null for a null text).
+
+    Only one branch of the CASE runs, so the text is scanned by the word
+    pattern once, plus an anchored check of its start.
+    """
     t = _col(text)
     found = F.regexp_extract_all(t, F.lit(WORD_PATTERN), 0)
-    leading_empty = (t == F.lit("")) | (
-        (F.size(found) > 0) & ~t.rlike(STARTS_WITH_WORD_CHAR)
-    )
+    leading_empty = (t == F.lit("")) | t.rlike(LEADING_SEPARATOR)
     return F.when(leading_empty, F.concat(F.array(F.lit("")), found)).otherwise(found)
 
 

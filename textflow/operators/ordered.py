@@ -7,7 +7,10 @@ consecutive offsets: the per-row work runs in a window per block, and only one
 row per block (its last row, or its total) goes through a second, much
 smaller window per group. The results equal those of the plain window.
 
-``order`` must be a non-negative BIGINT, unique within a group.
+``order`` must be a non-negative BIGINT, unique within a group, and the
+group columns must not be null (topic, partition and offset of a record, or a
+word, never are). The block summaries are read from the same shuffled blocks
+as the per-row results, so the input is shuffled once.
 """
 
 from __future__ import annotations
@@ -24,7 +27,17 @@ _BLK = "_block"
 
 
 def block_of(order: str, block: int) -> Column:
-    return F.floor(F.col(order) / F.lit(block)).cast("long")
+    """The block of a row: ``order div block`` (orders are non-negative)."""
+    return F.expr(f"`{order}` div {int(block)}")
+
+
+def _non_null_keys(d: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Stated once before the plan branches, so that both branches of the
+    # self-join stay identical and share one shuffle.
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return d.where(cond)
 
 
 def with_previous(
@@ -40,12 +53,14 @@ def with_previous(
     row just before in ``order`` within ``by`` (null for the first row)."""
     by = list(by)
     carried = [order, *[c for c in cols if c != order]]
-    d = df.withColumn(_BLK, block_of(order, block))
+    d = _non_null_keys(df.withColumn(_BLK, block_of(order, block)), [*by, _BLK])
     w_in = Window.partitionBy(*by, _BLK).orderBy(order)
     d = d.withColumns({f"_in_{c}": F.lag(c).over(w_in) for c in carried})
-    # The last row of each block, then the last row of the block before.
-    last = d.groupBy(*by, _BLK).agg(
-        F.max_by(F.struct(*carried), F.col(order)).alias("_last")
+    d = d.withColumn("_next", F.lead(order).over(w_in))
+    # The last row of each block (no next row in it), read from the same
+    # shuffled and sorted blocks, then the last row of the block before.
+    last = d.where(F.col("_next").isNull()).select(
+        *by, _BLK, F.struct(*carried).alias("_last")
     )
     w_blk = Window.partitionBy(*by).orderBy(_BLK)
     last = last.select(*by, _BLK, F.lag("_last").over(w_blk).alias("_prev_last"))
@@ -59,7 +74,7 @@ def with_previous(
             for c in carried
         }
     )
-    return out.drop(_BLK, "_prev_last", *[f"_in_{c}" for c in carried])
+    return out.drop(_BLK, "_next", "_prev_last", *[f"_in_{c}" for c in carried])
 
 
 def with_running_max_before(
@@ -74,21 +89,26 @@ def with_running_max_before(
     """Adds ``out_col``: the greatest ``value`` among rows strictly before in
     ``order`` within ``by`` (null for the first row)."""
     by = list(by)
-    d = df.withColumn(_BLK, block_of(order, block))
-    w_in = (
-        Window.partitionBy(*by, _BLK)
-        .orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, -1)
+    d = _non_null_keys(df.withColumn(_BLK, block_of(order, block)), [*by, _BLK])
+    w_in = Window.partitionBy(*by, _BLK).orderBy(order)
+    running = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w_in.rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumns(
+        {
+            "_in_max": F.max(value).over(before),
+            "_upto": F.max(value).over(running),
+            "_next": F.lead(order).over(w_in),
+        }
     )
-    d = d.withColumn("_in_max", F.max(value).over(w_in))
-    blocks = d.groupBy(*by, _BLK).agg(F.max(value).alias("_block_max"))
+    # The running maximum at the last row of a block is the block's maximum.
+    blocks = d.where(F.col("_next").isNull()).select(*by, _BLK, F.col("_upto").alias("_block_max"))
     w_blk = Window.partitionBy(*by).orderBy(_BLK).rowsBetween(
         Window.unboundedPreceding, -1
     )
     blocks = blocks.select(*by, _BLK, F.max("_block_max").over(w_blk).alias("_before"))
     out = d.join(blocks, [*by, _BLK], "left")
     out = out.withColumn(out_col, F.greatest("_in_max", "_before"))
-    return out.drop(_BLK, "_in_max", "_before")
+    return out.drop(_BLK, "_in_max", "_upto", "_next", "_before")
 
 
 def with_running_count(
@@ -108,11 +128,14 @@ def with_running_count(
     form the blocks; a hot group is spread over all its blocks.
     """
     by, major, minor = list(by), list(major), list(minor)
-    d = df.withColumn(_BLK, block_of(order, block))
     keys = [*by, *major, _BLK]
+    d = _non_null_keys(df.withColumn(_BLK, block_of(order, block)), keys)
     w_in = Window.partitionBy(*keys).orderBy(order, *minor)
-    d = d.withColumn("_rank", F.row_number().over(w_in))
-    sizes = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    d = d.withColumns(
+        {"_rank": F.row_number().over(w_in), "_next": F.lead(order).over(w_in)}
+    )
+    # The rank of a block's last row is the block's size.
+    sizes = d.where(F.col("_next").isNull()).select(*keys, F.col("_rank").alias("_n"))
     w_blk = Window.partitionBy(*by).orderBy(*major, _BLK).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -121,4 +144,4 @@ def with_running_count(
     )
     out = d.join(bases, keys, "inner")
     out = out.withColumn(out_col, (F.col("_base") + F.col("_rank")).cast("long"))
-    return out.drop(_BLK, "_rank", "_base")
+    return out.drop(_BLK, "_rank", "_next", "_base")

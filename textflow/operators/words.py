@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from textflow.functions.text import (
     decode_text,
     fail_on_null,
-    lowercase_words as lowercase_words_expr,
+    lower_text,
     prefix_value,
     update_trace_line,
     word_trace_line,
@@ -72,8 +72,8 @@ def split_words(decoded: DataFrame, *, on_null: str = "skip") -> DataFrame:
 
 def lowercase_words(decoded: DataFrame, *, on_null: str = "skip") -> DataFrame:
     """As ``split_words``, after lower-casing the whole value."""
-    rows = _text_rows(decoded, on_null)
-    return _explode(rows, lowercase_words_expr("value"), ["key"])
+    rows = _text_rows(decoded, on_null).withColumn("_lower", lower_text("value"))
+    return _explode(rows, words_expr("_lower"), ["key"])
 
 
 def rekey_by_word(word_rows: DataFrame) -> DataFrame:
