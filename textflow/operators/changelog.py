@@ -47,35 +47,41 @@ def changelog_quarantine(log: DataFrame) -> DataFrame:
     return log.withColumn("reason", reason)
 
 
+def latest_in_partition(events: DataFrame) -> DataFrame:
+    """Per (word, topic, partition): the offset, timestamp, count and deleted
+    flag of the latest update or tombstone (greatest offset).
+
+    Fixed-width ``max`` / ``max_by`` aggregates, so this runs as a hash
+    aggregation with a partial step before the shuffle.
+    """
+    latest = F.col("offset")
+    return events.groupBy("word", "topic", "partition").agg(
+        F.max("offset").alias("offset"),
+        F.max_by("timestamp", latest).alias("timestamp"),
+        F.max_by("count", latest).alias("count"),
+        F.max_by(F.col("kind") == "tombstone", latest).alias("deleted"),
+    )
+
+
 def latest_per_word(decoded: DataFrame) -> DataFrame:
     """The table the changelog describes: per word, its latest update or
     tombstone wins; words whose latest is a tombstone are absent.
 
     Within a topic partition the greater offset is later; across partitions
-    the later timestamp, then the greater partition. Two aggregations, each
-    with a partial step before its shuffle, so a word updated very often
-    costs one row per task.
+    the later timestamp, then the greater partition. The first step reduces
+    the log to one row per word and partition; only that small table is
+    compared across partitions.
     """
     events = decoded.where(F.col("kind").isin("update", "tombstone"))
-    per_partition = events.groupBy("word", "topic", "partition").agg(
-        F.max(
-            F.struct(
-                "offset",
-                "timestamp",
-                F.col("count"),
-                (F.col("kind") == "tombstone").alias("deleted"),
-            )
-        ).alias("_l")
-    )
+    return resolve_partitions(latest_in_partition(events))
+
+
+def resolve_partitions(per_partition: DataFrame) -> DataFrame:
+    """From per-partition latest events to one row per word (see
+    ``latest_per_word``)."""
     per_word = per_partition.groupBy("word").agg(
         F.max(
-            F.struct(
-                F.col("_l.timestamp").alias("timestamp"),
-                F.col("partition"),
-                F.col("_l.offset").alias("offset"),
-                F.col("_l.count").alias("count"),
-                F.col("_l.deleted").alias("deleted"),
-            )
+            F.struct("timestamp", "partition", "offset", "count", "deleted")
         ).alias("_w")
     )
     return per_word.where(~F.col("_w.deleted")).select(

@@ -286,21 +286,10 @@ def changelog_table_stream(
     events = changelog_ops.decode_changelog(source).where(
         F.col("kind").isin("update", "tombstone")
     )
-    latest = events.groupBy("word", "topic", "partition").agg(
-        F.max(
-            F.struct(
-                "offset",
-                "timestamp",
-                F.col("count"),
-                (F.col("kind") == "tombstone").alias("deleted"),
-            )
-        ).alias("latest")
-    )
+    latest = changelog_ops.latest_in_partition(events)
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        changed.select(
-            "word", "topic", "partition", "latest.*"
-        ).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        changed.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     w = (
         latest.writeStream.outputMode("update")
@@ -315,20 +304,14 @@ def changelog_table_stream(
 def read_changelog_table(spark: SparkSession, sink: str) -> DataFrame:
     """The table kept by ``changelog_table_stream``: (word, count, partition,
     offset) per word whose latest event is an update."""
-    entries = spark.read.parquet(sink)
-    current = entries.groupBy("word", "topic", "partition").agg(
-        F.max(F.struct("offset", "timestamp", "count", "deleted")).alias("l")
-    )
-    decoded = current.select(
-        "word",
-        "topic",
-        "partition",
-        F.col("l.offset").alias("offset"),
-        F.col("l.timestamp").alias("timestamp"),
-        F.col("l.count").alias("count"),
-        F.when(F.col("l.deleted"), F.lit("tombstone")).otherwise(F.lit("update")).alias("kind"),
+    entries = spark.read.parquet(sink).drop("batch_id")
+    # Each emitted entry is the newest of its (word, partition) so far.
+    current = changelog_ops.latest_in_partition(
+        entries.withColumn(
+            "kind", F.when(F.col("deleted"), F.lit("tombstone")).otherwise(F.lit("update"))
+        )
     )
-    return changelog_ops.latest_per_word(decoded)
+    return changelog_ops.resolve_partitions(current)
 
 
 def approx_word_count_stream(
