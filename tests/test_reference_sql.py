@@ -15,6 +15,7 @@ STREAMING = {
     "read_count_state",
     "traced_word_count_stream",
     "changelog_stream_to_table",
+    "null_value_stream",
 }
 
 

@@ -25,12 +25,18 @@ from textflow.functions.text import (
     word_trace_line,
     words as words_expr,
 )
-from textflow.operators.ordered import DEFAULT_BLOCK, with_running_count
+from textflow.operators.ordered import with_running_count
 
 NULL_VALUE_MESSAGE = "record with a null value: the text jobs cannot split it"
 
 ON_NULL = ("skip", "fail")
 
+# Offsets per block of the running count. A block holds every occurrence of a
+# word in that many records, and the per-word window holds one row per block,
+# so the two balance near sqrt(records / occurrences per record): 2^15 keeps
+# both near 2e7 rows for ~5e11 records of a few hundred occurrences each.
+CHANGELOG_BLOCK = 1 << 15
+
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Key and value bytes to text (U+FFFD for ill-formed UTF-8)."""
@@ -107,7 +113,7 @@ def vocabulary(counts: DataFrame) -> DataFrame:
     )
 
 
-def count_changelog(word_rows: DataFrame, *, block: int = DEFAULT_BLOCK) -> DataFrame:
+def count_changelog(word_rows: DataFrame, *, block: int = CHANGELOG_BLOCK) -> DataFrame:
     """The finest changelog: one update per occurrence with the running total.
 
     Occurrences are ordered by (partition, offset, pos); ``count`` is the

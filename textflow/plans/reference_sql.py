@@ -388,4 +388,5 @@ REFERENCE_SQL = {
     "read_count_state": WORD_COUNT_SQL,
     "traced_word_count_stream": TRACED_WORD_TOTALS_SQL,
     "changelog_stream_to_table": LATEST_WORD_COUNTS_SQL,
+    "null_value_stream": NULL_VALUE_RECORDS_SQL,
 }

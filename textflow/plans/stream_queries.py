@@ -56,6 +56,15 @@ def split_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def null_value_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The records with a null value, reported by a stream over the topic."""
+    base = scratch_path(spark, "null-value-stream")
+    jobs.null_value_stream(
+        _input(spark, folder), f"{base}/out", f"{base}/checkpoint", ALL_AVAILABLE
+    ).awaitTermination()
+    return spark.read.parquet(f"{base}/out").select("partition", "offset", "key", "timestamp")
+
+
 def _run_word_count(spark: SparkSession, folder: str) -> str:
     base = scratch_path(spark, "word-count-stream")
     jobs.word_count_stream(

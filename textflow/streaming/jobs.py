@@ -40,7 +40,7 @@ from textflow.operators.words import (
     trace_updates,
 )
 from textflow.schemas import RECORD_ID
-from textflow.session import ROCKSDB_PROVIDER, checkpoint_root
+from textflow.session import ROCKSDB_PROVIDER
 from textflow.sources.topic import distinct_records
 
 Trigger = dict[str, object]
@@ -142,6 +142,23 @@ def split_stream(
     return _start_append(out, _as_sink(sink), checkpoint, trigger, query_name)
 
 
+def null_value_stream(
+    source: DataFrame,
+    sink: str,
+    checkpoint: str,
+    trigger: Trigger | None = None,
+    *,
+    query_name: str = "",
+) -> StreamingQuery:
+    """Appends the records whose value is null (partition, offset, key bytes,
+    timestamp): the report of what the splitting and counting jobs cannot
+    split. Run it beside them on the same source; it keeps its own state."""
+    use_rocksdb_state(source.sparkSession)
+    recs = distinct_records(source.where(F.col("value").isNull()))
+    out = recs.select("topic", "partition", "offset", "key", "timestamp")
+    return _start_append(out, Sink(path=sink), checkpoint, trigger, query_name)
+
+
 def _word_rows(source: DataFrame, on_null: str, with_key: bool) -> DataFrame:
     cols = ["key", "value"] if with_key else ["value"]
     return lowercase_words(decode_records(_records(source, cols)), on_null=on_null)
@@ -339,13 +356,14 @@ def approx_word_count_stream(
 
     def write(words: DataFrame, batch_id: int) -> None:
         spark = words.sparkSession
-        checkpoint_root(spark)
         previous = _previous_summary(spark, f"{sink}/summary", batch_id)
         parts = frequency_summary(words, k=k)
         if previous is not None:
             parts = parts.unionByName(previous)
         merged = parts.groupBy("word").agg(F.sum("count").cast("long").alias("count"))
-        merged = merged.checkpoint(eager=True)
+        # At most (tasks x k) rows, read three times below; a lost copy is
+        # recomputed from this micro-batch's input.
+        merged = merged.persist()
         counters = merged.where(F.col("word").isNotNull())
         top_k1 = counters.orderBy(F.desc("count")).limit(k + 1)
         stats = top_k1.agg(F.count(F.lit(1)).alias("n"), F.min("count").alias("m")).first()
@@ -363,6 +381,7 @@ def approx_word_count_stream(
             .write.mode("overwrite")
             .parquet(f"{sink}/top/batch_id={batch_id}")
         )
+        merged.unpersist()
 
     w = (
         word_rows.writeStream.outputMode("append")
