@@ -7,6 +7,7 @@ from textflow.streaming.jobs import Sink
 
 
 def test_kafka_reader_starts_at_earliest_and_passes_settings():
+    # Made-up broker addresses and settings, for the test only.
     opts = kafka_options(
         "broker-1:9092,broker-2:9092",
         "text-in",

@@ -7,6 +7,7 @@ the same over parquet archives or bounded Kafka reads.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -50,10 +51,11 @@ def split_by_reason(flagged: DataFrame, clean_path: str, quarantine_path: str) -
     their reason, to ``quarantine_path``: every row lands in exactly one.
 
     The input is computed once: both tables come from one write, partitioned
-    by an accepted flag, and are then moved under their own names.
+    by an accepted flag, and are then moved under their own names. The
+    staging folder is new for each run and removed once both are moved.
     """
     spark = flagged.sparkSession
-    staged = clean_path.rstrip("/") + "._staging"
+    staged = f"{clean_path.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
     (
         flagged.withColumn("accepted", F.col("reason").isNull())
         .write.mode("errorifexists")

@@ -55,6 +55,23 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
 
 
+def write_batch_once(df: DataFrame, path: str) -> bool:
+    """Writes the rows of one micro-batch to its own folder, once.
+
+    A micro-batch replayed after a crash recomputes the same rows from the
+    same input and state; when its folder is already complete (``_SUCCESS``)
+    it is left as it is. Returns whether rows were written. Nothing is
+    deleted: an attempt that died before its commit left only Spark's hidden
+    ``_temporary`` folder, which readers skip.
+    """
+    spark = df.sparkSession
+    fs, hpath = _fs(spark, path)
+    if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")):
+        return False
+    df.write.mode("append").parquet(path)
+    return True
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     """Version numbers of a versioned table whose write has completed."""
     fs, hpath = _fs(spark, path)

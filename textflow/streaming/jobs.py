@@ -4,7 +4,7 @@ Every job takes a streaming source DataFrame (``read_record_stream`` over
 files, or ``read_kafka_stream``), a sink (a folder, or Kafka writer options),
 a checkpoint folder and a trigger, and returns the started query. Progress
 and state live in the checkpoint: a stopped job resumes where it stopped, and
-a micro-batch replayed after a crash rewrites the same output.
+a micro-batch replayed after a crash finds its output already written.
 
 Re-delivered copies of a record (same topic, partition and offset) are
 dropped with a state entry per record id, so results do not depend on how the
@@ -41,6 +41,7 @@ from textflow.operators.words import (
 )
 from textflow.schemas import RECORD_ID
 from textflow.session import ROCKSDB_PROVIDER
+from textflow.sources.sinks import write_batch_once
 from textflow.sources.topic import distinct_records
 
 Trigger = dict[str, object]
@@ -183,14 +184,13 @@ def _update_writer(
             if sink.kafka is not None:
                 out.select("key", "value").write.format("kafka").options(**sink.kafka).save()
             else:
-                # One folder per micro-batch, overwritten if the batch is replayed.
-                out.drop("batch_id").write.mode("overwrite").parquet(
-                    f"{sink.path}/batch_id={batch_id}"
-                )
+                # One folder per micro-batch, written once even if replayed.
+                write_batch_once(out.drop("batch_id"), f"{sink.path}/batch_id={batch_id}")
             if trace_path is not None:
-                trace_updates(updates).select("word", "count", "line").write.mode(
-                    "overwrite"
-                ).parquet(f"{trace_path}/batch_id={batch_id}")
+                write_batch_once(
+                    trace_updates(updates).select("word", "count", "line"),
+                    f"{trace_path}/batch_id={batch_id}",
+                )
         finally:
             updates.unpersist()
 
@@ -213,7 +213,7 @@ def word_count_stream(
     Totals are state of a streaming aggregation (nothing expires, no
     watermark: a late record still counts). A folder sink gets one
     ``batch_id=N`` folder of (word, count, key, value) per micro-batch that
-    changed a count; a replayed micro-batch overwrites its own folder.
+    changed a count; a replayed micro-batch finds its folder complete.
     """
     use_rocksdb_state(source.sparkSession)
     counts = count_words(_word_rows(source, on_null, with_key=False))
@@ -306,7 +306,7 @@ def changelog_table_stream(
     latest = changelog_ops.latest_in_partition(events)
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        write_batch_once(changed, f"{sink}/batch_id={batch_id}")
 
     w = (
         latest.writeStream.outputMode("update")
@@ -347,7 +347,7 @@ def approx_word_count_stream(
     Each micro-batch summarizes its words in its tasks, merges them with the
     summary of the previous micro-batch and writes ``sink/summary/batch_id=N``
     (at most k rows) and ``sink/top/batch_id=N``. A replayed micro-batch
-    reads the same previous summary and rewrites the same folders. Estimates
+    reads the same previous summary and finds its folders already written. Estimates
     undercount each word by at most ``error`` times the words seen so far.
     """
     use_rocksdb_state(source.sparkSession)
@@ -372,14 +372,13 @@ def approx_word_count_stream(
             F.col("count") > 0
         )
         summary = kept.unionByName(merged.where(F.col("word").isNull()))
-        summary.write.mode("overwrite").parquet(f"{sink}/summary/batch_id={batch_id}")
+        write_batch_once(summary, f"{sink}/summary/batch_id={batch_id}")
         n = merged.where(F.col("word").isNull()).agg(F.sum("count")).first()[0] or 0
-        (
+        write_batch_once(
             kept.orderBy(F.desc("count"), "word")
             .limit(top)
-            .withColumn("total_words", F.lit(n).cast("long"))
-            .write.mode("overwrite")
-            .parquet(f"{sink}/top/batch_id={batch_id}")
+            .withColumn("total_words", F.lit(n).cast("long")),
+            f"{sink}/top/batch_id={batch_id}",
         )
         merged.unpersist()
 
