@@ -260,3 +260,52 @@ def test_changelog_table_stream(spark, workdir):
     assert got == {r.word: r["count"] for r in batch.collect()}
     # b: partition 1 is later in time; c: deleted; a: the later, lower total wins.
     assert got == {"a": 1, "b": 5}
+
+
+def test_stream_over_real_topic_equals_batch_count(spark, data_dir, workdir):
+    """The topic cut into one file per Kafka partition, one micro-batch each:
+    totals rise strictly per word and end at the batch word count."""
+    from textflow.plans import queries as Q
+
+    folder = f"{data_dir}/sf0.01"
+    src = f"{workdir}/in"
+    records = read_records(spark, f"{folder}/text_log.parquet")
+    parts = sorted(r.partition for r in records.select("partition").distinct().collect())
+    for i, p in enumerate(parts):
+        out = f"{workdir}/stage-{p}"
+        records.where(F.col("partition") == p).coalesce(1).write.parquet(out)
+        (name,) = [n for n in os.listdir(out) if n.endswith(".parquet")]
+        os.makedirs(src, exist_ok=True)
+        os.rename(f"{out}/{name}", f"{src}/part-{i:04d}.parquet")
+        os.utime(f"{src}/part-{i:04d}.parquet", (1_700_000_000 + i * 10,) * 2)
+    _run(jobs.word_count_stream(_source(spark, src), f"{workdir}/out", f"{workdir}/ck", NOW))
+    updates = spark.read.parquet(f"{workdir}/out").select("batch_id", "word", "count")
+    assert updates.select("batch_id").distinct().count() == len(parts)
+    per_word = {}
+    for r in updates.orderBy("batch_id").collect():
+        per_word.setdefault(r.word, []).append(r["count"])
+    assert all(all(a < b for a, b in zip(v, v[1:])) for v in per_word.values())
+    final = {w: v[-1] for w, v in per_word.items()}
+    assert final == {r.word: r["count"] for r in Q.word_count(spark, folder).collect()}
+
+
+def test_old_timestamps_still_count(spark, workdir):
+    src = f"{workdir}/in"
+    stage(src, 0, [(10, "k", "late news")])
+    # A later micro-batch brings a record stamped years before the others.
+    table = pa.table(
+        {
+            "key": [b"k"],
+            "value": [b"news"],
+            "topic": ["text-in"],
+            "partition": [0],
+            "offset": [11],
+            "timestamp": [dt.datetime(2001, 1, 1, tzinfo=dt.timezone.utc)],
+            "timestampType": [0],
+        },
+        schema=ARROW_ENVELOPE,
+    )
+    pq.write_table(table, f"{src}/part-0001.parquet")
+    os.utime(f"{src}/part-0001.parquet", (1_700_000_100,) * 2)
+    _run(jobs.word_count_stream(_source(spark, src), f"{workdir}/out", f"{workdir}/ck", NOW))
+    assert _updates(spark, f"{workdir}/out") == {0: {"late": 1, "news": 1}, 1: {"news": 2}}

@@ -160,8 +160,16 @@ def records_per_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated vocabulary size (HyperLogLog)."""
-    return sketches.approx_distinct_words(_lower_words(spark, folder))
+    """Estimated vocabulary size (HyperLogLog).
+
+    Copies of a record hold the same words, so the set of words needs no
+    de-duplication of records: each task sketches its rows as they are read
+    and only the small sketches are merged.
+    """
+    all_rows = text_log(spark, folder).select("value")
+    return sketches.approx_distinct_words(
+        words.lowercase_words(words.decode_records(all_rows))
+    )
 
 
 def approx_word_counts(spark: SparkSession, folder: str) -> DataFrame:
