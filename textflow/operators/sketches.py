@@ -1,6 +1,7 @@
 """Approximate word statistics in bounded memory.
 
-* ``approx_distinct_words``: HyperLogLog++ (Spark's ``approx_count_distinct``).
+* ``approx_distinct_words``: HyperLogLog sketches (Spark's ``hll_sketch_agg``),
+  merged in two levels.
 * ``count_min_sketch`` / ``estimate_counts``: a Count-Min sketch (Cormode and
   Muthukrishnan, 2005) kept as a table of ``depth x width`` cells. Building it
   is an ordinary aggregation on (row, column), so every task holds at most
@@ -28,10 +29,26 @@ DEFAULT_ERROR = 1e-4
 DEFAULT_DELTA = 1e-3
 
 
-def approx_distinct_words(word_rows: DataFrame, *, rsd: float = 0.01) -> DataFrame:
-    """One row: an estimate of the number of different words."""
-    return word_rows.agg(
-        F.approx_count_distinct("word", rsd=rsd).cast("double").alias("distinct_words")
+def approx_distinct_words(
+    word_rows: DataFrame, *, lg_config_k: int = 14, fan_in: int = 1024
+) -> DataFrame:
+    """One row: an estimate of the number of different words.
+
+    Each task builds a HyperLogLog sketch of its words (``hll_sketch_agg``,
+    about 2^lg_config_k bytes); the sketches are unioned in two levels, first
+    in ``fan_in`` groups of tasks and then once, so no single task receives a
+    sketch per input task. lg_config_k = 14 gives about 0.8% standard error.
+    """
+    per_task = word_rows.select(
+        "word", (F.spark_partition_id() % F.lit(fan_in)).alias("_group")
+    )
+    level_one = per_task.groupBy("_group").agg(
+        F.hll_sketch_agg("word", lg_config_k).alias("_sketch")
+    )
+    return level_one.agg(
+        F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("double").alias(
+            "distinct_words"
+        )
     )
 
 
