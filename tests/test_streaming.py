@@ -309,3 +309,34 @@ def test_old_timestamps_still_count(spark, workdir):
     os.utime(f"{src}/part-0001.parquet", (1_700_000_100,) * 2)
     _run(jobs.word_count_stream(_source(spark, src), f"{workdir}/out", f"{workdir}/ck", NOW))
     assert _updates(spark, f"{workdir}/out") == {0: {"late": 1, "news": 1}, 1: {"news": 2}}
+
+
+def test_approx_stream_bounds(spark, data_dir, workdir):
+    """Misra-Gries estimates kept across micro-batches undercount each word by
+    at most error x (words so far), and never overcount."""
+    from textflow.plans import queries as Q
+
+    folder = f"{data_dir}/sf0.01"
+    src = f"{workdir}/in"
+    records = read_records(spark, f"{folder}/text_log.parquet")
+    for i, p in enumerate(sorted(r.partition for r in records.select("partition").distinct().collect())):
+        out = f"{workdir}/stage-{p}"
+        records.where(F.col("partition") == p).coalesce(1).write.parquet(out)
+        (name,) = [n for n in os.listdir(out) if n.endswith(".parquet")]
+        os.makedirs(src, exist_ok=True)
+        os.rename(f"{out}/{name}", f"{src}/part-{i:04d}.parquet")
+        os.utime(f"{src}/part-{i:04d}.parquet", (1_700_000_000 + i * 10,) * 2)
+    error = 1e-3
+    _run(jobs.approx_word_count_stream(
+        _source(spark, src), f"{workdir}/out", f"{workdir}/ck", NOW, error=error, top=50
+    ))
+    exact = {r.word: r["count"] for r in Q.word_count(spark, folder).collect()}
+    n = sum(exact.values())
+    top = spark.read.parquet(f"{workdir}/out/top")
+    last = top.agg(F.max("batch_id")).first()[0]
+    rows = top.where(F.col("batch_id") == last).collect()
+    assert len(rows) == 50 and all(r.total_words == n for r in rows)
+    for r in rows:
+        assert exact[r.word] - error * n <= r["count"] <= exact[r.word]
+    heaviest = sorted(exact, key=exact.get, reverse=True)[:10]
+    assert set(heaviest) <= {r.word for r in rows}

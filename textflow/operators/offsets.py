@@ -120,3 +120,18 @@ def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
         F.coalesce("pending_records", F.lit(0)).cast("long").alias("pending_records"),
         "out_of_range",
     )
+
+
+def group_summary(commits: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per consumer group: how many partitions it has committed, how
+    many of those commits are out of range, how many records it still has to
+    read in all, and when it last committed (a stopped group stands out)."""
+    lag = consumer_lag(commits, records)
+    last = commits.groupBy("group_id").agg(F.max("commit_time").alias("last_commit_time"))
+    per_group = lag.groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("partitions"),
+        F.count("committed_offset").alias("committed_partitions"),
+        F.count(F.when(F.col("out_of_range"), True)).alias("out_of_range_partitions"),
+        F.sum("pending_records").cast("long").alias("pending_records"),
+    )
+    return per_group.join(last, "group_id", "left")

@@ -248,6 +248,12 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     return offsets.consumer_lag(offset_commits(spark, folder), text_log(spark, folder))
 
 
+def consumer_group_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per consumer group: committed and out-of-range partitions, records still
+    to read and the last commit time."""
+    return offsets.group_summary(offset_commits(spark, folder), text_log(spark, folder))
+
+
 def records_to_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The records each group reads on restart."""
     positions = offsets.group_positions(

@@ -242,6 +242,18 @@ CONSUMER_LAG_SQL = (
 
 RECORDS_TO_REPLAY_SQL = f"WITH {_POSITIONS} SELECT * FROM replay"
 
+CONSUMER_GROUP_SUMMARY_SQL = (
+    f"WITH {_POSITIONS}, lag AS (SELECT p.group_id, p.committed_offset, p.out_of_range, "
+    "(SELECT count(*) FROM replay x WHERE x.group_id = p.group_id AND x.topic = p.topic AND "
+    "x.\"partition\" = p.\"partition\") AS pending FROM positions p) "
+    "SELECT l.group_id, count(*)::BIGINT AS partitions, "
+    "count(l.committed_offset)::BIGINT AS committed_partitions, "
+    "count(*) FILTER (WHERE l.out_of_range)::BIGINT AS out_of_range_partitions, "
+    "sum(l.pending)::BIGINT AS pending_records, "
+    "(SELECT max(c.commit_time) FROM offset_commits c WHERE c.group_id = l.group_id) "
+    "AS last_commit_time FROM lag l GROUP BY l.group_id"
+)
+
 NEXT_COMMITTED_OFFSETS_SQL = (
     "SELECT 'counter-v2' AS group_id, topic, \"partition\", max(\"offset\") + 1 AS committed_offset "
     "FROM text_log GROUP BY topic, \"partition\""
@@ -372,6 +384,7 @@ REFERENCE_SQL = {
     "offset_commit_rewinds": OFFSET_COMMIT_REWINDS_SQL,
     "consumer_lag": CONSUMER_LAG_SQL,
     "records_to_replay": RECORDS_TO_REPLAY_SQL,
+    "consumer_group_summary": CONSUMER_GROUP_SUMMARY_SQL,
     "next_committed_offsets": NEXT_COMMITTED_OFFSETS_SQL,
     "decode_output_log": DECODE_OUTPUT_LOG_SQL,
     "output_log_quarantine": OUTPUT_LOG_QUARANTINE_SQL,

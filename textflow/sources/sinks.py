@@ -72,6 +72,22 @@ def write_batch_once(df: DataFrame, path: str) -> bool:
     return True
 
 
+def completed_batches(spark: SparkSession, path: str) -> list[int]:
+    """Micro-batch ids whose ``batch_id=N`` folder under ``path`` is complete."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    jvm = spark._jvm
+    done = []
+    for st in fs.listStatus(hpath):
+        name = st.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(
+            jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+        ):
+            done.append(int(name.split("=", 1)[1]))
+    return sorted(done)
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     """Version numbers of a versioned table whose write has completed."""
     fs, hpath = _fs(spark, path)

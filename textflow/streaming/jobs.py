@@ -41,7 +41,7 @@ from textflow.operators.words import (
 )
 from textflow.schemas import RECORD_ID
 from textflow.session import ROCKSDB_PROVIDER
-from textflow.sources.sinks import write_batch_once
+from textflow.sources.sinks import completed_batches, write_batch_once
 from textflow.sources.topic import distinct_records
 
 Trigger = dict[str, object]
@@ -393,20 +393,7 @@ def approx_word_count_stream(
 
 
 def _previous_summary(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    done = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-        ):
-            b = int(name.split("=", 1)[1])
-            if b < batch_id:
-                done.append(b)
+    done = [b for b in completed_batches(spark, path) if b < batch_id]
     if not done:
         return None
     return spark.read.parquet(f"{path}/batch_id={max(done)}").select("word", "count")
