@@ -197,6 +197,29 @@ def _update_writer(
     return write
 
 
+def _start_word_count(
+    source: DataFrame,
+    sink: Sink,
+    checkpoint: str,
+    trigger: Trigger | None,
+    on_null: str,
+    query_name: str,
+    update_trace: str | None,
+) -> StreamingQuery:
+    use_rocksdb_state(source.sparkSession)
+    counts = count_words(_word_rows(source, on_null, with_key=False))
+    w = (
+        counts.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(_update_writer(sink, update_trace))
+    )
+    if query_name:
+        w = w.queryName(query_name)
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.start()
+
+
 def word_count_stream(
     source: DataFrame,
     sink: Sink | str,
@@ -205,7 +228,6 @@ def word_count_stream(
     *,
     on_null: str = "skip",
     query_name: str = "",
-    _update_trace: str | None = None,
 ) -> StreamingQuery:
     """Keeps an all-time count per lower-case word and emits, per micro-batch,
     each changed word with its new total as an 8-byte big-endian value.
@@ -213,20 +235,12 @@ def word_count_stream(
     Totals are state of a streaming aggregation (nothing expires, no
     watermark: a late record still counts). A folder sink gets one
     ``batch_id=N`` folder of (word, count, key, value) per micro-batch that
-    changed a count; a replayed micro-batch finds its folder complete.
+    changed a count; a replayed micro-batch finds its folder complete. A
+    Kafka sink gets (key, value) records, at least once.
     """
-    use_rocksdb_state(source.sparkSession)
-    counts = count_words(_word_rows(source, on_null, with_key=False))
-    w = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_update_writer(_as_sink(sink), _update_trace))
+    return _start_word_count(
+        source, _as_sink(sink), checkpoint, trigger, on_null, query_name, None
     )
-    if query_name:
-        w = w.queryName(query_name)
-    if trigger:
-        w = w.trigger(**trigger)
-    return w.start()
 
 
 @dataclass
@@ -265,13 +279,8 @@ def traced_word_count_stream(
     repeats lines after a restart or a retried micro-batch, and the counts are
     the same as those of ``word_count_stream``.
     """
-    counts = word_count_stream(
-        source,
-        sink,
-        f"{checkpoint}/counts",
-        trigger,
-        on_null=on_null,
-        _update_trace=update_trace,
+    counts = _start_word_count(
+        source, _as_sink(sink), f"{checkpoint}/counts", trigger, on_null, "", update_trace
     )
     traced = trace_words(_word_rows(source, on_null, with_key=True)).select(
         "partition", "offset", "pos", "key", "word", "line"
