@@ -340,3 +340,14 @@ def test_approx_stream_bounds(spark, data_dir, workdir):
         assert exact[r.word] - error * n <= r["count"] <= exact[r.word]
     heaviest = sorted(exact, key=exact.get, reverse=True)[:10]
     assert set(heaviest) <= {r.word for r in rows}
+
+
+def test_state_partitions_are_fixed_for_the_checkpoint(spark, workdir):
+    src, ck = f"{workdir}/in", f"{workdir}/ck"
+    stage(src, 0, BATCHES[0])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    _run(jobs.word_count_stream(_source(spark, src), f"{workdir}/out", ck, NOW, state_partitions=3))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    meta = spark.read.format("state-metadata").load(ck).collect()
+    assert meta and {r.numPartitions for r in meta} == {3}
+    assert {r.word: r["count"] for r in read_count_state(spark, ck).collect()} == EXPECTED_UPDATES[0]

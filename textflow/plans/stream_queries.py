@@ -21,6 +21,11 @@ from textflow.streaming.state import read_count_state as read_state
 ALL_AVAILABLE = {"availableNow": True}
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    # One state partition per core of the cluster, fixed by the first run.
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def _input(spark: SparkSession, folder: str, table: str = "text_log") -> DataFrame:
     return read_record_stream(spark, folder, file_glob=f"{table}.parquet")
 
@@ -40,7 +45,10 @@ def prefix_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The prefix job's output records."""
     base = scratch_path(spark, "prefix-stream")
     jobs.prefix_stream(
-        _input(spark, folder), f"{base}/out", f"{base}/checkpoint", ALL_AVAILABLE
+        _input(spark, folder), f"{base}/out",
+        f"{base}/checkpoint",
+        ALL_AVAILABLE,
+        state_partitions=_state_partitions(spark),
     ).awaitTermination()
     return spark.read.parquet(f"{base}/out").select("partition", "offset", "key", "value")
 
@@ -49,7 +57,10 @@ def split_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The split job's output records, one per word."""
     base = scratch_path(spark, "split-stream")
     jobs.split_stream(
-        _input(spark, folder), f"{base}/out", f"{base}/checkpoint", ALL_AVAILABLE
+        _input(spark, folder), f"{base}/out",
+        f"{base}/checkpoint",
+        ALL_AVAILABLE,
+        state_partitions=_state_partitions(spark),
     ).awaitTermination()
     return spark.read.parquet(f"{base}/out").select(
         "partition", "offset", "pos", "key", "value"
@@ -60,7 +71,10 @@ def null_value_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The records with a null value, reported by a stream over the topic."""
     base = scratch_path(spark, "null-value-stream")
     jobs.null_value_stream(
-        _input(spark, folder), f"{base}/out", f"{base}/checkpoint", ALL_AVAILABLE
+        _input(spark, folder), f"{base}/out",
+        f"{base}/checkpoint",
+        ALL_AVAILABLE,
+        state_partitions=_state_partitions(spark),
     ).awaitTermination()
     return spark.read.parquet(f"{base}/out").select("partition", "offset", "key", "timestamp")
 
@@ -68,7 +82,10 @@ def null_value_stream(spark: SparkSession, folder: str) -> DataFrame:
 def _run_word_count(spark: SparkSession, folder: str) -> str:
     base = scratch_path(spark, "word-count-stream")
     jobs.word_count_stream(
-        _input(spark, folder), f"{base}/out", f"{base}/checkpoint", ALL_AVAILABLE
+        _input(spark, folder), f"{base}/out",
+        f"{base}/checkpoint",
+        ALL_AVAILABLE,
+        state_partitions=_state_partitions(spark),
     ).awaitTermination()
     return base
 
@@ -103,6 +120,7 @@ def traced_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
         ALL_AVAILABLE,
         word_trace=f"{base}/word-trace",
         update_trace=f"{base}/update-trace",
+        state_partitions=_state_partitions(spark),
     )
     job.await_termination()
     counts = final_counts(spark, f"{base}/out").select("word", "count")
@@ -122,7 +140,10 @@ def changelog_stream_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """The output topic followed as a stream into a latest-count table."""
     base = scratch_path(spark, "changelog-table")
     jobs.changelog_table_stream(
-        _input(spark, folder, "output_log"), f"{base}/out", f"{base}/checkpoint", ALL_AVAILABLE
+        _input(spark, folder, "output_log"), f"{base}/out",
+        f"{base}/checkpoint",
+        ALL_AVAILABLE,
+        state_partitions=_state_partitions(spark),
     ).awaitTermination()
     return jobs.read_changelog_table(spark, f"{base}/out").select("word", "count")
 
@@ -132,7 +153,10 @@ def approx_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     last micro-batch."""
     base = scratch_path(spark, "approx-word-count")
     jobs.approx_word_count_stream(
-        _input(spark, folder), f"{base}/out", f"{base}/checkpoint", ALL_AVAILABLE
+        _input(spark, folder), f"{base}/out",
+        f"{base}/checkpoint",
+        ALL_AVAILABLE,
+        state_partitions=_state_partitions(spark),
     ).awaitTermination()
     top = spark.read.parquet(f"{base}/out/top")
     last = top.agg(F.max("batch_id")).first()[0]

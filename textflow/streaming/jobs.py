@@ -16,6 +16,7 @@ skipped, or stop the job with ``on_null="fail"``.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +79,23 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
+@contextmanager
+def _start_settings(spark: SparkSession, state_partitions: int | None):
+    """Settings a new query captures when it starts: the number of state
+    partitions is fixed by the first run of a checkpoint. The session's own
+    value is restored once the query has started."""
+    key = "spark.sql.shuffle.partitions"
+    if state_partitions is None:
+        yield
+        return
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(state_partitions)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _records(source: DataFrame, cols: list[str]) -> DataFrame:
     recs = distinct_records(source.select(*RECORD_ID, *cols))
     if "value" not in cols:
@@ -90,7 +108,12 @@ def _records(source: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def _start_append(
-    out: DataFrame, sink: Sink, checkpoint: str, trigger: Trigger | None, name: str
+    out: DataFrame,
+    sink: Sink,
+    checkpoint: str,
+    trigger: Trigger | None,
+    name: str,
+    state_partitions: int | None,
 ) -> StreamingQuery:
     if sink.kafka is not None:
         out = out.select("key", "value")
@@ -99,9 +122,10 @@ def _start_append(
         w = w.queryName(name)
     if trigger:
         w = w.trigger(**trigger)
-    if sink.kafka is not None:
-        return w.format("kafka").options(**sink.kafka).start()
-    return w.format("parquet").start(sink.path)
+    with _start_settings(out.sparkSession, state_partitions):
+        if sink.kafka is not None:
+            return w.format("kafka").options(**sink.kafka).start()
+        return w.format("parquet").start(sink.path)
 
 
 def prefix_stream(
@@ -112,6 +136,7 @@ def prefix_stream(
     *,
     prefix: str = PREFIX,
     query_name: str = "",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Appends each record with its key and the prefixed value, as UTF-8
     bytes; a folder sink also keeps the record's partition and offset."""
@@ -121,7 +146,9 @@ def prefix_stream(
     out = prefix_records(recs, prefix).select(
         "partition", "offset", encode_text("key").alias("key"), encode_text("value").alias("value")
     )
-    return _start_append(out, _as_sink(sink), checkpoint, trigger, query_name)
+    return _start_append(
+        out, _as_sink(sink), checkpoint, trigger, query_name, state_partitions
+    )
 
 
 def split_stream(
@@ -132,6 +159,7 @@ def split_stream(
     *,
     on_null: str = "skip",
     query_name: str = "",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Appends one record per word of each value (key, case, repeats and word
     order kept); a folder sink also keeps partition, offset and pos."""
@@ -140,7 +168,9 @@ def split_stream(
     out = split_words(recs, on_null=on_null).select(
         "partition", "offset", "pos", encode_text("key").alias("key"), encode_text("word").alias("value")
     )
-    return _start_append(out, _as_sink(sink), checkpoint, trigger, query_name)
+    return _start_append(
+        out, _as_sink(sink), checkpoint, trigger, query_name, state_partitions
+    )
 
 
 def null_value_stream(
@@ -150,6 +180,7 @@ def null_value_stream(
     trigger: Trigger | None = None,
     *,
     query_name: str = "",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Appends the records whose value is null (partition, offset, key bytes,
     timestamp): the report of what the splitting and counting jobs cannot
@@ -157,7 +188,9 @@ def null_value_stream(
     use_rocksdb_state(source.sparkSession)
     recs = distinct_records(source.where(F.col("value").isNull()))
     out = recs.select("topic", "partition", "offset", "key", "timestamp")
-    return _start_append(out, Sink(path=sink), checkpoint, trigger, query_name)
+    return _start_append(
+        out, Sink(path=sink), checkpoint, trigger, query_name, state_partitions
+    )
 
 
 def _word_rows(source: DataFrame, on_null: str, with_key: bool) -> DataFrame:
@@ -205,6 +238,7 @@ def _start_word_count(
     on_null: str,
     query_name: str,
     update_trace: str | None,
+    state_partitions: int | None,
 ) -> StreamingQuery:
     use_rocksdb_state(source.sparkSession)
     counts = count_words(_word_rows(source, on_null, with_key=False))
@@ -217,7 +251,8 @@ def _start_word_count(
         w = w.queryName(query_name)
     if trigger:
         w = w.trigger(**trigger)
-    return w.start()
+    with _start_settings(source.sparkSession, state_partitions):
+        return w.start()
 
 
 def word_count_stream(
@@ -228,6 +263,7 @@ def word_count_stream(
     *,
     on_null: str = "skip",
     query_name: str = "",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keeps an all-time count per lower-case word and emits, per micro-batch,
     each changed word with its new total as an 8-byte big-endian value.
@@ -239,7 +275,7 @@ def word_count_stream(
     Kafka sink gets (key, value) records, at least once.
     """
     return _start_word_count(
-        source, _as_sink(sink), checkpoint, trigger, on_null, query_name, None
+        source, _as_sink(sink), checkpoint, trigger, on_null, query_name, None, state_partitions
     )
 
 
@@ -268,6 +304,7 @@ def traced_word_count_stream(
     word_trace: str,
     update_trace: str,
     on_null: str = "skip",
+    state_partitions: int | None = None,
 ) -> TracedCount:
     """The streaming word count, plus a trace line per word entering the count
     (``Word: (KEY, WORD)``) and per update leaving it
@@ -280,7 +317,14 @@ def traced_word_count_stream(
     the same as those of ``word_count_stream``.
     """
     counts = _start_word_count(
-        source, _as_sink(sink), f"{checkpoint}/counts", trigger, on_null, "", update_trace
+        source,
+        _as_sink(sink),
+        f"{checkpoint}/counts",
+        trigger,
+        on_null,
+        "",
+        update_trace,
+        state_partitions,
     )
     traced = trace_words(_word_rows(source, on_null, with_key=True)).select(
         "partition", "offset", "pos", "key", "word", "line"
@@ -290,7 +334,8 @@ def traced_word_count_stream(
     )
     if trigger:
         w = w.trigger(**trigger)
-    return TracedCount(counts, w.format("parquet").start(word_trace))
+    with _start_settings(source.sparkSession, state_partitions):
+        return TracedCount(counts, w.format("parquet").start(word_trace))
 
 
 def changelog_table_stream(
@@ -298,6 +343,8 @@ def changelog_table_stream(
     sink: str,
     checkpoint: str,
     trigger: Trigger | None = None,
+    *,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Follows a count changelog topic and keeps, in checkpointed state, the
     latest update or tombstone of each word in each topic partition.
@@ -324,7 +371,8 @@ def changelog_table_stream(
     )
     if trigger:
         w = w.trigger(**trigger)
-    return w.start()
+    with _start_settings(source.sparkSession, state_partitions):
+        return w.start()
 
 
 def read_changelog_table(spark: SparkSession, sink: str) -> DataFrame:
@@ -349,6 +397,7 @@ def approx_word_count_stream(
     error: float = DEFAULT_ERROR,
     top: int = 100,
     on_null: str = "skip",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keeps approximate word counts in a fixed-size Misra-Gries summary of
     ``1/error`` counters and emits the ``top`` heaviest words per micro-batch.
@@ -398,7 +447,8 @@ def approx_word_count_stream(
     )
     if trigger:
         w = w.trigger(**trigger)
-    return w.start()
+    with _start_settings(source.sparkSession, state_partitions):
+        return w.start()
 
 
 def _previous_summary(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
