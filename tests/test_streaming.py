@@ -351,3 +351,23 @@ def test_state_partitions_are_fixed_for_the_checkpoint(spark, workdir):
     meta = spark.read.format("state-metadata").load(ck).collect()
     assert meta and {r.numPartitions for r in meta} == {3}
     assert {r.word: r["count"] for r in read_count_state(spark, ck).collect()} == EXPECTED_UPDATES[0]
+
+
+def test_changelog_table_stream_resumes(spark, data_dir, workdir):
+    """The output topic cut into two files by offset, read in two runs of the
+    same checkpoint, gives the table of one batch read over all of it."""
+    folder = f"{data_dir}/sf0.01"
+    log = read_records(spark, f"{folder}/output_log.parquet")
+    src = f"{workdir}/in"
+    os.makedirs(src)
+    for i, cond in enumerate([F.col("offset") < 400, F.col("offset") >= 400]):
+        out = f"{workdir}/stage-{i}"
+        log.where(cond).coalesce(1).write.parquet(out)
+        (name,) = [n for n in os.listdir(out) if n.endswith(".parquet")]
+        os.rename(f"{out}/{name}", f"{src}/part-{i:04d}.parquet")
+        os.utime(f"{src}/part-{i:04d}.parquet", (1_700_000_000 + i * 10,) * 2)
+        _run(jobs.changelog_table_stream(_source(spark, src), f"{workdir}/out", f"{workdir}/ck", NOW))
+    assert sorted(os.listdir(f"{workdir}/out")) == ["batch_id=0", "batch_id=1"]
+    got = {r.word: r["count"] for r in jobs.read_changelog_table(spark, f"{workdir}/out").collect()}
+    expected = changelog_ops.latest_per_word(changelog_ops.decode_changelog(log))
+    assert got == {r.word: r["count"] for r in expected.collect()}
