@@ -40,3 +40,32 @@ def test_word_count_job_from_the_command_line(spark, workdir):
     for r in rows:
         got.setdefault(r.batch_id, {})[r.word] = r["count"]
     assert got == EXPECTED_UPDATES
+
+
+def test_batch_jobs_from_the_command_line(spark, data_dir, workdir):
+    from textflow.__main__ import parse_batch_args, run_batch
+    from textflow.plans import queries as Q
+    from textflow.sources.sinks import read_table
+
+    folder = f"{data_dir}/sf0.001"
+    source = f"{folder}/text_log.parquet"
+    run_batch(spark, parse_batch_args(
+        ["rebuild-store", "--source", source, "--store", f"{workdir}/store",
+         "--group", "g", "--commit-log", f"{workdir}/commits"]
+    ))
+    counts = sorted(read_table(spark, f"{workdir}/store").collect())
+    assert counts == sorted(Q.word_count(spark, folder).collect())
+    # Resuming right after a rebuild finds nothing new: same totals, no updates.
+    run_batch(spark, parse_batch_args(
+        ["resume-count", "--source", source, "--store", f"{workdir}/store",
+         "--group", "g", "--commit-log", f"{workdir}/commits", "--updates", f"{workdir}/updates"]
+    ))
+    assert sorted(read_table(spark, f"{workdir}/store").collect()) == counts
+    assert spark.read.parquet(f"{workdir}/updates").count() == 0
+    run_batch(spark, parse_batch_args(
+        ["quarantine", "--source", source, "--clean", f"{workdir}/clean",
+         "--quarantined", f"{workdir}/bad"]
+    ))
+    assert spark.read.parquet(f"{workdir}/bad").count() == Q.quarantine_text_log(spark, folder).count()
+    with pytest.raises(SystemExit):
+        parse_batch_args(["merge-store", "--source", source])

@@ -1,4 +1,4 @@
-"""Command-line entry point for the streaming jobs.
+"""Command-line entry point for the streaming and batch jobs.
 
     spark-submit textflow/__main__.py word-count \
         --source /data/text-in --sink /data/counts --checkpoint /ckpt/word-count \
@@ -7,7 +7,16 @@
     python -m textflow prefix --kafka-bootstrap host:9092 --topic text-in \
         --sink-topic text-out --checkpoint /ckpt/prefix --trigger available-now
 
-A job reads a topic from a parquet folder (``--source``) or from Kafka
+Batch jobs over a topic archive run the same way:
+
+    python -m textflow rebuild-store --source /data/text-in --store /data/store \
+        --group counter-v2 --commit-log /data/commits
+    python -m textflow resume-count --source /data/text-in --store /data/store \
+        --group counter-v2 --commit-log /data/commits
+    python -m textflow quarantine --source /data/text-in --clean /data/clean \
+        --quarantined /data/quarantine
+
+A streaming job reads a topic from a parquet folder (``--source``) or from Kafka
 (``--kafka-bootstrap`` and ``--topic``, with ``--kafka-option key=value`` for
 settings such as the security protocol), writes to a folder (``--sink``) or a
 Kafka topic (``--sink-topic``), keeps its progress in ``--checkpoint`` and runs
@@ -22,11 +31,21 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
+from textflow.plans import jobs as batch_jobs
+from textflow.schemas import COUNTS, OFFSET_COMMITS
 from textflow.session import builder
-from textflow.sources.topic import read_kafka_stream, read_record_stream
+from textflow.sources.sinks import committed_versions, read_count_store
+from textflow.sources.topic import (
+    read_count_table,
+    read_kafka_stream,
+    read_offset_commits,
+    read_record_stream,
+    read_records,
+)
 from textflow.streaming import jobs
 
 JOBS = ("prefix", "split", "word-count", "traced-word-count", "null-values", "changelog-table")
+BATCH_JOBS = ("quarantine", "rebuild-store", "resume-count", "merge-store")
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
@@ -125,8 +144,77 @@ def run(spark: SparkSession, args: argparse.Namespace):
     return jobs.changelog_table_stream(source, sink.path, args.checkpoint, trigger, **common)
 
 
+def parse_batch_args(argv: list[str]) -> argparse.Namespace:
+    p = argparse.ArgumentParser(prog="textflow", description="batch jobs over a topic archive")
+    p.add_argument("job", choices=BATCH_JOBS)
+    p.add_argument("--source", required=True, help="folder of parquet files with the record columns")
+    p.add_argument("--clean", help="table of clean records (quarantine)")
+    p.add_argument("--quarantined", help="table of quarantined records (quarantine)")
+    p.add_argument("--store", help="versioned count store folder")
+    p.add_argument("--initial-store", help="count table to start from when the store is empty")
+    p.add_argument("--group", help="consumer group of the count")
+    p.add_argument("--commit-log", help="commit log folder, read and appended to")
+    p.add_argument("--updates", help="folder for the count updates of resume-count")
+    args = p.parse_args(argv)
+    needs = {
+        "quarantine": ("clean", "quarantined"),
+        "rebuild-store": ("store", "group", "commit_log"),
+        "resume-count": ("store", "group", "commit_log"),
+        "merge-store": ("store",),
+    }[args.job]
+    missing = [f"--{n.replace('_', '-')}" for n in needs if not getattr(args, n)]
+    if missing:
+        p.error(f"{args.job} needs " + ", ".join(missing))
+    return args
+
+
+def _stored_counts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if committed_versions(spark, args.store):
+        return read_count_store(spark, args.store)
+    if args.initial_store:
+        return read_count_table(spark, args.initial_store)
+    return spark.createDataFrame([], COUNTS)
+
+
+def run_batch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Runs one batch job to completion."""
+    records = read_records(spark, args.source)
+    if args.job == "quarantine":
+        batch_jobs.quarantine_records(records, args.clean, args.quarantined)
+    elif args.job == "rebuild-store":
+        batch_jobs.rebuild_store(records, args.store, args.group, args.commit_log)
+    elif args.job == "merge-store":
+        batch_jobs.merge_into_store(records, _stored_counts(spark, args), args.store)
+    else:
+        commits = (
+            read_offset_commits(spark, args.commit_log)
+            if _exists(spark, args.commit_log)
+            else spark.createDataFrame([], OFFSET_COMMITS)
+        )
+        batch_jobs.resume_count(
+            records,
+            commits,
+            _stored_counts(spark, args),
+            args.group,
+            args.store,
+            args.commit_log,
+            updates_path=args.updates,
+        )
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def main(argv: list[str] | None = None) -> int:
-    args = parse_args(sys.argv[1:] if argv is None else argv)
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] in BATCH_JOBS:
+        args = parse_batch_args(argv)
+        spark = builder(app_name=f"textflow-{args.job}").getOrCreate()
+        run_batch(spark, args)
+        return 0
+    args = parse_args(argv)
     spark = builder(app_name=f"textflow-{args.job}").getOrCreate()
     started = run(spark, args)
     if isinstance(started, jobs.TracedCount):
