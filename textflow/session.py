@@ -44,12 +44,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Reads ``spark.checkpoint.dir`` (or the folder already given to
-    ``setCheckpointDir``); only if neither is set, creates a local folder and
-    registers it, which suits a single machine such as a test.
+    ``setCheckpointDir``). Only a local-mode session without either gets a new
+    local folder, registered as its checkpoint folder; on a cluster the
+    setting is required.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder every executor can reach "
+                "(HDFS, object store); textflow keeps checkpoints and scratch tables there"
+            )
         root = tempfile.mkdtemp(prefix="textflow-checkpoints-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
