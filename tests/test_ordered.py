@@ -56,3 +56,31 @@ def test_running_count_equals_row_number(spark, block):
         "w", "part", "o", "pos", "c"
     )
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+@pytest.mark.parametrize("block", [1, 3, 1 << 16])
+def test_pending_records_equals_replay_count(spark, block):
+    from textflow.operators.offsets import pending_records, replay_records
+
+    rng = random.Random(11)
+    rows = []
+    for p in range(3):
+        for o in sorted(rng.sample(range(100, 400), 60)):
+            rows.append((b"k", b"v", "t", p, o, None, 0))
+            if rng.random() < 0.1:
+                rows.append((b"k", b"v", "t", p, o, None, 0))  # a re-delivered copy
+    records = spark.createDataFrame(
+        rows,
+        "key binary, value binary, topic string, partition int, offset long, "
+        "timestamp timestamp, timestampType int",
+    )
+    positions = spark.createDataFrame(
+        [(g, "t", p, rng.choice([None, 50, 100, 150, 250, 399, 400]))
+         for g in ("a", "b", "c") for p in range(3)],
+        "group_id string, topic string, partition int, start_offset long",
+    )
+    expected = replay_records(positions, records).groupBy("group_id", "topic", "partition").count()
+    got = pending_records(positions, records, block=block)
+    exp = {(r.group_id, r.partition): r["count"] for r in expected.collect()}
+    for r in got.collect():
+        assert r.pending_records == exp.get((r.group_id, r.partition), 0)

@@ -106,13 +106,59 @@ def replay_records(
     ).select(*_POSITION_KEY, "offset")
 
 
+def pending_records(
+    positions: DataFrame, records: DataFrame, *, block: int = 1 << 16
+) -> DataFrame:
+    """(group_id, topic, partition, pending_records): distinct records at or
+    above each position's start (all of the partition when it has none).
+
+    The records are counted once into a histogram of offset blocks. A group's
+    count is the sum of the blocks above its start, plus the records of the
+    one block that holds the start, compared offset by offset. The work grows
+    with records plus groups x blocks, not with groups x records.
+    """
+    keys = distinct_records(records.select(*RECORD_ID)).withColumn(
+        "_block", F.expr(f"offset div {int(block)}")
+    )
+    hist = keys.groupBy("topic", "partition", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    pos = positions.select(
+        *_POSITION_KEY,
+        "start_offset",
+        F.expr(f"start_offset div {int(block)}").alias("_start_block"),
+    )
+    above = (
+        join_small(hist, pos, ["topic", "partition"])
+        .where(F.col("_start_block").isNull() | (F.col("_block") > F.col("_start_block")))
+        .groupBy(*_POSITION_KEY)
+        .agg(F.sum("_n").alias("_above"))
+    )
+    starts = pos.where(F.col("start_offset").isNotNull()).withColumnRenamed(
+        "_start_block", "_block"
+    )
+    boundary = (
+        join_small(keys, starts, ["topic", "partition", "_block"])
+        .where(F.col("offset") >= F.col("start_offset"))
+        .groupBy(*_POSITION_KEY)
+        .agg(F.count(F.lit(1)).alias("_within"))
+    )
+    return (
+        positions.select(*_POSITION_KEY)
+        .join(above, _POSITION_KEY, "left")
+        .join(boundary, _POSITION_KEY, "left")
+        .select(
+            *_POSITION_KEY,
+            (F.coalesce("_above", F.lit(0)) + F.coalesce("_within", F.lit(0)))
+            .cast("long")
+            .alias("pending_records"),
+        )
+    )
+
+
 def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     """Per group and topic partition: committed offset, log end, records still
     to read and whether the commit is out of range."""
     positions = group_positions(commits, records)
-    pending = replay_records(positions, records).groupBy(*_POSITION_KEY).agg(
-        F.count(F.lit(1)).alias("pending_records")
-    )
+    pending = pending_records(positions, records)
     return positions.join(pending, _POSITION_KEY, "left").select(
         *_POSITION_KEY,
         "committed_offset",
