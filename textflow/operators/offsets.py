@@ -117,9 +117,13 @@ def pending_records(
     one block that holds the start, compared offset by offset. The work grows
     with records plus groups x blocks, not with groups x records.
     """
-    keys = distinct_records(records.select(*RECORD_ID)).withColumn(
-        "_block", F.expr(f"offset div {int(block)}")
-    )
+    # Record ids are never null; saying so once keeps both uses of ``keys``
+    # identical, so they share one shuffle.
+    ids = records.select(*RECORD_ID).withColumn("_block", F.expr(f"offset div {int(block)}"))
+    present = F.lit(True)
+    for c in [*RECORD_ID, "_block"]:
+        present = present & F.col(c).isNotNull()
+    keys = distinct_records(ids.where(present))
     hist = keys.groupBy("topic", "partition", "_block").agg(F.count(F.lit(1)).alias("_n"))
     pos = positions.select(
         *_POSITION_KEY,
