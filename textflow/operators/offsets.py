@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from textflow.operators.joins import join_small
 from textflow.schemas import RECORD_ID
+from textflow.session import checkpoint_root
 from textflow.sources.topic import distinct_records
 
 _POSITION_KEY = ["group_id", "topic", "partition"]
@@ -71,6 +72,9 @@ def group_positions(
     Every group gets a row for every partition, so the pairs come from a
     product of the group list with the partition list; both are small
     aggregated tables, not record-level data.
+
+    The result is checkpointed: it is small, and the size check and the joins
+    that use it then read it instead of scanning the topic's offsets again.
     """
     if groups is None:
         groups = commits.select("group_id").distinct()
@@ -81,12 +85,13 @@ def group_positions(
     out_of_range = F.coalesce(
         F.col("committed_offset") > F.col("log_end_offset"), F.lit(False)
     )
+    checkpoint_root(records.sparkSession)
     return pos.withColumns(
         {
             "out_of_range": out_of_range,
             "start_offset": F.when(~out_of_range, F.col("committed_offset")),
         }
-    )
+    ).checkpoint()
 
 
 def replay_records(
