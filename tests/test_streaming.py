@@ -371,3 +371,13 @@ def test_changelog_table_stream_resumes(spark, data_dir, workdir):
     got = {r.word: r["count"] for r in jobs.read_changelog_table(spark, f"{workdir}/out").collect()}
     expected = changelog_ops.latest_per_word(changelog_ops.decode_changelog(log))
     assert got == {r.word: r["count"] for r in expected.collect()}
+
+
+def test_without_dedupe_no_record_state_is_kept(spark, workdir):
+    src, ck = f"{workdir}/in", f"{workdir}/ck"
+    for i, b in enumerate(BATCHES):
+        stage(src, i, b)
+    _run(jobs.word_count_stream(_source(spark, src), f"{workdir}/out", ck, NOW, dedupe=False))
+    assert _updates(spark, f"{workdir}/out") == EXPECTED_UPDATES
+    names = {r.operatorName for r in spark.read.format("state-metadata").load(ck).collect()}
+    assert names == {"stateStoreSave"}

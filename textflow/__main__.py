@@ -66,6 +66,11 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--word-trace", help="folder of the word trace (traced-word-count)")
     p.add_argument("--update-trace", help="folder of the update trace (traced-word-count)")
     p.add_argument("--max-files-per-trigger", type=int)
+    p.add_argument(
+        "--no-dedupe",
+        action="store_true",
+        help="keep no per-record state: only for sources that never deliver a record twice",
+    )
     args = p.parse_args(argv)
     if args.kafka_bootstrap and not args.topic:
         p.error("--kafka-bootstrap needs --topic")
@@ -118,6 +123,8 @@ def run(spark: SparkSession, args: argparse.Namespace):
     """Starts the job; returns its query (or the two queries of a traced count)."""
     source, sink, trigger = _source(spark, args), _sink(args), trigger_of(args.trigger)
     common = {"state_partitions": args.state_partitions}
+    if args.job != "changelog-table":
+        common["dedupe"] = not args.no_dedupe
     if args.job == "prefix":
         return jobs.prefix_stream(source, sink, args.checkpoint, trigger, **common)
     if args.job == "split":

@@ -8,7 +8,9 @@ a micro-batch replayed after a crash finds its output already written.
 
 Re-delivered copies of a record (same topic, partition and offset) are
 dropped with a state entry per record id, so results do not depend on how the
-input is cut into micro-batches. Records with a null value cannot be split:
+input is cut into micro-batches. That state grows with the topic; a source
+that never delivers a record twice, such as Spark's Kafka source within one
+query, can be read with ``dedupe=False`` and keeps no such state. Records with a null value cannot be split:
 they are counted in the ``input`` observed metric of each micro-batch and
 skipped, or stop the job with ``on_null="fail"``.
 """
@@ -96,8 +98,10 @@ def _start_settings(spark: SparkSession, state_partitions: int | None):
         spark.conf.set(key, before)
 
 
-def _records(source: DataFrame, cols: list[str]) -> DataFrame:
-    recs = distinct_records(source.select(*RECORD_ID, *cols))
+def _records(source: DataFrame, cols: list[str], dedupe: bool = True) -> DataFrame:
+    recs = source.select(*RECORD_ID, *cols)
+    if dedupe:
+        recs = distinct_records(recs)
     if "value" not in cols:
         return recs
     return recs.observe(
@@ -137,12 +141,13 @@ def prefix_stream(
     prefix: str = PREFIX,
     query_name: str = "",
     state_partitions: int | None = None,
+    dedupe: bool = True,
 ) -> StreamingQuery:
     """Appends each record with its key and the prefixed value, as UTF-8
     bytes; a folder sink also keeps the record's partition and offset."""
     spark = source.sparkSession
     use_rocksdb_state(spark)
-    recs = decode_records(_records(source, ["key", "value"]))
+    recs = decode_records(_records(source, ["key", "value"], dedupe))
     out = prefix_records(recs, prefix).select(
         "partition", "offset", encode_text("key").alias("key"), encode_text("value").alias("value")
     )
@@ -160,11 +165,12 @@ def split_stream(
     on_null: str = "skip",
     query_name: str = "",
     state_partitions: int | None = None,
+    dedupe: bool = True,
 ) -> StreamingQuery:
     """Appends one record per word of each value (key, case, repeats and word
     order kept); a folder sink also keeps partition, offset and pos."""
     use_rocksdb_state(source.sparkSession)
-    recs = decode_records(_records(source, ["key", "value"]))
+    recs = decode_records(_records(source, ["key", "value"], dedupe))
     out = split_words(recs, on_null=on_null).select(
         "partition", "offset", "pos", encode_text("key").alias("key"), encode_text("word").alias("value")
     )
@@ -181,21 +187,26 @@ def null_value_stream(
     *,
     query_name: str = "",
     state_partitions: int | None = None,
+    dedupe: bool = True,
 ) -> StreamingQuery:
     """Appends the records whose value is null (partition, offset, key bytes,
     timestamp): the report of what the splitting and counting jobs cannot
     split. Run it beside them on the same source; it keeps its own state."""
     use_rocksdb_state(source.sparkSession)
-    recs = distinct_records(source.where(F.col("value").isNull()))
+    recs = source.where(F.col("value").isNull())
+    if dedupe:
+        recs = distinct_records(recs)
     out = recs.select("topic", "partition", "offset", "key", "timestamp")
     return _start_append(
         out, Sink(path=sink), checkpoint, trigger, query_name, state_partitions
     )
 
 
-def _word_rows(source: DataFrame, on_null: str, with_key: bool) -> DataFrame:
+def _word_rows(
+    source: DataFrame, on_null: str, with_key: bool, dedupe: bool = True
+) -> DataFrame:
     cols = ["key", "value"] if with_key else ["value"]
-    return lowercase_words(decode_records(_records(source, cols)), on_null=on_null)
+    return lowercase_words(decode_records(_records(source, cols, dedupe)), on_null=on_null)
 
 
 def _update_writer(
@@ -239,9 +250,10 @@ def _start_word_count(
     query_name: str,
     update_trace: str | None,
     state_partitions: int | None,
+    dedupe: bool,
 ) -> StreamingQuery:
     use_rocksdb_state(source.sparkSession)
-    counts = count_words(_word_rows(source, on_null, with_key=False))
+    counts = count_words(_word_rows(source, on_null, with_key=False, dedupe=dedupe))
     w = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -264,6 +276,7 @@ def word_count_stream(
     on_null: str = "skip",
     query_name: str = "",
     state_partitions: int | None = None,
+    dedupe: bool = True,
 ) -> StreamingQuery:
     """Keeps an all-time count per lower-case word and emits, per micro-batch,
     each changed word with its new total as an 8-byte big-endian value.
@@ -275,7 +288,15 @@ def word_count_stream(
     Kafka sink gets (key, value) records, at least once.
     """
     return _start_word_count(
-        source, _as_sink(sink), checkpoint, trigger, on_null, query_name, None, state_partitions
+        source,
+        _as_sink(sink),
+        checkpoint,
+        trigger,
+        on_null,
+        query_name,
+        None,
+        state_partitions,
+        dedupe,
     )
 
 
@@ -305,6 +326,7 @@ def traced_word_count_stream(
     update_trace: str,
     on_null: str = "skip",
     state_partitions: int | None = None,
+    dedupe: bool = True,
 ) -> TracedCount:
     """The streaming word count, plus a trace line per word entering the count
     (``Word: (KEY, WORD)``) and per update leaving it
@@ -325,8 +347,9 @@ def traced_word_count_stream(
         "",
         update_trace,
         state_partitions,
+        dedupe,
     )
-    traced = trace_words(_word_rows(source, on_null, with_key=True)).select(
+    traced = trace_words(_word_rows(source, on_null, with_key=True, dedupe=dedupe)).select(
         "partition", "offset", "pos", "key", "word", "line"
     )
     w = traced.writeStream.outputMode("append").option(
@@ -398,6 +421,7 @@ def approx_word_count_stream(
     top: int = 100,
     on_null: str = "skip",
     state_partitions: int | None = None,
+    dedupe: bool = True,
 ) -> StreamingQuery:
     """Keeps approximate word counts in a fixed-size Misra-Gries summary of
     ``1/error`` counters and emits the ``top`` heaviest words per micro-batch.
@@ -410,7 +434,7 @@ def approx_word_count_stream(
     """
     use_rocksdb_state(source.sparkSession)
     k = counters_for_error(error)
-    word_rows = _word_rows(source, on_null, with_key=False).select("word")
+    word_rows = _word_rows(source, on_null, with_key=False, dedupe=dedupe).select("word")
 
     def write(words: DataFrame, batch_id: int) -> None:
         spark = words.sparkSession
