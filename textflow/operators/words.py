@@ -70,7 +70,7 @@ def split_words(decoded: DataFrame, *, on_null: str = "skip") -> DataFrame:
     """One row per word of each value, keeping key, case, repeats and order.
 
     ``on_null="skip"`` drops records with a null value; ``"fail"`` stops the
-    job on the first one, as the original splitter does.
+    job on the first one (strict mode: a null value has no text to split).
     """
     rows = _text_rows(decoded, on_null)
     return _explode(rows, words_expr("value"), ["key"])
