@@ -429,8 +429,9 @@ def approx_word_count_stream(
     Each micro-batch summarizes its words in its tasks, merges them with the
     summary of the previous micro-batch and writes ``sink/summary/batch_id=N``
     (at most k rows) and ``sink/top/batch_id=N``. A replayed micro-batch
-    reads the same previous summary and finds its folders already written. Estimates
-    undercount each word by at most ``error`` times the words seen so far.
+    reads the same previous summary and finds its folders already written.
+    Estimates undercount each word by at most ``error`` times the words seen
+    so far.
     """
     use_rocksdb_state(source.sparkSession)
     k = counters_for_error(error)
@@ -446,23 +447,25 @@ def approx_word_count_stream(
         # At most (tasks x k) rows, read three times below; a lost copy is
         # recomputed from this micro-batch's input.
         merged = merged.persist()
-        counters = merged.where(F.col("word").isNotNull())
-        top_k1 = counters.orderBy(F.desc("count")).limit(k + 1)
-        stats = top_k1.agg(F.count(F.lit(1)).alias("n"), F.min("count").alias("m")).first()
-        kth = stats["m"] if stats["n"] > k else 0
-        kept = counters.select("word", (F.col("count") - F.lit(kth)).alias("count")).where(
-            F.col("count") > 0
-        )
-        summary = kept.unionByName(merged.where(F.col("word").isNull()))
-        write_batch_once(summary, f"{sink}/summary/batch_id={batch_id}")
-        n = merged.where(F.col("word").isNull()).agg(F.sum("count")).first()[0] or 0
-        write_batch_once(
-            kept.orderBy(F.desc("count"), "word")
-            .limit(top)
-            .withColumn("total_words", F.lit(n).cast("long")),
-            f"{sink}/top/batch_id={batch_id}",
-        )
-        merged.unpersist()
+        try:
+            counters = merged.where(F.col("word").isNotNull())
+            top_k1 = counters.orderBy(F.desc("count")).limit(k + 1)
+            stats = top_k1.agg(F.count(F.lit(1)).alias("n"), F.min("count").alias("m")).first()
+            kth = stats["m"] if stats["n"] > k else 0
+            kept = counters.select(
+                "word", (F.col("count") - F.lit(kth)).alias("count")
+            ).where(F.col("count") > 0)
+            summary = kept.unionByName(merged.where(F.col("word").isNull()))
+            write_batch_once(summary, f"{sink}/summary/batch_id={batch_id}")
+            n = merged.where(F.col("word").isNull()).agg(F.sum("count")).first()[0] or 0
+            write_batch_once(
+                kept.orderBy(F.desc("count"), "word")
+                .limit(top)
+                .withColumn("total_words", F.lit(n).cast("long")),
+                f"{sink}/top/batch_id={batch_id}",
+            )
+        finally:
+            merged.unpersist()
 
     w = (
         word_rows.writeStream.outputMode("append")
