@@ -381,3 +381,21 @@ def test_without_dedupe_no_record_state_is_kept(spark, workdir):
     assert _updates(spark, f"{workdir}/out") == EXPECTED_UPDATES
     names = {r.operatorName for r in spark.read.format("state-metadata").load(ck).collect()}
     assert names == {"stateStoreSave"}
+
+
+def test_null_value_report(spark, workdir):
+    import time
+
+    src = f"{workdir}/in"
+    stage(src, 0, [(0, "k", "hi"), (1, "k", None), (2, None, None)])
+    report = jobs.report_null_values(spark)
+    try:
+        _run(jobs.word_count_stream(
+            _source(spark, src), f"{workdir}/out", f"{workdir}/ck", NOW, query_name="nulls_test"
+        ))
+        deadline = time.time() + 30
+        while not report.reports and time.time() < deadline:
+            time.sleep(0.2)
+        assert report.reports == [("nulls_test", 0, 2, 3)]
+    finally:
+        spark.streams.removeListener(report)

@@ -27,6 +27,7 @@ on ``--trigger``: ``available-now`` (process what is there, then stop),
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -223,6 +224,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     args = parse_args(argv)
     spark = builder(app_name=f"textflow-{args.job}").getOrCreate()
+    logging.basicConfig(level=logging.INFO)
+    jobs.report_null_values(spark)
     started = run(spark, args)
     if isinstance(started, jobs.TracedCount):
         started.await_termination()

@@ -11,19 +11,20 @@ dropped with a state entry per record id, so results do not depend on how the
 input is cut into micro-batches. That state grows with the topic; a source
 that never delivers a record twice, such as Spark's Kafka source within one
 query, can be read with ``dedupe=False`` and keeps no such state. Records with a null value cannot be split:
-they are counted in the ``input`` observed metric of each micro-batch and
-skipped, or stop the job with ``on_null="fail"``.
+they are counted in the ``input`` observed metric of each micro-batch (see
+``report_null_values``) and skipped, or stop the job with ``on_null="fail"``.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from textflow.functions.codec import long_to_bytes
 from textflow.functions.text import PREFIX, encode_text
@@ -98,6 +99,48 @@ def _start_settings(spark: SparkSession, state_partitions: int | None):
         spark.conf.set(key, before)
 
 
+class NullValueReport(StreamingQueryListener):
+    """Listens to the progress of the text jobs and reports micro-batches that
+    held records with a null value (from the ``input`` observed metrics).
+
+    Each report is logged as a warning and kept in ``reports`` as
+    (query name or id, batch id, null values, records).
+    """
+
+    def __init__(self, logger: logging.Logger | None = None) -> None:
+        self.logger = logger or logging.getLogger("textflow.streaming")
+        self.reports: list[tuple[str, int, int, int]] = []
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        row = progress.observedMetrics.get(INPUT_METRICS)
+        if row is None or not row["null_values"]:
+            return
+        name = progress.name or str(progress.id)
+        report = (name, progress.batchId, int(row["null_values"]), int(row["records"]))
+        self.reports.append(report)
+        self.logger.warning(
+            "query %s, micro-batch %d: %d of %d records have a null value and add no words",
+            *report,
+        )
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
+def report_null_values(spark: SparkSession, logger: logging.Logger | None = None) -> NullValueReport:
+    """Registers a ``NullValueReport`` with the session's streams and returns it."""
+    listener = NullValueReport(logger)
+    spark.streams.addListener(listener)
+    return listener
+
+
 def _records(source: DataFrame, cols: list[str], dedupe: bool = True) -> DataFrame:
     recs = source.select(*RECORD_ID, *cols)
     if dedupe:
