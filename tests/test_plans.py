@@ -30,3 +30,29 @@ def test_replay_broadcasts_positions(spark, data_dir):
 def test_prefix_has_no_shuffle_beyond_dedup(spark, data_dir):
     plan = _plan(Q.prefix_records(spark, f"{data_dir}/sf0.01"))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def _stream_plan(query) -> str:
+    return query._jsq.explainInternal(False)
+
+
+def test_streaming_plans(spark, data_dir, workdir):
+    from textflow.sources.topic import read_record_stream
+    from textflow.streaming import jobs
+
+    def source():
+        return read_record_stream(spark, f"{data_dir}/sf0.001", file_glob="text_log.parquet")
+
+    now = {"availableNow": True}
+    prefix = jobs.prefix_stream(source(), f"{workdir}/p", f"{workdir}/pck", now)
+    prefix.awaitTermination()
+    count = jobs.word_count_stream(source(), f"{workdir}/c", f"{workdir}/cck", now)
+    count.awaitTermination()
+    p, c = _stream_plan(prefix), _stream_plan(count)
+    for plan in (p, c):
+        assert "Python" not in plan and "ArrowEval" not in plan
+    # The prefix job shuffles only to drop re-delivered copies.
+    assert p.count("Exchange hashpartitioning") == 1 and "StreamingDeduplicate" in p
+    # The count adds one shuffle, on the word, after a partial count.
+    assert c.count("Exchange hashpartitioning") == 2
+    assert "partial_count" in c and "StateStoreSave" in c
