@@ -23,6 +23,14 @@ WORD_PATTERN = r"\w+"
 # A text that starts with a separator and still holds a word character.
 LEADING_SEPARATOR = r"^\W+\w"
 
+# Letters whose lower case in the JVM depends on the default locale (the
+# Turkish, Azeri and Lithuanian rules of Unicode's SpecialCasing), and their
+# lower case under the default rules. U+0130 lowers to two characters.
+LOCALE_SENSITIVE_UPPER = "IJ\u00cc\u00cd\u0128\u012e"
+LOCALE_FREE_LOWER = "ij\u00ec\u00ed\u0129\u012f"
+DOTTED_CAPITAL_I = "\u0130"
+DOTTED_CAPITAL_I_LOWER = "i\u0307"
+
 # Trace line formats: one per word entering the count, one per update leaving it.
 WORD_TRACE_FORMAT = "Word: (%s, %s)"
 UPDATE_TRACE_FORMAT = "Outgoing record (%s, %d)"
@@ -67,9 +75,14 @@ def lower_text(text: Column | str) -> Column:
     """Lower-case with Unicode default rules and no locale.
 
     The Kelvin sign U+212A becomes ``k`` and joins a word; U+0130 becomes
-    ``i`` plus U+0307, which separates.
+    ``i`` plus U+0307, which separates. Spark lowers non-ASCII text with the
+    JVM's default locale, so the few letters a Turkish, Azeri or Lithuanian
+    locale would lower differently are mapped first; the result is then the
+    same on every machine.
     """
-    return F.lower(_col(text))
+    t = F.translate(_col(text), LOCALE_SENSITIVE_UPPER, LOCALE_FREE_LOWER)
+    t = F.replace(t, F.lit(DOTTED_CAPITAL_I), F.lit(DOTTED_CAPITAL_I_LOWER))
+    return F.lower(t)
 
 
 def lowercase_words(text: Column | str) -> Column:
