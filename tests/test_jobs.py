@@ -112,3 +112,45 @@ def test_strict_null_mode_fails_batch(spark):
     with pytest.raises(Exception, match="null value"):
         words.split_words(words.decode_records(df), on_null="fail").collect()
     assert words.split_words(words.decode_records(df)).count() == 0
+
+
+def test_resume_after_a_crash_before_the_commit_counts_once(spark, workdir):
+    """A crash between the store write and the commit-log append: the next
+    resume starts from the positions kept with the store version."""
+    from textflow.sources.topic import read_records
+
+    src, store, log = f"{workdir}/in", f"{workdir}/store", f"{workdir}/commits"
+    rows1 = [("text-in", 0, o, b"k", f"alpha beta {o}".encode()) for o in range(5)]
+    rows2 = [("text-in", 0, o, b"k", b"alpha gamma") for o in range(5, 8)]
+    schema = "topic string, partition int, offset long, key binary, value binary"
+
+    def add(rows, name):
+        df = spark.createDataFrame(rows, schema).select(
+            "key", "value", "topic", "partition", "offset",
+            F.lit(None).cast("timestamp").alias("timestamp"), F.lit(0).alias("timestampType"),
+        )
+        df.coalesce(1).write.parquet(f"{workdir}/stage-{name}")
+        import os
+        (part,) = [n for n in os.listdir(f"{workdir}/stage-{name}") if n.endswith(".parquet")]
+        os.makedirs(src, exist_ok=True)
+        os.rename(f"{workdir}/stage-{name}/{part}", f"{src}/{name}.parquet")
+
+    add(rows1, "a")
+    jobs.rebuild_store(read_records(spark, src), store, "g", log)
+    add(rows2, "b")
+    # The commit log path is a plain file, so the append fails after the new
+    # store version is published: the job stops as if it had crashed there.
+    with open(f"{workdir}/not-a-folder", "w") as f:
+        f.write("x")
+    with pytest.raises(Exception):
+        jobs.resume_count(
+            read_records(spark, src), spark.read.parquet(log), read_table(spark, store),
+            "g", store, f"{workdir}/not-a-folder",
+        )
+    assert committed_versions(spark, store) == [0, 1]
+    jobs.resume_count(
+        read_records(spark, src), spark.read.parquet(log), read_table(spark, store),
+        "g", store, log,
+    )
+    totals = {r.word: r["count"] for r in read_table(spark, store).collect()}
+    assert totals["alpha"] == 8 and totals["gamma"] == 3 and totals["beta"] == 5

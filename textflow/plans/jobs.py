@@ -20,11 +20,13 @@ from textflow.operators.joins import join_small
 from textflow.operators.offsets import group_positions, next_commits
 from textflow.operators.store import changed_totals, merge_counts
 from textflow.operators.words import count_words, decode_records, lowercase_words
-from textflow.schemas import RECORD_ID
+from textflow.schemas import OFFSET_COMMITS, RECORD_ID
 from textflow.session import checkpoint_root
 from textflow.sources.sinks import (
     append_commits,
+    committed_versions,
     count_update_records,
+    read_companion,
     replace_table,
     write_records,
 )
@@ -110,6 +112,30 @@ def merge_into_store(
     return replace_table(merge_counts(stored, word_counts(records)), store_path)
 
 
+# Name of the positions kept with each version of a count store.
+STORE_POSITIONS = "positions"
+
+
+def _positions(records: DataFrame, group_id: str, commit_time: dt.datetime) -> DataFrame:
+    # Small (one row per partition); checkpointed so that the store and the
+    # commit log get the very same rows.
+    checkpoint_root(records.sparkSession)
+    return (
+        next_commits(records, group_id)
+        .withColumn("commit_time", F.lit(commit_time).cast("timestamp"))
+        .select([f.name for f in OFFSET_COMMITS.fields])
+        .checkpoint()
+    )
+
+
+def stored_positions(spark, store_path: str) -> DataFrame | None:
+    """The commits kept with the current version of a count store, if any."""
+    versions = committed_versions(spark, store_path)
+    if not versions:
+        return None
+    return read_companion(spark, store_path, STORE_POSITIONS, versions[-1])
+
+
 def rebuild_store(
     records: DataFrame,
     store_path: str,
@@ -119,9 +145,16 @@ def rebuild_store(
     commit_time: dt.datetime | None = None,
 ) -> int:
     """Recounts every record from the earliest offset, replaces the store as a
-    whole, then commits the log end of every partition for the group."""
-    version = replace_table(word_counts(records), store_path)
-    commit_log_end(records, group_id, commit_log, commit_time=commit_time)
+    whole, then commits the log end of every partition for the group.
+
+    The positions are also kept with the new store version (see
+    ``resume_count``)."""
+    t = commit_time or dt.datetime.now(dt.timezone.utc)
+    positions = _positions(records, group_id, t)
+    version = replace_table(
+        word_counts(records), store_path, companions={STORE_POSITIONS: positions}
+    )
+    positions.write.mode("append").parquet(commit_log)
     return version
 
 
@@ -165,17 +198,30 @@ def resume_count(
     positions, writes the merged store as a new version, sends an update per
     changed word, and commits the log end for the group.
 
-    A second run on the new commits finds no records and leaves the totals
-    unchanged. The store is written before the commit: a crash between the two
-    makes the next run count those records again (at least once), never lose
-    them; the streaming count is the exactly-once path.
+    The new positions are written with the store version, in the same
+    version folder set, before the version is published; the commit log then
+    gets the same rows. The group's position is the newest of the commit log
+    and the positions kept with the current store version, so a crash after
+    the store is written but before the commit log is appended does not count
+    those records again, and a later reset in the commit log still wins. A
+    second run on the new commits finds no records and leaves the totals
+    unchanged. ``records`` must be a fixed snapshot (a file listing, or Kafka
+    with explicit ending offsets), as it is read more than once.
     """
-    checkpoint_root(records.sparkSession)
+    spark = records.sparkSession
+    t = commit_time or dt.datetime.now(dt.timezone.utc)
+    kept = stored_positions(spark, store_path)
+    if kept is not None:
+        commits = commits.select(kept.columns).unionByName(kept)
+    checkpoint_root(spark)
     # The new counts feed both the store and the updates: compute them once.
     new = word_counts(replayed_records(records, commits, group_id)).checkpoint()
-    version = replace_table(merge_counts(stored, new), store_path)
+    positions = _positions(records, group_id, t)
+    version = replace_table(
+        merge_counts(stored, new), store_path, companions={STORE_POSITIONS: positions}
+    )
     updates = changed_totals(stored, new).withColumn("value", long_to_bytes("count"))
     if updates_path is not None or kafka is not None:
         write_count_updates(updates.select("word", "count"), updates_path, kafka=kafka)
-    commit_log_end(records, group_id, commit_log, commit_time=commit_time)
+    positions.write.mode("append").parquet(commit_log)
     return ResumeResult(version, updates)

@@ -102,24 +102,46 @@ def committed_versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(versions)
 
 
-def replace_table(df: DataFrame, path: str, *, retries: int = 3) -> int:
+def _version_numbers(fs, hpath) -> list[int]:
+    found = []
+    if fs.exists(hpath):
+        for st in fs.listStatus(hpath):
+            m = _VERSION_DIR.match(st.getPath().getName())
+            if m:
+                found.append(int(m.group(1)))
+    return found
+
+
+def replace_table(
+    df: DataFrame,
+    path: str,
+    *,
+    companions: dict[str, DataFrame] | None = None,
+    retries: int = 3,
+) -> int:
     """Writes ``df`` as the next version of the table at ``path``.
 
-    Returns the new version number. Two writers racing for the same number
-    cannot both succeed: the loser's write fails and it moves on to the next.
+    Returns the new version number. ``companions`` (name -> DataFrame) are
+    written first, under ``path/<name>/version=N`` with the same number; the
+    table's own ``_SUCCESS`` then publishes them together. Two writers racing
+    for the same number cannot both succeed: the loser's write fails and it
+    moves on to the next number.
     """
     spark = df.sparkSession
+    jvm = spark._jvm
     fs, hpath = _fs(spark, path)
+    companions = companions or {}
     last_error: Exception | None = None
     for _ in range(retries):
-        existing = []
-        if fs.exists(hpath):
-            for st in fs.listStatus(hpath):
-                m = _VERSION_DIR.match(st.getPath().getName())
-                if m:
-                    existing.append(int(m.group(1)))
-        version = max(existing, default=-1) + 1
+        taken = _version_numbers(fs, hpath)
+        for name in companions:
+            taken += _version_numbers(fs, jvm.org.apache.hadoop.fs.Path(hpath, name))
+        version = max(taken, default=-1) + 1
         try:
+            for name, companion in companions.items():
+                companion.write.mode("errorifexists").parquet(
+                    f"{path}/{name}/version={version:010d}"
+                )
             df.write.mode("errorifexists").parquet(f"{path}/version={version:010d}")
             return version
         except Exception as e:  # another writer took this number
@@ -127,6 +149,16 @@ def replace_table(df: DataFrame, path: str, *, retries: int = 3) -> int:
     raise RuntimeError(f"could not write a new version of {path}") from last_error
 
 
+def read_companion(
+    spark: SparkSession, path: str, name: str, version: int
+) -> DataFrame | None:
+    """The companion ``name`` written with version ``version`` of a table, if any."""
+    fs, hpath = _fs(spark, f"{path}/{name}/version={version:010d}")
+    if not fs.exists(spark._jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")):
+        return None
+    return spark.read.parquet(f"{path}/{name}/version={version:010d}")
+
+
 def read_table(spark: SparkSession, path: str, *, version: int | None = None) -> DataFrame:
     """The newest completed version of a versioned table (or a given one)."""
     versions = committed_versions(spark, path)
