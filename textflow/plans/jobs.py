@@ -10,7 +10,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textflow.functions.codec import long_to_bytes
@@ -128,7 +128,7 @@ def _positions(records: DataFrame, group_id: str, commit_time: dt.datetime) -> D
     )
 
 
-def stored_positions(spark, store_path: str) -> DataFrame | None:
+def stored_positions(spark: SparkSession, store_path: str) -> DataFrame | None:
     """The commits kept with the current version of a count store, if any."""
     versions = committed_versions(spark, store_path)
     if not versions:
