@@ -399,3 +399,16 @@ def test_null_value_report(spark, workdir):
         assert report.reports == [("nulls_test", 0, 2, 3)]
     finally:
         spark.streams.removeListener(report)
+
+
+def test_changelog_state_equals_emitted_table(spark, data_dir, workdir):
+    from textflow.streaming.state import read_changelog_state
+
+    src = f"{data_dir}/odd"
+    _run(jobs.changelog_table_stream(
+        read_record_stream(spark, src, file_glob="output_log.parquet"),
+        f"{workdir}/out", f"{workdir}/ck", NOW,
+    ))
+    from_state = sorted(read_changelog_state(spark, f"{workdir}/ck").collect())
+    from_sink = sorted(jobs.read_changelog_table(spark, f"{workdir}/out").collect())
+    assert from_state == from_sink and from_state

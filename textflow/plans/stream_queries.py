@@ -16,6 +16,7 @@ from textflow.functions.codec import long_to_bytes
 from textflow.session import scratch_path
 from textflow.sources.topic import read_record_stream
 from textflow.streaming import jobs
+from textflow.streaming.state import read_changelog_state
 from textflow.streaming.state import read_count_state as read_state
 
 ALL_AVAILABLE = {"availableNow": True}
@@ -145,7 +146,8 @@ def changelog_stream_to_table(spark: SparkSession, folder: str) -> DataFrame:
         ALL_AVAILABLE,
         state_partitions=_state_partitions(spark),
     ).awaitTermination()
-    return jobs.read_changelog_table(spark, f"{base}/out").select("word", "count")
+    # The table as the stream's state holds it.
+    return read_changelog_state(spark, f"{base}/checkpoint").select("word", "count")
 
 
 def approx_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
