@@ -8,7 +8,7 @@ import textwrap
 
 import pytest
 
-TEXTS = ["IRMAK é", "İx", "Kelvin", "ÌÍĨĮ̃ IJ", "JÍ mixed Iİ"]
+TEXTS = ["IRMAK é", "IRMAK", "İx", "Kelvin", "ÌÍĨĮ̃ IJ", "JÍ mixed Iİ"]
 
 SCRIPT = textwrap.dedent(
     """
@@ -48,4 +48,4 @@ def test_words_do_not_depend_on_locale(spark, lang, country):
     locale, there = _words_under(lang, country)
     assert locale.startswith(lang)
     assert there == here
-    assert here[0] == ["irmak"] and here[1] == ["i", "x"] and here[2] == ["kelvin"]
+    assert here[:4] == [["irmak"], ["irmak"], ["i", "x"], ["kelvin"]]

@@ -75,14 +75,17 @@ def lower_text(text: Column | str) -> Column:
     """Lower-case with Unicode default rules and no locale.
 
     The Kelvin sign U+212A becomes ``k`` and joins a word; U+0130 becomes
-    ``i`` plus U+0307, which separates. Spark lowers non-ASCII text with the
-    JVM's default locale, so the few letters a Turkish, Azeri or Lithuanian
-    locale would lower differently are mapped first; the result is then the
-    same on every machine.
+    ``i`` plus U+0307, which separates. Spark lowers pure-ASCII text without
+    regard to locale, but other text with the JVM's default locale, so in
+    such text the few letters a Turkish, Azeri or Lithuanian locale would
+    lower differently are mapped first; the result is then the same on every
+    machine.
     """
-    t = F.translate(_col(text), LOCALE_SENSITIVE_UPPER, LOCALE_FREE_LOWER)
-    t = F.replace(t, F.lit(DOTTED_CAPITAL_I), F.lit(DOTTED_CAPITAL_I_LOWER))
-    return F.lower(t)
+    t = _col(text)
+    mapped = F.translate(t, LOCALE_SENSITIVE_UPPER, LOCALE_FREE_LOWER)
+    mapped = F.replace(mapped, F.lit(DOTTED_CAPITAL_I), F.lit(DOTTED_CAPITAL_I_LOWER))
+    ascii_only = F.octet_length(t) == F.length(t)
+    return F.when(ascii_only, F.lower(t)).otherwise(F.lower(mapped))
 
 
 def lowercase_words(text: Column | str) -> Column:
