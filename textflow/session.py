@@ -19,7 +19,8 @@ ROCKSDB_PROVIDER = (
 
 # Settings the jobs are designed for. AQE coalesces small shuffle partitions
 # and splits skewed join partitions at run time; RocksDB keeps streaming state
-# off the JVM heap, so state can grow with the vocabulary.
+# off the JVM heap, so state can grow with the vocabulary; checkpointed
+# intermediate tables are removed once nothing refers to them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -27,6 +28,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
