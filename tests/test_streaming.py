@@ -174,6 +174,12 @@ def test_traced_count(spark, workdir):
     )
     job.await_termination()
     assert _updates(spark, f"{workdir}/out") == EXPECTED_UPDATES
+    lines = [
+        p["observedMetrics"][jobs.WORD_TRACE_METRICS]["lines"]
+        for p in job.word_trace.recentProgress
+        if p.get("observedMetrics")
+    ]
+    assert sum(lines) == 10
     wt = spark.read.parquet(f"{workdir}/wt")
     assert wt.count() == 10
     assert "Word: (null, boat)" in {r.line for r in wt.collect()}

@@ -50,8 +50,10 @@ from textflow.sources.topic import distinct_records
 
 Trigger = dict[str, object]
 
-# Name of the observed metrics of the input of each micro-batch.
+# Names of the observed metrics of each micro-batch: its input records, and
+# the lines the word trace wrote.
 INPUT_METRICS = "input"
+WORD_TRACE_METRICS = "word_trace"
 
 
 @dataclass
@@ -392,8 +394,10 @@ def traced_word_count_stream(
         state_partitions,
         dedupe,
     )
-    traced = trace_words(_word_rows(source, on_null, with_key=True, dedupe=dedupe)).select(
-        "partition", "offset", "pos", "key", "word", "line"
+    traced = (
+        trace_words(_word_rows(source, on_null, with_key=True, dedupe=dedupe))
+        .select("partition", "offset", "pos", "key", "word", "line")
+        .observe(WORD_TRACE_METRICS, F.count(F.lit(1)).alias("lines"))
     )
     w = traced.writeStream.outputMode("append").option(
         "checkpointLocation", f"{checkpoint}/word-trace"
