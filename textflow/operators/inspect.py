@@ -86,6 +86,25 @@ def producer_retries(records: DataFrame, *, block: int = DEFAULT_BLOCK) -> DataF
     )
 
 
+def late_records(records: DataFrame, *, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Records whose timestamp is earlier than that of a record of lower offset
+    in the same topic partition, with ``latest_before`` (the greatest such
+    timestamp) and ``lateness_ms`` (how far behind it they are)."""
+    recs = distinct_records(records.select(*RECORD_ID, "timestamp"))
+    marked = with_running_max_before(
+        recs,
+        by=["topic", "partition"],
+        order="offset",
+        value="timestamp",
+        out_col="latest_before",
+        block=block,
+    )
+    lateness = F.unix_millis("latest_before") - F.unix_millis("timestamp")
+    return marked.where(F.col("timestamp") < F.col("latest_before")).withColumn(
+        "lateness_ms", lateness
+    )
+
+
 def partition_offset_ranges(
     records: DataFrame, *, block: int = DEFAULT_BLOCK
 ) -> DataFrame:

@@ -230,6 +230,13 @@ def partition_offset_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return inspect.partition_offset_ranges(text_log(spark, folder))
 
 
+def late_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records arriving out of time order, with how late they are."""
+    return inspect.late_records(text_log(spark, folder)).select(
+        "partition", "offset", "timestamp", "latest_before", "lateness_ms"
+    )
+
+
 # --- consumer positions -------------------------------------------------------
 
 

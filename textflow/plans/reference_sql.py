@@ -205,6 +205,14 @@ PARTITION_OFFSET_RANGES_SQL = (
     "FROM marked GROUP BY topic, \"partition\""
 )
 
+LATE_RECORDS_SQL = (
+    f"WITH {_RECORDS}, marked AS (SELECT *, max(\"timestamp\") OVER (PARTITION BY topic, "
+    "\"partition\" ORDER BY \"offset\" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS "
+    "latest_before FROM records) SELECT \"partition\", \"offset\", \"timestamp\", latest_before, "
+    "(epoch_ms(latest_before) - epoch_ms(\"timestamp\"))::BIGINT AS lateness_ms FROM marked "
+    "WHERE \"timestamp\" < latest_before"
+)
+
 _LATEST_COMMITS = (
     "latest AS (SELECT group_id, topic, \"partition\", committed_offset, commit_time FROM "
     "(SELECT *, row_number() OVER (PARTITION BY group_id, topic, \"partition\" "
@@ -380,6 +388,7 @@ REFERENCE_SQL = {
     "repeated_deliveries": REPEATED_DELIVERIES_SQL,
     "producer_retry_records": PRODUCER_RETRY_RECORDS_SQL,
     "partition_offset_ranges": PARTITION_OFFSET_RANGES_SQL,
+    "late_records": LATE_RECORDS_SQL,
     "latest_committed_offsets": LATEST_COMMITTED_OFFSETS_SQL,
     "offset_commit_rewinds": OFFSET_COMMIT_REWINDS_SQL,
     "consumer_lag": CONSUMER_LAG_SQL,
