@@ -154,3 +154,32 @@ def test_resume_after_a_crash_before_the_commit_counts_once(spark, workdir):
     )
     totals = {r.word: r["count"] for r in read_table(spark, store).collect()}
     assert totals["alpha"] == 8 and totals["gamma"] == 3 and totals["beta"] == 5
+
+
+def test_batch_folders_are_written_once(spark, workdir):
+    from textflow.sources.sinks import completed_batches, write_batch_once
+
+    one = spark.createDataFrame([("a", 1)], "word string, count long")
+    two = spark.createDataFrame([("b", 2)], "word string, count long")
+    assert write_batch_once(one, f"{workdir}/out/batch_id=0") is True
+    # A replayed micro-batch finds its folder complete and writes nothing.
+    assert write_batch_once(two, f"{workdir}/out/batch_id=0") is False
+    assert write_batch_once(two, f"{workdir}/out/batch_id=1") is True
+    assert completed_batches(spark, f"{workdir}/out") == [0, 1]
+    rows = sorted(spark.read.parquet(f"{workdir}/out").collect())
+    assert [(r.word, r["count"], r.batch_id) for r in rows] == [("a", 1, 0), ("b", 2, 1)]
+
+
+def test_companions_are_published_with_their_version(spark, workdir):
+    from textflow.sources.sinks import read_companion
+
+    store = f"{workdir}/store"
+    counts = spark.createDataFrame([("a", 1)], "word string, count long")
+    side = spark.createDataFrame([(7,)], "n long")
+    v = replace_table(counts, store, companions={"side": side})
+    assert read_companion(spark, store, "side", v).collect() == [(7,)]
+    assert read_companion(spark, store, "side", v + 1) is None
+    # A companion left by a writer that died before its table: the number is
+    # skipped, not reused.
+    side.write.parquet(f"{store}/side/version={v + 1:010d}")
+    assert replace_table(counts, store, companions={"side": side}) == v + 2
