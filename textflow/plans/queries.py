@@ -31,18 +31,22 @@ COUNTING_GROUP = "counter-v2"
 
 
 def text_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The input topic's archive, every row as delivered (copies included)."""
     return read_records(spark, f"{folder}/text_log.parquet")
 
 
 def output_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The shared output topic: count updates and other applications' text."""
     return read_records(spark, f"{folder}/output_log.parquet")
 
 
 def offset_commits(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of consumer groups' committed positions."""
     return read_offset_commits(spark, f"{folder}/offset_commits.parquet")
 
 
 def count_store(spark: SparkSession, folder: str) -> DataFrame:
+    """A snapshot of the counting group's word-count store."""
     return read_count_table(spark, f"{folder}/count_store.parquet")
 
 
