@@ -29,6 +29,7 @@ from __future__ import annotations
 import argparse
 import logging
 import sys
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +56,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     src = p.add_mutually_exclusive_group(required=True)
     src.add_argument("--source", help="folder of parquet files with the record columns")
     src.add_argument("--kafka-bootstrap", help="Kafka bootstrap servers of the source")
+    p.add_argument("--source-glob", help="only the files of --source matching this pattern")
     p.add_argument("--topic", help="Kafka topic(s) to read, with --kafka-bootstrap")
     p.add_argument("--kafka-option", action="append", default=[], metavar="KEY=VALUE")
     out = p.add_mutually_exclusive_group(required=True)
@@ -67,6 +69,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--word-trace", help="folder of the word trace (traced-word-count)")
     p.add_argument("--update-trace", help="folder of the update trace (traced-word-count)")
     p.add_argument("--max-files-per-trigger", type=int)
+    p.add_argument("--explain", action="store_true", help="print the query plan once started")
     p.add_argument(
         "--no-dedupe",
         action="store_true",
@@ -104,7 +107,10 @@ def _kafka_settings(args: argparse.Namespace) -> dict[str, str]:
 def _source(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.source:
         return read_record_stream(
-            spark, args.source, max_files_per_trigger=args.max_files_per_trigger
+            spark,
+            args.source,
+            file_glob=args.source_glob,
+            max_files_per_trigger=args.max_files_per_trigger,
         )
     return read_kafka_stream(spark, args.kafka_bootstrap, args.topic, **_kafka_settings(args))
 
@@ -225,12 +231,25 @@ def main(argv: list[str] | None = None) -> int:
     args = parse_args(argv)
     spark = builder(app_name=f"textflow-{args.job}").getOrCreate()
     logging.basicConfig(level=logging.INFO)
-    jobs.report_null_values(spark)
+    listener = jobs.report_null_values(spark)
     started = run(spark, args)
-    if isinstance(started, jobs.TracedCount):
-        started.await_termination()
-    else:
-        started.awaitTermination()
+    queries = (
+        [started.counts, started.word_trace]
+        if isinstance(started, jobs.TracedCount)
+        else [started]
+    )
+    if args.explain:
+        for query in queries:
+            # The plan exists once the first micro-batch has run.
+            while query.isActive and query.lastProgress is None:
+                time.sleep(0.5)
+            query.explain()
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        spark.streams.removeListener(listener)
+        spark.stop()
     return 0
 
 
