@@ -4,13 +4,14 @@ A window over ``PARTITION BY topic, partition ORDER BY offset`` puts a whole
 topic partition into one task, and one partition (or one hot word) may hold a
 third of all rows. These helpers cut the order into blocks of ``block``
 consecutive offsets: the per-row work runs in a window per block, and only one
-row per block (its last row, or its total) goes through a second, much
-smaller window per group. The results equal those of the plain window.
+row per block (its total, its maximum or its last row) goes through a second,
+much smaller window per group. The results equal those of the plain window.
 
 ``order`` must be a non-negative BIGINT, unique within a group, and the
 group columns must not be null (topic, partition and offset of a record, or a
-word, never are). The block summaries are read from the same shuffled blocks
-as the per-row results, so the input is shuffled once.
+word, never are); stating it once keeps both uses of the input identical, so
+its upstream shuffle runs once. Block totals and maxima come from a hash
+aggregation with a partial step; a block's last row comes from the window.
 """
 
 from __future__ import annotations
@@ -89,26 +90,22 @@ def with_running_max_before(
     """Adds ``out_col``: the greatest ``value`` among rows strictly before in
     ``order`` within ``by`` (null for the first row)."""
     by = list(by)
-    d = _non_null_keys(df.withColumn(_BLK, block_of(order, block)), [*by, _BLK])
-    w_in = Window.partitionBy(*by, _BLK).orderBy(order)
-    running = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w_in.rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumns(
-        {
-            "_in_max": F.max(value).over(before),
-            "_upto": F.max(value).over(running),
-            "_next": F.lead(order).over(w_in),
-        }
-    )
-    # The running maximum at the last row of a block is the block's maximum.
-    blocks = d.where(F.col("_next").isNull()).select(*by, _BLK, F.col("_upto").alias("_block_max"))
+    keys = [*by, _BLK]
+    d = _non_null_keys(df.withColumn(_BLK, block_of(order, block)), keys)
+    # Block maxima by a hash aggregation with a partial step (one small row
+    # per block), then the maximum of the earlier blocks of each group.
+    blocks = d.groupBy(*keys).agg(F.max(value).alias("_block_max"))
     w_blk = Window.partitionBy(*by).orderBy(_BLK).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    blocks = blocks.select(*by, _BLK, F.max("_block_max").over(w_blk).alias("_before"))
-    out = d.join(blocks, [*by, _BLK], "left")
+    blocks = blocks.select(*keys, F.max("_block_max").over(w_blk).alias("_before"))
+    w_in = (
+        Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    d = d.withColumn("_in_max", F.max(value).over(w_in))
+    out = d.join(blocks, keys, "left")
     out = out.withColumn(out_col, F.greatest("_in_max", "_before"))
-    return out.drop(_BLK, "_in_max", "_upto", "_next", "_before")
+    return out.drop(_BLK, "_in_max", "_before")
 
 
 def with_running_count(
@@ -130,18 +127,17 @@ def with_running_count(
     by, major, minor = list(by), list(major), list(minor)
     keys = [*by, *major, _BLK]
     d = _non_null_keys(df.withColumn(_BLK, block_of(order, block)), keys)
-    w_in = Window.partitionBy(*keys).orderBy(order, *minor)
-    d = d.withColumns(
-        {"_rank": F.row_number().over(w_in), "_next": F.lead(order).over(w_in)}
-    )
-    # The rank of a block's last row is the block's size.
-    sizes = d.where(F.col("_next").isNull()).select(*keys, F.col("_rank").alias("_n"))
+    # Block sizes by a count with a partial step (one small row per block),
+    # then the rows of the earlier blocks of each group.
+    sizes = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     w_blk = Window.partitionBy(*by).orderBy(*major, _BLK).rowsBetween(
         Window.unboundedPreceding, -1
     )
     bases = sizes.select(
         *keys, F.coalesce(F.sum("_n").over(w_blk), F.lit(0)).alias("_base")
     )
+    w_in = Window.partitionBy(*keys).orderBy(order, *minor)
+    d = d.withColumn("_rank", F.row_number().over(w_in))
     out = d.join(bases, keys, "inner")
     out = out.withColumn(out_col, (F.col("_base") + F.col("_rank")).cast("long"))
-    return out.drop(_BLK, "_rank", "_next", "_base")
+    return out.drop(_BLK, "_rank", "_base")
