@@ -124,9 +124,9 @@ def count_changelog(word_rows: DataFrame, *, block: int = CHANGELOG_BLOCK) -> Da
     return with_running_count(
         word_rows,
         by=["word"],
-        major=["partition"],
+        major=["partition", "topic"],
         order="offset",
-        minor=["topic", "pos"],
+        minor=["pos"],
         out_col="count",
         block=block,
     )
