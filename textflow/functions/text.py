@@ -26,10 +26,15 @@ LEADING_SEPARATOR = r"^\W+\w"
 # Letters whose lower case in the JVM depends on the default locale (the
 # Turkish, Azeri and Lithuanian rules of Unicode's SpecialCasing), and their
 # lower case under the default rules. U+0130 lowers to two characters.
-LOCALE_SENSITIVE_UPPER = "IJ\u00cc\u00cd\u0128\u012e"
-LOCALE_FREE_LOWER = "ij\u00ec\u00ed\u0129\u012f"
-DOTTED_CAPITAL_I = "\u0130"
-DOTTED_CAPITAL_I_LOWER = "i\u0307"
+LOCALE_FREE_LOWER_CASE = [
+    ("I", "i"),
+    ("J", "j"),
+    ("\u00cc", "\u00ec"),
+    ("\u00cd", "\u00ed"),
+    ("\u0128", "\u0129"),
+    ("\u012e", "\u012f"),
+    ("\u0130", "i\u0307"),
+]
 
 # Trace line formats: one per word entering the count, one per update leaving it.
 WORD_TRACE_FORMAT = "Word: (%s, %s)"
@@ -82,8 +87,10 @@ def lower_text(text: Column | str) -> Column:
     machine.
     """
     t = _col(text)
-    mapped = F.translate(t, LOCALE_SENSITIVE_UPPER, LOCALE_FREE_LOWER)
-    mapped = F.replace(mapped, F.lit(DOTTED_CAPITAL_I), F.lit(DOTTED_CAPITAL_I_LOWER))
+    # Byte-level replacements: cheaper than a per-character translation.
+    mapped = t
+    for upper, lower in LOCALE_FREE_LOWER_CASE:
+        mapped = F.replace(mapped, F.lit(upper), F.lit(lower))
     ascii_only = F.octet_length(t) == F.length(t)
     return F.when(ascii_only, F.lower(t)).otherwise(F.lower(mapped))
 
