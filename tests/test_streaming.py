@@ -338,9 +338,7 @@ def test_approx_stream_bounds(spark, data_dir, workdir):
     ))
     exact = {r.word: r["count"] for r in Q.word_count(spark, folder).collect()}
     n = sum(exact.values())
-    top = spark.read.parquet(f"{workdir}/out/top")
-    last = top.agg(F.max("batch_id")).first()[0]
-    rows = top.where(F.col("batch_id") == last).collect()
+    rows = jobs.read_top_words(spark, f"{workdir}/out").collect()
     assert len(rows) == 50 and all(r.total_words == n for r in rows)
     for r in rows:
         assert exact[r.word] - error * n <= r["count"] <= exact[r.word]

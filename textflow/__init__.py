@@ -35,6 +35,7 @@ from textflow.streaming.jobs import (
     changelog_table_stream,
     null_value_stream,
     prefix_stream,
+    read_top_words,
     report_null_values,
     split_stream,
     traced_word_count_stream,
@@ -63,6 +64,7 @@ __all__ = [
     "read_kafka_stream",
     "read_record_stream",
     "read_records",
+    "read_top_words",
     "rekey_by_word",
     "report_null_values",
     "split_stream",

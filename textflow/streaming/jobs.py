@@ -525,6 +525,17 @@ def approx_word_count_stream(
         return w.start()
 
 
+def read_top_words(spark: SparkSession, sink: str) -> DataFrame:
+    """(word, count, total_words): the heaviest words of an
+    ``approx_word_count_stream`` as of its last completed micro-batch."""
+    done = completed_batches(spark, f"{sink}/top")
+    if not done:
+        raise FileNotFoundError(f"no completed micro-batch under {sink}/top")
+    return spark.read.parquet(f"{sink}/top/batch_id={done[-1]}").select(
+        "word", "count", "total_words"
+    )
+
+
 def _previous_summary(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     done = [b for b in completed_batches(spark, path) if b < batch_id]
     if not done:
