@@ -46,3 +46,37 @@ def test_query_equals_reference_sql(spark, connections, name):
         got = bag(df.collect())
         assert got == expected, (folder, name, list((got - expected).items())[:3],
                                  list((expected - got).items())[:3])
+
+
+def test_duckdb_repair_matches_python_decoder():
+    """The DuckDB expression the reference SQL decodes with gives exactly
+    Python's U+FFFD replacement, on made-up byte strings of every kind."""
+    import random
+
+    import duckdb
+
+    from textflow.plans.reference_sql import repaired_text, well_formed
+
+    rng = random.Random(23)
+    pieces = [b"a", b" ", b"\x80", b"\xbf", b"\xc0", b"\xc1\xbf", b"\xc2", b"\xc3\xa9", b"\xe0",
+              b"\xe0\xa0", b"\xe2\x82\xac", b"\xe2\x84\xaa", b"\xed\x9f", b"\xed\xa0", b"\xee\x80",
+              b"\xef\xbf\xbd", b"\xf0", b"\xf0\x90", b"\xf0\x9f\x98\x80", b"\xf3\xa0\x80", b"\xf4\x8f",
+              b"\xf4\x90", b"\xf5", b"\xff"]
+    blobs = [b"", None] + [
+        b"".join(rng.choice(pieces) for _ in range(rng.randint(1, 9))) for _ in range(3000)
+    ]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t (i INTEGER, b BLOB)")
+    con.executemany("INSERT INTO t VALUES (?, ?)", list(enumerate(blobs)))
+    rows = con.execute(f"SELECT i, {repaired_text('b')}, {well_formed('b')} FROM t ORDER BY i").fetchall()
+    for i, text, ok in rows:
+        raw = blobs[i]
+        if raw is None:
+            assert text is None
+            continue
+        assert text == raw.decode("utf-8", "replace"), raw
+        try:
+            raw.decode("utf-8")
+            assert ok
+        except UnicodeDecodeError:
+            assert not ok
