@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +36,12 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
     (at least one row each)."""
     if not batch.num_rows:
         return
-    sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0)
+    values = batch.column(column)
+    if pa.types.is_list(values.type):
+        sizes = pa.compute.multiply(pa.compute.list_value_length(values), 4)
+    else:
+        sizes = pa.compute.binary_length(values)
+    sizes = pa.compute.fill_null(sizes, 0)
     ends = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64))
     start, before = 0, 0
     while start < batch.num_rows:

@@ -6,9 +6,21 @@ Each takes (spark, folder), where the folder holds the parquet tables
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from textflow.llm.bpe import decode, encode, read_ranks
+from textflow.llm.exact_dedup import exact_duplicates
+from textflow.llm.language import learn_languages, predict_language
+from textflow.llm.licences import scan_licences
+from textflow.llm.mixing import mix_sources
 from textflow.llm.near_dedup import near_duplicates
+from textflow.llm.neighbours import nearest_neighbours
+from textflow.llm.sharding import add_shard, assign_shards, even_tree, shard_of
+
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,6 +28,97 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def vocabulary(folder: str | None = None) -> dict[bytes, int]:
+    """The multilingual byte-level vocabulary in a tokenizer folder, by default
+    the one that the environment variable TOKENIZER_DIR names."""
+    return read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
+
+
+def word_count(text_col: str) -> Column:
+    """The number of words in a text, parted by ASCII white space."""
+    return F.regexp_count(text_col, F.lit(r"[^\x20\x09-\x0D]+"))
+
+
+def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text as tokens and back: token counts, and digests of the ids and
+    of the decoded bytes, which show that nothing was lost."""
+    ranks = vocabulary()
+    tokens = decode(encode(documents(spark, folder).select("doc_id", "text"), ranks), ranks)
+    return tokens.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def predict_document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a network that never saw the texts
+    of the held-out third."""
+    docs = documents(spark, folder).withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    )
+    net = learn_languages(docs.where("NOT held_out"))
+    return predict_language(docs.select("doc_id", "held_out", "text"), net).drop("text")
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with equal texts, and which one of each stays."""
+    return exact_duplicates(documents(spark, folder))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 85% or more."""
     return near_duplicates(documents(spark, folder))
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shard among 24, its place there, and the shard it would
+    have if one more were added."""
+    tree = even_tree(2, 3, 4)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 8
+    rows = documents(spark, folder).select(
+        "doc_id",
+        size.cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+    )
+    return assign_shards(rows, tree).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        shard_of(F.col("doc_id"), add_shard(tree)).alias("grown_shard"),
+    )
+
+
+def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the training mix takes from each document, so that the
+    sources reach their targets."""
+    mixed = mix_sources(documents(spark, folder), word_count("text"))
+    return mixed.select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
+    )
+
+
+def scan_document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence phrases and notices in every document."""
+    found = scan_licences(documents(spark, folder).select("doc_id", "text"))
+    spoken = F.array_distinct("phrases.label")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"),
+        F.array_max("phrases.start").alias("last_word"),
+        F.array_join(F.array_sort(spoken), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(spoken, F.col("notices.label"))), ",").alias("labels"),
+        "score",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
