@@ -42,7 +42,7 @@ WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x20
 
 # Characters per block of the prefix scan, and pieces held in the lookup.
 _BLOCK = 512
-CACHED_PIECES = 500_000
+CACHED_PIECES = 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -210,52 +210,91 @@ def _ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
+def _encoder(ranks: dict[bytes, int]):
+    """Maps texts to their token ids and the byte offset of each token."""
+    sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+    sizes[list(ranks.values())] = [len(t) for t in ranks]
+
+    def step(texts: pa.Array) -> list[pa.Array]:
+        known = _pieces(ranks)
+        texts = texts.to_pylist()
+        lengths = np.array([len(t) if t else 0 for t in texts])
+        bounds = np.append(0, np.cumsum(lengths))
+        text = "".join(t for t in texts if t)
+        per_text = np.zeros(len(texts) + 1, np.int64)
+        ids = np.empty(0, np.int32)
+        if text:
+            first = np.zeros(len(text), bool)
+            first[bounds[:-1][lengths > 0]] = True
+            chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+            starts = np.flatnonzero(piece_starts(chars, first))
+            cuts = [*starts.tolist(), len(text)]
+            numbers = np.fromiter((known[text[a:b]] for a, b in zip(cuts, cuts[1:])), np.int64, len(starts))
+            held = np.array(known.first)
+            counts = held[numbers + 1] - held[numbers]
+            ids = np.array(known.tokens)[_ragged(held[numbers], counts)]
+            per_text = np.append(0, np.cumsum(counts))[np.searchsorted(starts, bounds)]
+        ends = np.append(0, np.cumsum(sizes[ids]))
+        offsets = ends[:-1] - np.repeat(ends[per_text[:-1]], np.diff(per_text))
+        rows = pa.array(per_text, pa.int32())
+        return [
+            pa.ListArray.from_arrays(rows, pa.array(ids, pa.int32())),
+            pa.ListArray.from_arrays(rows, pa.array(offsets, pa.int32())),
+        ]
+
+    return step
+
+
+def _decoder(ranks: dict[bytes, int]):
+    """Maps token ids to the bytes that they stand for."""
+    by_rank = sorted(ranks, key=ranks.get)
+    rank = np.array(sorted(ranks.values()))
+    sizes, starts = np.zeros((2, rank[-1] + 1), np.int64)
+    sizes[rank] = [len(t) for t in by_rank]
+    starts[rank] = np.cumsum(sizes[rank]) - sizes[rank]
+    text = np.frombuffer(b"".join(by_rank), np.uint8)
+
+    def step(rows: pa.Array) -> list[pa.Array]:
+        ids = rows.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        if len(ids) and (ids.min() < 0 or ids.max() >= len(sizes) or not sizes[ids].all()):
+            raise ValueError("there are ids outside the vocabulary")
+        counts = pa.compute.fill_null(pa.compute.list_value_length(rows), 0).to_numpy(zero_copy_only=False)
+        data = text[_ragged(starts[ids], sizes[ids])]
+        ends = np.append(0, np.cumsum(sizes[ids]))[np.append(0, np.cumsum(counts))]
+        buffers = [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)]
+        return [pa.Array.from_buffers(pa.binary(), len(rows), buffers)]
+
+    return step
+
+
+_TOKENS = [T.StructField(name, T.ArrayType(T.IntegerType())) for name in ("ids", "token_offsets")]
+_DECODED = T.StructField("decoded", T.BinaryType())
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", *, decoded: bool = False) -> DataFrame:
     """Adds ``ids``, the tokens of each text, and ``token_offsets``, the byte
     at which each token starts.
 
     ``ranks`` is the vocabulary (see ``read_ranks``) and must hold all single
     bytes. It has a fixed size and is broadcast. A null or empty text has no
-    tokens. Columns of these names are replaced; all others stay.
+    tokens. With ``decoded``, the ids are decoded again in the same pass (see
+    ``decode``). Columns of these names are replaced; all others stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def compute():
-        ranks = shared.value
-        sizes = np.zeros(max(ranks.values()) + 1, np.int64)
-        sizes[list(ranks.values())] = [len(t) for t in ranks]
-
-        def step(texts: pa.Array) -> list[pa.Array]:
-            known = _pieces(ranks)
-            texts = texts.to_pylist()
-            lengths = np.array([len(t) if t else 0 for t in texts])
-            bounds = np.append(0, np.cumsum(lengths))
-            text = "".join(t for t in texts if t)
-            per_text = np.zeros(len(texts) + 1, np.int64)
-            ids = np.empty(0, np.int32)
-            if text:
-                first = np.zeros(len(text), bool)
-                first[bounds[:-1][lengths > 0]] = True
-                chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-                starts = np.flatnonzero(piece_starts(chars, first))
-                cuts = [*starts.tolist(), len(text)]
-                numbers = np.fromiter((known[text[a:b]] for a, b in zip(cuts, cuts[1:])), np.int64, len(starts))
-                held = np.array(known.first)
-                counts = held[numbers + 1] - held[numbers]
-                ids = np.array(known.tokens)[_ragged(held[numbers], counts)]
-                per_text = np.append(0, np.cumsum(counts))[np.searchsorted(starts, bounds)]
-            ends = np.append(0, np.cumsum(sizes[ids]))
-            offsets = ends[:-1] - np.repeat(ends[per_text[:-1]], np.diff(per_text))
-            rows = pa.array(per_text, pa.int32())
-            return [
-                pa.ListArray.from_arrays(rows, pa.array(ids, pa.int32())),
-                pa.ListArray.from_arrays(rows, pa.array(offsets, pa.int32())),
-            ]
-
-        return step
-
-    kind = T.ArrayType(T.IntegerType())
-    return add_columns(docs, text_col, [T.StructField("ids", kind), T.StructField("token_offsets", kind)], compute)
+        to_ids = _encoder(shared.value)
+        if not decoded:
+            return to_ids
+        to_bytes = _decoder(shared.value)
+
+        def both(texts: pa.Array) -> list[pa.Array]:
+            tokens = to_ids(texts)
+            return [*tokens, *to_bytes(tokens[0])]
+
+        return both
+
+    return add_columns(docs, text_col, [*_TOKENS, *[_DECODED] * decoded], compute)
 
 
 def decode(docs: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids") -> DataFrame:
@@ -264,26 +303,4 @@ def decode(docs: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids") -> Da
     Null or no tokens give no bytes. An id outside the vocabulary is an error.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-
-    def compute():
-        by_rank = sorted(shared.value, key=shared.value.get)
-        rank = np.array(sorted(shared.value.values()))
-        sizes, starts = np.zeros((2, rank[-1] + 1), np.int64)
-        sizes[rank] = [len(t) for t in by_rank]
-        starts[rank] = np.cumsum(sizes[rank]) - sizes[rank]
-        known = sizes > 0
-        text = np.frombuffer(b"".join(by_rank), np.uint8)
-
-        def step(rows: pa.Array) -> list[pa.Array]:
-            ids = rows.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            if len(ids) and (ids.min() < 0 or ids.max() >= len(known) or not known[ids].all()):
-                raise ValueError(f"{ids_col} holds ids outside the vocabulary")
-            counts = pa.compute.fill_null(pa.compute.list_value_length(rows), 0).to_numpy(zero_copy_only=False)
-            data = text[_ragged(starts[ids], sizes[ids])]
-            ends = np.append(0, np.cumsum(sizes[ids]))[np.append(0, np.cumsum(counts))]
-            buffers = [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)]
-            return [pa.Array.from_buffers(pa.binary(), len(rows), buffers)]
-
-        return step
-
-    return add_columns(docs, ids_col, [T.StructField("decoded", T.BinaryType())], compute)
+    return add_columns(docs, ids_col, [_DECODED], lambda: _decoder(shared.value))

@@ -14,6 +14,8 @@ of documents and returns at most one link for each of them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -81,15 +83,19 @@ def band_values(sets: list[np.ndarray], ring: np.ndarray, rows: int = BAND_ROWS)
     return mix((least.reshape(len(sets), shifts // rows, rows) * factors).sum(2, dtype=np.uint64))
 
 
-def sketch(docs: DataFrame, text_col: str = "text") -> DataFrame:
+# The sorted distinct shingle hashes of each text.
+Shingler = Callable[[pa.Array], list[np.ndarray]]
+
+
+def sketch(texts: DataFrame, shingles: Shingler = shingle_sets) -> DataFrame:
     """Adds ``n_shingles``, ``set_key`` (a 128-bit key of the whole set) and
-    ``bands`` (the banded signature) to each document."""
+    ``bands`` (the banded signature) to each ``text``."""
 
     def compute():
         ring = _ring(BANDS * BAND_ROWS)
 
         def step(texts: pa.Array) -> list[pa.Array]:
-            sets = shingle_sets(texts)
+            sets = shingles(texts)
             keys = [np.array([s.sum(), mix(s ^ np.uint64(0x5BD1E995)).sum()], np.uint64).tobytes() for s in sets]
             bands = band_values(sets, ring).view(np.int64)
             offsets = np.arange(0, bands.size + 1, bands.shape[1], dtype=np.int32)
@@ -106,7 +112,7 @@ def sketch(docs: DataFrame, text_col: str = "text") -> DataFrame:
         T.StructField("set_key", T.BinaryType()),
         T.StructField("bands", T.ArrayType(T.LongType())),
     ]
-    return add_columns(docs, text_col, fields, compute)
+    return add_columns(texts, "text", fields, compute)
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -137,22 +143,12 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return label
 
 
-def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85
-) -> DataFrame:
-    """One row per document: ``id_col``, ``n_shingles``, ``component_id`` and
-    ``kept``.
-
-    Documents are linked when their shingle sets overlap by at least
-    ``percent`` of the union. ``component_id`` is the smallest id reachable
-    over links, and the document of that id is kept. Null or wordless texts
-    are linked with nothing. Rows with the same id are one document if their
-    texts are equal; otherwise each is compared, and they share a component.
-    Ids are non-null longs. Other columns are ignored.
-    """
-    checkpoint_root(docs.sparkSession)
-    texts = docs.select(F.col(quoted(id_col)).cast("long").alias("id"), F.col(quoted(text_col)).alias("text"))
-    sketches = sketch(texts).drop("text").checkpoint()
+def similar_texts(texts: DataFrame, percent: int, shingles: Shingler = shingle_sets) -> DataFrame:
+    """(id, n_shingles, component) for each row of (id, text): texts are linked
+    when their sets overlap by at least ``percent`` of the union, and a
+    component is named by its smallest id. An empty set is linked with nothing."""
+    checkpoint_root(texts.sparkSession)
+    sketches = sketch(texts, shingles).drop("text").checkpoint()
 
     # One node per distinct set: its smallest id.
     nodes = (
@@ -190,7 +186,7 @@ def near_duplicates(
     wanted = candidates.select(F.col("node").alias("id")).distinct()
 
     def compute():
-        return lambda column: [pa.array([s.tobytes() for s in shingle_sets(column)], pa.binary())]
+        return lambda column: [pa.array([s.tobytes() for s in shingles(column)], pa.binary())]
 
     sets = add_columns(
         texts.join(wanted, "id", "left_semi"), "text", [T.StructField("shingles", T.BinaryType())], compute
@@ -209,11 +205,27 @@ def near_duplicates(
     )
     components = connected_components(links)
     of_set = nodes.join(components, "node", "left").select("set_key", "n_shingles", F.coalesce("component", "node").alias("component_id"))
-    out = sketches.join(of_set, ["set_key", "n_shingles"], "left")
-    component = F.coalesce("component_id", "id")
-    return out.select(
+    return sketches.join(of_set, ["set_key", "n_shingles"], "left").select(
+        "id", "n_shingles", F.coalesce("component_id", "id").alias("component")
+    )
+
+
+def near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85
+) -> DataFrame:
+    """One row per document: ``id_col``, ``n_shingles``, ``component_id`` and
+    ``kept``.
+
+    Documents are linked when their sets of five-word shingles overlap by at
+    least ``percent`` of the union. ``component_id`` is the smallest id
+    reachable over links, and the document of that id is kept. Null or wordless
+    texts are linked with nothing. Rows that repeat both id and text are marked
+    alike. Ids are non-null longs. Other columns are ignored.
+    """
+    texts = docs.select(F.col(quoted(id_col)).cast("long").alias("id"), F.col(quoted(text_col)).alias("text"))
+    return similar_texts(texts, percent).select(
         F.col("id").alias(id_col),
         "n_shingles",
-        component.alias("component_id"),
-        (F.col("id") == component).alias("kept"),
+        F.col("component").alias("component_id"),
+        (F.col("id") == F.col("component")).alias("kept"),
     )

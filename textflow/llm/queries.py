@@ -11,10 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textflow.llm.bpe import decode, encode, read_ranks
+from textflow.llm.bpe import encode, read_ranks
 from textflow.llm.exact_dedup import exact_duplicates
 from textflow.llm.language import learn_languages, predict_language
 from textflow.llm.licences import scan_licences
+from textflow.llm.lines import drop_repeated_lines
 from textflow.llm.mixing import mix_sources
 from textflow.llm.near_dedup import near_duplicates
 from textflow.llm.neighbours import nearest_neighbours
@@ -42,8 +43,7 @@ def word_count(text_col: str) -> Column:
 def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every text as tokens and back: token counts, and digests of the ids and
     of the decoded bytes, which show that nothing was lost."""
-    ranks = vocabulary()
-    tokens = decode(encode(documents(spark, folder).select("doc_id", "text"), ranks), ranks)
+    tokens = encode(documents(spark, folder).select("doc_id", "text"), vocabulary(), decoded=True)
     return tokens.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -122,3 +122,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth embedding."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def drop_repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that are near copies of an earlier one."""
+    return drop_repeated_lines(documents(spark, folder).select("doc_id", "text"))
