@@ -19,6 +19,7 @@ from textflow.llm.lines import drop_repeated_lines
 from textflow.llm.mixing import mix_sources
 from textflow.llm.near_dedup import near_duplicates
 from textflow.llm.neighbours import nearest_neighbours
+from textflow.llm.passages import remove_repeated_passages
 from textflow.llm.sharding import add_shard, assign_shards, even_tree, shard_of
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -127,3 +128,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def drop_repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that are near copies of an earlier one."""
     return drop_repeated_lines(documents(spark, folder).select("doc_id", "text"))
+
+
+def remove_repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that occur elsewhere."""
+    return remove_repeated_passages(documents(spark, folder)).drop("kept_bytes")
