@@ -29,7 +29,7 @@ from textflow.llm.arrays import add_columns, flat_bytes, quoted, slices, span_ha
 from textflow.session import checkpoint_root, ship_package
 
 LENGTH = 400
-GRAM = 32
+GRAM = 96
 # Regions that are put in order together: those of several anchors, or a block
 # of the regions of one.
 BLOCK = 1024
@@ -123,11 +123,11 @@ def _find_regions(texts: DataFrame) -> DataFrame:
     def step(column: pa.Array) -> list[pa.Array]:
         text, *found = regions(*flat_bytes(column))
         bounds = pa.array(np.searchsorted(text, np.arange(len(column) + 1)), pa.int32())
-        return [pa.ListArray.from_arrays(bounds, pa.array(values.astype(np.int64))) for values in found]
+        return [pa.ListArray.from_arrays(bounds, pa.array(values, kind)) for values, kind in zip(found, kinds)]
 
-    kind = T.ArrayType(T.LongType())
-    names = ("start", "size", "anchor", "region")
-    return add_columns(texts, "text", [T.StructField(name, kind) for name in names], lambda: step).drop("text")
+    kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+    fields = T.StructType.fromDDL("start array<int>, size array<int>, anchor array<long>, region array<long>").fields
+    return add_columns(texts, "text", fields, lambda: step).drop("text")
 
 
 def _repeated_parts(group: pa.Table) -> pa.Table:
@@ -144,8 +144,8 @@ def _repeated_parts(group: pa.Table) -> pa.Table:
         {
             "anchor": group.column("anchor").to_numpy()[owner],
             "region": group.column("region").to_numpy()[owner],
-            "from": first - shift,
-            "to": last - shift,
+            "from": (first - shift).astype(np.int32),
+            "to": (last - shift).astype(np.int32),
         }
     )
 
@@ -174,12 +174,16 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(text_col)).cast("binary").alias("text"))
     found = (
         _find_regions(texts)
+        .checkpoint()
         .select("id", F.explode(F.arrays_zip("start", "size", "anchor", "region")).alias("r"))
         .select("id", "r.*")
-        .checkpoint()
     )
     key = ["anchor", "region"]
-    distinct = found.groupBy(*key).agg(F.count("*").alias("copies"), F.min("id").alias("id"))
+    distinct = (
+        found.groupBy(*key)
+        .agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "size")).alias("place"))
+        .checkpoint()
+    )
     # Anchors with several regions, of which some occur only once.
     shared = (
         distinct.groupBy("anchor")
@@ -187,12 +191,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         .where("n > 1 AND least = 1")
         .select("anchor", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     )
-    chosen = (
-        found.join(distinct.join(shared, "anchor").drop("copies"), [*key, "id"])
-        .groupBy("id", *key)
-        .agg(F.min("start").alias("start"), F.first("size").alias("size"), F.first("blocks").alias("blocks"))
-        .checkpoint()
-    )
+    chosen = distinct.join(shared, "anchor").select(*key, "blocks", "place.*").checkpoint()
     together = max(1, chosen.count() // BLOCK)
     own = F.pmod(F.xxhash64("region"), F.col("blocks")).cast("int")
     bucket = F.when(F.col("blocks") > 1, F.col("anchor")).otherwise(F.pmod("anchor", F.lit(together)))
@@ -203,13 +202,16 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         .select(*key, "bytes", "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
     parts = pieces.groupBy("bucket", "i", "j").applyInArrow(
-        _repeated_parts, "anchor long, region long, from long, to long"
+        _repeated_parts, "anchor long, region long, from int, to int"
     )
-    whole = found.join(distinct.where("copies > 1").select(*key), key).select(
-        "id", F.col("start").alias("from"), (F.col("start") + F.col("size")).alias("to")
+    whole = distinct.where("copies > 1").select(*key, F.lit(0).alias("from"), F.col("place.size").alias("to"))
+    spans = (
+        found.drop("size")
+        .join(whole.unionAll(parts), key)
+        .select("id", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("from", "to")).alias("spans"))
     )
-    partly = found.join(parts, key).select("id", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
-    spans = whole.unionAll(partly).groupBy("id").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,7 +220,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 for row_id, text, spans in zip(*[part.column(c) for c in ("id", "text", "spans")]):
                     text = text.as_py() or b""
                     values = spans.values.flatten() if spans.is_valid else [np.empty(0, np.int64)] * 2
-                    kept, removed, n = _cut(text, *[np.asarray(v) for v in values])
+                    kept, removed, n = _cut(text, *[np.asarray(v).astype(np.int64) for v in values])
                     rows.append((row_id.as_py(), len(text), removed, n, kept, hashlib.sha256(kept).hexdigest()))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
