@@ -16,6 +16,8 @@ from textflow.llm.arrays import mix, quoted
 from textflow.llm.near_dedup import similar_texts
 
 SHINGLE_CHARACTERS = 5
+# At 80% similarity, 99 of 100 pairs agree in one of these bands.
+BANDS, BAND_ROWS = 12, 5
 
 
 def character_sets(lines: pa.Array) -> list[np.ndarray]:
@@ -53,7 +55,7 @@ def drop_repeated_lines(
     texts = docs.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(text_col)).alias("text"))
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("place", "line")).where(r"line RLIKE '\\S'")
     distinct = lines.groupBy("line").agg(F.count("*")).select(F.xxhash64("line").alias("id"), F.col("line").alias("text"))
-    group = similar_texts(distinct, percent, character_sets).where("id <> component").select(
+    group = similar_texts(distinct, percent, character_sets, BANDS, BAND_ROWS).where("id <> component").select(
         F.col("id").alias("line_id"), "component"
     )
     places = (

@@ -87,22 +87,22 @@ def band_values(sets: list[np.ndarray], ring: np.ndarray, rows: int = BAND_ROWS)
 Shingler = Callable[[pa.Array], list[np.ndarray]]
 
 
-def sketch(texts: DataFrame, shingles: Shingler = shingle_sets) -> DataFrame:
+def sketch(texts: DataFrame, shingles: Shingler = shingle_sets, bands: int = BANDS, rows: int = BAND_ROWS) -> DataFrame:
     """Adds ``n_shingles``, ``set_key`` (a 128-bit key of the whole set) and
     ``bands`` (the banded signature) to each ``text``."""
 
     def compute():
-        ring = _ring(BANDS * BAND_ROWS)
+        ring = _ring(bands * rows)
 
         def step(texts: pa.Array) -> list[pa.Array]:
             sets = shingles(texts)
             keys = [np.array([s.sum(), mix(s ^ np.uint64(0x5BD1E995)).sum()], np.uint64).tobytes() for s in sets]
-            bands = band_values(sets, ring).view(np.int64)
-            offsets = np.arange(0, bands.size + 1, bands.shape[1], dtype=np.int32)
+            values = band_values(sets, ring, rows).view(np.int64)
+            offsets = np.arange(0, values.size + 1, bands, dtype=np.int32)
             return [
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(keys, pa.binary()),
-                pa.ListArray.from_arrays(offsets, bands.ravel()),
+                pa.ListArray.from_arrays(offsets, values.ravel()),
             ]
 
         return step
@@ -143,12 +143,14 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return label
 
 
-def similar_texts(texts: DataFrame, percent: int, shingles: Shingler = shingle_sets) -> DataFrame:
+def similar_texts(
+    texts: DataFrame, percent: int, shingles: Shingler = shingle_sets, bands: int = BANDS, rows: int = BAND_ROWS
+) -> DataFrame:
     """(id, n_shingles, component) for each row of (id, text): texts are linked
     when their sets overlap by at least ``percent`` of the union, and a
     component is named by its smallest id. An empty set is linked with nothing."""
     checkpoint_root(texts.sparkSession)
-    sketches = sketch(texts, shingles).drop("text").checkpoint()
+    sketches = sketch(texts, shingles, bands, rows).drop("text").checkpoint()
 
     # One node per distinct set: its smallest id.
     nodes = (
@@ -159,12 +161,12 @@ def similar_texts(texts: DataFrame, percent: int, shingles: Shingler = shingle_s
     banded = (
         sketches.join(nodes, ["set_key", "n_shingles"])
         .where("id = node")
-        .select("node", "set_key", F.posexplode("bands").alias("band", "value"))
+        .select("node", F.posexplode("bands").alias("band", "value"))
     )
     # Bands that hold the same nodes need one comparison.
     alike = (
         banded.groupBy("band", "value")
-        .agg(F.count("*").alias("n"), F.sum(F.xxhash64("set_key").cast("decimal(38,0)")).alias("members"))
+        .agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"))
         .where("n > 1")
         .groupBy("n", "members")
         .agg(F.min(F.struct("band", "value")).alias("b"))
@@ -176,7 +178,7 @@ def similar_texts(texts: DataFrame, percent: int, shingles: Shingler = shingle_s
         banded.join(alike, ["band", "value"])
         .withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0), blocks - 1))})
         .select(
-            "node", "set_key", "band", "value",
+            "node", "band", "value",
             F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
         )
         .checkpoint()

@@ -164,14 +164,17 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     Every byte goes that lies in a passage of 400 bytes which also starts
     elsewhere, in the same document or another. Passages never cross documents,
-    and are judged on the input. Null counts as empty. Ids are unique and not
-    null. What remains is bytes, as a cut may part a character. Other columns
+    and are judged on the input. Null counts as empty. Ids are unique;
+    rows without one are left out. What remains is bytes, as a cut may part a character. Other columns
     are ignored.
     """
     spark = docs.sparkSession
     ship_package(spark)
     checkpoint_root(spark)
-    texts = docs.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(text_col)).cast("binary").alias("text"))
+    # The filter makes both joins below read the same shuffle of the texts.
+    texts = docs.select(
+        F.col(quoted(id_col)).alias("id"), F.col(quoted(text_col)).cast("binary").alias("text")
+    ).where("id IS NOT NULL")
     found = (
         _find_regions(texts)
         .checkpoint()
