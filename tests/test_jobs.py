@@ -179,7 +179,57 @@ def test_companions_are_published_with_their_version(spark, workdir):
     v = replace_table(counts, store, companions={"side": side})
     assert read_companion(spark, store, "side", v).collect() == [(7,)]
     assert read_companion(spark, store, "side", v + 1) is None
-    # A companion left by a writer that died before its table: the number is
-    # skipped, not reused.
-    side.write.parquet(f"{store}/side/version={v + 1:010d}")
-    assert replace_table(counts, store, companions={"side": side}) == v + 2
+    # A writer that died before publishing leaves a hidden folder only.
+    side.write.parquet(f"{store}/_staged-version-dead/_side")
+    assert replace_table(counts, store, companions={"side": side}) == v + 1
+
+
+def test_two_writers_never_mix_their_rows(spark, workdir):
+    from concurrent.futures import ThreadPoolExecutor
+
+    store = f"{workdir}/store"
+
+    def write(n):
+        return n, replace_table(spark.range(n, n + 40).repartition(4), store)
+
+    with ThreadPoolExecutor(4) as pool:
+        versions = dict(pool.map(write, [0, 100, 200, 300]))
+    assert sorted(versions.values()) == [0, 1, 2, 3]
+    for n, version in versions.items():
+        assert sorted(r.id for r in read_table(spark, store, version=version).collect()) == list(range(n, n + 40))
+
+
+def test_a_table_derived_from_an_old_version_is_refused(spark, workdir):
+    from textflow.sources.sinks import StoreChanged
+
+    store = f"{workdir}/store"
+    assert replace_table(spark.range(1), store, after=-1) == 0
+    assert replace_table(spark.range(2), store, after=0) == 1
+    with pytest.raises(StoreChanged):
+        replace_table(spark.range(3), store, after=0)
+    assert read_table(spark, store).count() == 2
+
+
+def test_half_written_batch_folder_is_refused(spark, workdir):
+    from textflow.sources.sinks import write_batch_once
+
+    spark.range(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{workdir}/batch_id=0")
+    with pytest.raises(FileExistsError):
+        write_batch_once(spark.range(2), f"{workdir}/batch_id=0")
+
+
+def test_second_quarantine_run_into_the_same_folders_is_refused(spark, workdir):
+    rows = spark.createDataFrame([(1, None), (2, "bad")], "n long, reason string")
+    jobs.split_by_reason(rows, f"{workdir}/clean", f"{workdir}/quarantine")
+    with pytest.raises(FileExistsError):
+        jobs.split_by_reason(rows, f"{workdir}/clean", f"{workdir}/quarantine")
+    assert spark.read.parquet(f"{workdir}/clean").collect() == [(1, None)]
+    assert spark.read.parquet(f"{workdir}/quarantine").collect() == [(2, "bad")]
+
+
+def test_new_commit_is_the_latest_even_if_the_clock_is_behind(spark):
+    late = dt.datetime(2040, 1, 1, tzinfo=dt.timezone.utc)
+    commits = spark.createDataFrame([("g", late), ("other", late + dt.timedelta(days=1))], "group_id string, commit_time timestamp")
+    now = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    assert jobs.time_after(commits, "g", now) == late + dt.timedelta(microseconds=1)
+    assert jobs.time_after(commits, "new", now) == now

@@ -26,8 +26,12 @@ from textflow.sources.sinks import (
     append_commits,
     committed_versions,
     count_update_records,
+    discard,
+    folder_exists,
+    publish,
     read_companion,
     replace_table,
+    stage,
     write_records,
 )
 from textflow.sources.topic import distinct_records
@@ -52,11 +56,15 @@ def split_by_reason(flagged: DataFrame, clean_path: str, quarantine_path: str) -
     """Writes rows with a null ``reason`` to ``clean_path`` and the others, with
     their reason, to ``quarantine_path``: every row lands in exactly one.
 
+    Both folders must be new; the job refuses existing ones before it starts.
     The input is computed once: both tables come from one write, partitioned
-    by an accepted flag, and are then moved under their own names. The
-    staging folder is new for each run and removed once both are moved.
+    by an accepted flag, and are then renamed, without overwriting, to their
+    own names.
     """
     spark = flagged.sparkSession
+    for path in (clean_path, quarantine_path):
+        if folder_exists(spark, path):
+            raise FileExistsError(f"{path} exists already; each run writes new tables")
     staged = f"{clean_path.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
     (
         flagged.withColumn("accepted", F.col("reason").isNull())
@@ -64,19 +72,13 @@ def split_by_reason(flagged: DataFrame, clean_path: str, quarantine_path: str) -
         .partitionBy("accepted")
         .parquet(staged)
     )
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    src = jvm.org.apache.hadoop.fs.Path(staged)
-    fs = src.getFileSystem(conf)
     for flag, target in (("true", clean_path), ("false", quarantine_path)):
-        part = jvm.org.apache.hadoop.fs.Path(staged, f"accepted={flag}")
-        dst = jvm.org.apache.hadoop.fs.Path(target)
-        if fs.exists(part):
-            if not fs.rename(part, dst):
-                raise RuntimeError(f"could not move {part} to {target}")
-        else:  # no row of this kind: an empty table with the same columns
-            flagged.limit(0).write.mode("errorifexists").parquet(target)
-    fs.delete(src, True)
+        part = f"{staged}/accepted={flag}"
+        if not folder_exists(spark, part):  # no row of this kind: an empty table with the same columns
+            part = stage(flagged.limit(0), target)
+        if not publish(spark, part, target):
+            raise FileExistsError(f"{target} was written by another run; this run's rows are in {staged}")
+    discard(spark, staged)
 
 
 def quarantine_records(records: DataFrame, clean_path: str, quarantine_path: str) -> None:
@@ -100,7 +102,9 @@ def commit_log_end(
 ) -> DataFrame:
     """Commits, per partition, the log end (greatest offset + 1) for a group."""
     positions = next_commits(records, group_id)
-    append_commits(positions, commit_log, commit_time=commit_time)
+    now = commit_time or dt.datetime.now(dt.timezone.utc)
+    time = time_after(_logged(records.sparkSession, commit_log), group_id, now)
+    append_commits(positions, commit_log, commit_time=time)
     return positions
 
 
@@ -108,8 +112,33 @@ def merge_into_store(
     records: DataFrame, stored: DataFrame, store_path: str
 ) -> int:
     """Adds the word counts of all records to the stored totals and writes the
-    merged table as the store's next version (readers see old or new)."""
-    return replace_table(merge_counts(stored, word_counts(records)), store_path)
+    merged table as the store's next version (readers see old or new).
+
+    Fails with ``StoreChanged``, and writes nothing, if another job has
+    published a version meanwhile: its counts would be lost."""
+    read = newest_version(records.sparkSession, store_path)
+    return replace_table(merge_counts(stored, word_counts(records)), store_path, after=read)
+
+
+def newest_version(spark: SparkSession, store_path: str) -> int:
+    """The number of a store's newest version; -1 if it has none."""
+    return max(committed_versions(spark, store_path), default=-1)
+
+
+def time_after(commits: DataFrame | None, group_id: str, now: dt.datetime) -> dt.datetime:
+    """The time for a new commit of a group: now, or just after the group's
+    newest commit if the clock is behind, so that the new one always counts."""
+    if commits is None:
+        return now
+    newest = commits.where(F.col("group_id") == group_id).agg(F.unix_micros(F.max("commit_time"))).first()[0]
+    if newest is None:
+        return now
+    now = now if now.tzinfo else now.astimezone()
+    return max(now, dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=newest + 1))
+
+
+def _logged(spark: SparkSession, commit_log: str) -> DataFrame | None:
+    return spark.read.schema(OFFSET_COMMITS).parquet(commit_log) if folder_exists(spark, commit_log) else None
 
 
 # Name of the positions kept with each version of a count store.
@@ -149,7 +178,8 @@ def rebuild_store(
 
     The positions are also kept with the new store version (see
     ``resume_count``)."""
-    t = commit_time or dt.datetime.now(dt.timezone.utc)
+    now = commit_time or dt.datetime.now(dt.timezone.utc)
+    t = time_after(_logged(records.sparkSession, commit_log), group_id, now)
     positions = _positions(records, group_id, t)
     version = replace_table(
         word_counts(records), store_path, companions={STORE_POSITIONS: positions}
@@ -209,16 +239,17 @@ def resume_count(
     with explicit ending offsets), as it is read more than once.
     """
     spark = records.sparkSession
-    t = commit_time or dt.datetime.now(dt.timezone.utc)
+    read = newest_version(spark, store_path)
     kept = stored_positions(spark, store_path)
     if kept is not None:
         commits = commits.select(kept.columns).unionByName(kept)
+    t = time_after(commits, group_id, commit_time or dt.datetime.now(dt.timezone.utc))
     checkpoint_root(spark)
     # The new counts feed both the store and the updates: compute them once.
     new = word_counts(replayed_records(records, commits, group_id)).checkpoint()
     positions = _positions(records, group_id, t)
     version = replace_table(
-        merge_counts(stored, new), store_path, companions={STORE_POSITIONS: positions}
+        merge_counts(stored, new), store_path, companions={STORE_POSITIONS: positions}, after=read
     )
     updates = changed_totals(stored, new).withColumn("value", long_to_bytes("count"))
     if updates_path is not None or kafka is not None:

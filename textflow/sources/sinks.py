@@ -2,16 +2,18 @@
 
 Record sinks take either a folder (parquet, with the record's partition and
 offset kept so a reader can restore order) or Kafka. Tables that must be
-replaced as a whole are written as numbered versions; a version becomes
-visible only when Spark's commit protocol has written its ``_SUCCESS`` marker,
-so readers see the old or the new table, never a mix.
+replaced as a whole are written as numbered versions. Every folder is written
+under a hidden name of its own and then renamed in one step that never
+overwrites, so readers see the old or the new table, never a mix.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,21 +57,66 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def stage(df: DataFrame, path: str) -> str:
+    """Writes ``df`` to a new hidden folder beside ``path``; returns the folder.
+
+    A writer that dies leaves at most this folder, which readers skip."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    staged = f"{parent}/_staged-{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(staged)
+    return staged
+
+
+def publish(spark: SparkSession, staged: str, path: str) -> bool:
+    """Renames a staged folder to ``path``; False if ``path`` exists already.
+
+    The rename never overwrites, so of several writers exactly one succeeds on
+    file systems with an atomic rename."""
+    jvm = spark._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    source = jvm.org.apache.hadoop.fs.Path(staged)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(source.toUri(), spark._jsc.hadoopConfiguration())
+    option = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    try:
+        context.rename(source, target, spark.sparkContext._gateway.new_array(option, 0))
+    except Py4JJavaError:
+        fs, hpath = _fs(spark, path)
+        if fs.exists(hpath):
+            return False
+        raise
+    return True
+
+
+def discard(spark: SparkSession, staged: str) -> None:
+    """Removes a folder that ``stage`` made in this run and nobody published."""
+    fs, hpath = _fs(spark, staged)
+    fs.delete(hpath, True)
+
+
 def write_batch_once(df: DataFrame, path: str) -> bool:
     """Writes the rows of one micro-batch to its own folder, once.
 
     A micro-batch replayed after a crash recomputes the same rows from the
-    same input and state; when its folder is already complete (``_SUCCESS``)
-    it is left as it is. Returns whether rows were written. Nothing is
-    deleted: an attempt that died before its commit left only Spark's hidden
-    ``_temporary`` folder, which readers skip.
+    same input and state; when its folder is there already, it is left as it
+    is. Returns whether rows were written. A folder without ``_SUCCESS`` was
+    not written by this function and is an error.
     """
     spark = df.sparkSession
     fs, hpath = _fs(spark, path)
-    if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")):
-        return False
-    df.write.mode("append").parquet(path)
-    return True
+    if not fs.exists(hpath):
+        staged = stage(df, path)
+        if publish(spark, staged, path):
+            return True
+        discard(spark, staged)
+    if not fs.exists(spark._jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")):
+        raise FileExistsError(f"{path} exists but is not a complete micro-batch")
+    return False
 
 
 def completed_batches(spark: SparkSession, path: str) -> list[int]:
@@ -112,51 +159,49 @@ def _version_numbers(fs, hpath) -> list[int]:
     return found
 
 
+class StoreChanged(RuntimeError):
+    """Another writer has published a version since the table was read."""
+
+
 def replace_table(
     df: DataFrame,
     path: str,
     *,
     companions: dict[str, DataFrame] | None = None,
-    retries: int = 3,
+    after: int | None = None,
 ) -> int:
     """Writes ``df`` as the next version of the table at ``path``.
 
     Returns the new version number. ``companions`` (name -> DataFrame) are
-    written first, under ``path/<name>/version=N`` with the same number; the
-    table's own ``_SUCCESS`` then publishes them together. Two writers racing
-    for the same number cannot both succeed: the loser's write fails and it
-    moves on to the next number.
+    written into the version's folder under hidden names and published with it.
+    The data is computed once; if another writer takes the number first, the
+    next one is used. A table that was derived from version ``after`` (-1: from
+    none) is published only if that is still the newest, and fails with
+    ``StoreChanged`` otherwise.
     """
     spark = df.sparkSession
-    jvm = spark._jvm
     fs, hpath = _fs(spark, path)
-    companions = companions or {}
-    last_error: Exception | None = None
-    for _ in range(retries):
-        taken = _version_numbers(fs, hpath)
-        for name in companions:
-            taken += _version_numbers(fs, jvm.org.apache.hadoop.fs.Path(hpath, name))
-        version = max(taken, default=-1) + 1
-        try:
-            for name, companion in companions.items():
-                companion.write.mode("errorifexists").parquet(
-                    f"{path}/{name}/version={version:010d}"
-                )
-            df.write.mode("errorifexists").parquet(f"{path}/version={version:010d}")
+    staged = stage(df, f"{path.rstrip('/')}/version")
+    for name, companion in (companions or {}).items():
+        companion.write.mode("errorifexists").parquet(f"{staged}/_{name}")
+    while True:
+        version = max(_version_numbers(fs, hpath), default=-1) + 1
+        if after is not None and max(committed_versions(spark, path), default=-1) != after:
+            discard(spark, staged)
+            raise StoreChanged(f"{path} has moved on from version {after}")
+        if publish(spark, staged, f"{path}/version={version:010d}"):
             return version
-        except Exception as e:  # another writer took this number
-            last_error = e
-    raise RuntimeError(f"could not write a new version of {path}") from last_error
 
 
 def read_companion(
     spark: SparkSession, path: str, name: str, version: int
 ) -> DataFrame | None:
     """The companion ``name`` written with version ``version`` of a table, if any."""
-    fs, hpath = _fs(spark, f"{path}/{name}/version={version:010d}")
+    folder = f"{path}/version={version:010d}/_{name}"
+    fs, hpath = _fs(spark, folder)
     if not fs.exists(spark._jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")):
         return None
-    return spark.read.parquet(f"{path}/{name}/version={version:010d}")
+    return spark.read.parquet(folder)
 
 
 def read_table(spark: SparkSession, path: str, *, version: int | None = None) -> DataFrame:

@@ -59,9 +59,8 @@ def distinct_records(records: DataFrame) -> DataFrame:
     Records with equal content at different offsets stay distinct.
 
     Copies of a record are equal in every column, so on a table this is a
-    ``distinct()`` over the selected columns: a hash aggregation (whose map
-    side is skipped when it barely reduces) that also lets filters on any
-    column run before the shuffle. Select only the columns a job needs first.
+    ``distinct()`` over the selected columns: a hash aggregation that also
+    lets filters on any column run before the shuffle. Select only the columns a job needs first.
     On a stream it keeps one state entry per record id, which is exact
     whatever the micro-batch cuts are.
     """

@@ -45,7 +45,7 @@ from textflow.operators.words import (
 )
 from textflow.schemas import RECORD_ID
 from textflow.session import ROCKSDB_PROVIDER
-from textflow.sources.sinks import completed_batches, write_batch_once
+from textflow.sources.sinks import completed_batches, folder_exists, write_batch_once
 from textflow.sources.topic import distinct_records
 
 Trigger = dict[str, object]
@@ -537,6 +537,11 @@ def read_top_words(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def _previous_summary(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    # Batches are numbered in turn, so the folder before is looked up by name;
+    # only if it is missing are all of them listed.
+    before = f"{path}/batch_id={batch_id - 1}"
+    if folder_exists(spark, before):
+        return spark.read.parquet(before).select("word", "count")
     done = [b for b in completed_batches(spark, path) if b < batch_id]
     if not done:
         return None
