@@ -1,43 +1,124 @@
 """Near-duplicate lines: character MinHash, banding and exact Jaccard checks.
 
-Equal lines are one text. Distinct lines are compared by their sets of five
-consecutive characters, with the signature, the checks and the components of
-``near_dedup``. One line of each component stays in the corpus.
+Equal lines are one node, keyed by a 64-bit hash. A node's set holds its runs
+of five consecutive characters, and lines that agree in a band of MinHash
+coordinates are candidates. Each candidate is first compared with one line of
+its band. Only what this leaves in different components is compared further,
+so a large group of near copies costs one comparison a line. Full sets decide
+every link, and one line of each component stays in the corpus.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from textflow.llm.arrays import mix, quoted
-from textflow.llm.near_dedup import similar_texts
+from textflow.llm.arrays import add_columns, flat_bytes, mix, quoted, span_hashes
+from textflow.llm.components import connected_components
+from textflow.operators.joins import join_small
+from textflow.session import checkpoint_root
 
 SHINGLE_CHARACTERS = 5
 # At 80% similarity, 99 of 100 pairs agree in one of these bands.
 BANDS, BAND_ROWS = 12, 5
 
 
-def character_sets(lines: pa.Array) -> list[np.ndarray]:
-    """The sorted 64-bit hashes of each line's distinct runs of five characters;
-    a shorter line is one run."""
-    lines = [line or "" for line in lines.to_pylist()]
-    chars = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    factors = mix(np.arange(40, 40 + SHINGLE_CHARACTERS, dtype=np.uint64)) | np.uint64(1)
-    hashed = np.append(mix(chars + np.uint64(1)), np.zeros(SHINGLE_CHARACTERS, np.uint64))
-    runs = mix(sum(hashed[k : k + len(chars)] * f for k, f in enumerate(factors)))
-    sets, start = [], 0
-    for line in lines:
-        n = len(line)
-        if n < SHINGLE_CHARACTERS:
-            own = mix((hashed[start : start + n] * factors[:n]).sum(keepdims=True) + np.uint64(n))[: min(n, 1)]
-        else:
-            own = np.unique(runs[start : start + n - SHINGLE_CHARACTERS + 1])
-        sets.append(own)
-        start += n
-    return sets
+def character_runs(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, counts): the 64-bit hashes of each line's runs of five
+    characters, line after line, and their number per line. A shorter line is
+    one run; an empty one has none."""
+    data, offsets = flat_bytes(lines)
+    chars = np.flatnonzero((data & 0xC0) != 0x80)
+    first = np.searchsorted(chars, offsets)
+    length = np.diff(first)
+    counts = np.maximum(length - SHINGLE_CHARACTERS + 1, np.minimum(length, 1))
+    at = np.arange(counts.sum()) + np.repeat(first[:-1] - np.cumsum(counts) + counts, counts)
+    ends = np.minimum(at + SHINGLE_CHARACTERS, np.repeat(first[1:], counts))
+    bounds = np.append(chars, len(data))
+    return span_hashes(data, bounds[at], bounds[ends]), counts
+
+
+def line_bands(lines: pa.Array) -> list[pa.Array]:
+    """The banded signature of each line; an empty one gets arbitrary values.
+
+    Each coordinate orders the hashes by their product with its own odd factor."""
+    hashes, counts = character_runs(lines)
+    filled = np.flatnonzero(counts)
+    starts = (np.cumsum(counts) - counts)[filled]
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
+    least = np.zeros((len(counts), BANDS * BAND_ROWS), np.uint64)
+    if len(filled):
+        factors = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+        for k, factor in enumerate(factors):
+            least[filled, k] = np.minimum.reduceat(short * factor, starts)
+    # Factors differ between bands too, so a value names its band.
+    spread = mix(np.arange(100, 100 + BANDS * BAND_ROWS, dtype=np.uint64)) | np.uint64(1)
+    values = mix((least * spread).reshape(-1, BANDS, BAND_ROWS).sum(2, dtype=np.uint64))
+    offsets = np.arange(0, values.size + 1, BANDS, dtype=np.int32)
+    return [pa.ListArray.from_arrays(offsets, values.ravel().view(np.int64))]
+
+
+def line_overlaps(pairs: pa.Array) -> list[pa.Array]:
+    """(shared, union): sizes for the character runs of two lines, given as one
+    text with a line break between them."""
+    hashes, counts = character_runs(pa.compute.split_pattern(pairs, "\n").flatten())
+    owner = np.repeat(np.arange(len(counts)), counts)
+    bits = np.uint64(63 - len(pairs).bit_length())
+    codes = (owner // 2).astype(np.uint64) << bits | hashes >> (np.uint64(64) - bits)
+    left, right = np.unique(codes[owner % 2 == 0]), np.unique(codes[owner % 2 == 1])
+    shared, a, b = (
+        np.bincount((c >> bits).astype(np.int64), minlength=len(pairs))
+        for c in (np.intersect1d(left, right, assume_unique=True), left, right)
+    )
+    return [pa.array(shared), pa.array(a + b - shared)]
+
+
+def _links(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    # The pairs (a, b) of line keys whose sets overlap enough.
+    left = lines.select(F.col("key").alias("a"), F.col("line").alias("line_a"))
+    right = lines.select(F.col("key").alias("b"), F.col("line").alias("line_b"))
+    texts = pairs.distinct().join(left, "a").join(right, "b").select("a", "b", F.concat_ws("\n", "line_a", "line_b").alias("text"))
+    fields = [T.StructField("shared", T.LongType()), T.StructField("union", T.LongType())]
+    sizes = add_columns(texts, "text", fields, lambda: line_overlaps).drop("text")
+    return sizes.where((F.col("union") > 0) & (100 * F.col("shared") >= percent * F.col("union"))).select("a", "b")
+
+
+def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
+    """(key, component) of each line of (key, line) that is linked with another
+    one; a component is named by its smallest key."""
+    checkpoint_root(lines.sparkSession)
+    fields = [T.StructField("bands", T.ArrayType(T.LongType()))]
+    banded = (
+        add_columns(lines, "line", fields, lambda: line_bands)
+        .select("key", F.explode("bands").alias("band"))
+        .distinct()
+        .checkpoint()
+    )
+    shared = banded.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub < last")
+    members = join_small(banded, shared.select("band", "hub").checkpoint(), ["band"]).checkpoint()
+    wanted = members.select("key").distinct().checkpoint()
+    texts = join_small(lines, wanted, ["key"], "left_semi").distinct().checkpoint()
+
+    spokes = members.where("key <> hub").select(F.col("hub").alias("a"), F.col("key").alias("b"))
+    links = _links(spokes, texts, percent).checkpoint()
+    found = connected_components(links).withColumnRenamed("node", "key")
+
+    # Lines that share a band but no component yet; the hub met all of its band.
+    placed = members.join(found, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    hubs = placed.where("key = hub").select("band", F.col("component").alias("home"))
+    placed = placed.where("key <> hub").join(hubs, "band").checkpoint()
+    apart = placed.where("component <> home").select("band", F.col("key").alias("a"), F.col("component").alias("own"))
+    rest = (
+        apart.join(placed.select("band", F.col("key").alias("b"), "component", "home"), "band")
+        .where("own <> component AND (component = home OR a < b)")
+        .select("a", "b")
+    )
+    more = _links(rest, texts, percent)
+    return connected_components(links.unionAll(more)).withColumnRenamed("node", "key")
 
 
 def drop_repeated_lines(
@@ -54,14 +135,11 @@ def drop_repeated_lines(
     """
     texts = docs.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(text_col)).alias("text"))
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("place", "line")).where(r"line RLIKE '\\S'")
-    distinct = lines.groupBy("line").agg(F.count("*")).select(F.xxhash64("line").alias("id"), F.col("line").alias("text"))
-    group = similar_texts(distinct, percent, character_sets, BANDS, BAND_ROWS).where("id <> component").select(
-        F.col("id").alias("line_id"), "component"
-    )
+    keyed = lines.select("id", "place", F.xxhash64("line").alias("key"), "line")
+    group = similar_lines(keyed.select("key", "line"), percent).checkpoint()
     places = (
-        lines.select("id", "place", F.xxhash64("line").alias("line_id"))
-        .join(group, "line_id", "left")
-        .select("id", "place", F.coalesce("component", "line_id").alias("component"))
+        join_small(keyed.drop("line"), group, ["key"], "left")
+        .select("id", "place", F.coalesce("component", "key").alias("component"))
     )
     first = places.groupBy("component").agg(F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("n"))
     repeats = (
