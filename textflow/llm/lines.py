@@ -92,14 +92,10 @@ def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     one; a component is named by its smallest key."""
     checkpoint_root(lines.sparkSession)
     fields = [T.StructField("bands", T.ArrayType(T.LongType()))]
-    banded = (
-        add_columns(lines, "line", fields, lambda: line_bands)
-        .select("key", F.explode("bands").alias("band"))
-        .distinct()
-        .checkpoint()
-    )
+    # Computed twice, which costs less than keeping every line's bands on disk.
+    banded = add_columns(lines, "line", fields, lambda: line_bands).select("key", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub < last")
-    members = join_small(banded, shared.select("band", "hub").checkpoint(), ["band"]).checkpoint()
+    members = join_small(banded, shared.select("band", "hub").checkpoint(), ["band"]).distinct().checkpoint()
     wanted = members.select("key").distinct().checkpoint()
     texts = join_small(lines, wanted, ["key"], "left_semi").distinct().checkpoint()
 
