@@ -63,6 +63,22 @@ def latest_in_partition(events: DataFrame) -> DataFrame:
     )
 
 
+def compact_changelog(log: DataFrame) -> DataFrame:
+    """The log without superseded updates and tombstones: per word and topic
+    partition only the one with the greatest offset stays. Records that are
+    neither belong to other applications and all stay.
+
+    The latest offsets come from a partially aggregated table of one
+    row per word and partition, and meet the records by their unique position,
+    so a hot word is spread over all tasks.
+    """
+    decoded = decode_changelog(log)
+    events = decoded.where("kind <> 'invalid'")
+    latest = events.groupBy("topic", "partition", "word").agg(F.max("offset").alias("offset")).drop("word")
+    newest = events.join(latest, ["topic", "partition", "offset"], "left_semi")
+    return decoded.where("kind = 'invalid'").unionByName(newest).select(log.columns)
+
+
 def latest_per_word(decoded: DataFrame) -> DataFrame:
     """The table the changelog describes: per word, its latest update or
     tombstone wins; words whose latest is a tombstone are absent.

@@ -87,13 +87,13 @@ def rekey_by_word(word_rows: DataFrame) -> DataFrame:
     return word_rows.withColumns({"key": F.col("word"), "value": F.col("word")})
 
 
-def count_words(word_rows: DataFrame) -> DataFrame:
-    """Occurrences per word: (word, count).
+def count_words(word_rows: DataFrame, *within: str) -> DataFrame:
+    """Occurrences per word: (word, count), or per word and ``within`` columns.
 
     Planned as a partial count per task before the shuffle, so a hot word
     costs one row per task, not one per occurrence.
     """
-    return word_rows.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    return word_rows.groupBy(*within, "word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def count_by_key(decoded: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from textflow.operators import inspect, offsets, sketches, words
 from textflow.plans import jobs
 from textflow.schemas import ENVELOPE, RECORD_ID
 from textflow.session import scratch_path
-from textflow.sources.sinks import read_table
+from textflow.sources.sinks import read_table, replace_table
 from textflow.sources.topic import (
     distinct_records,
     read_count_table,
@@ -123,6 +123,11 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
     return words.count_words(_lower_words(spark, folder))
 
 
+def word_count_by_partition(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each lower-case word in each topic partition."""
+    return words.count_words(_lower_words(spark, folder), "topic", "partition")
+
+
 def distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     """Vocabulary size and word total."""
     return words.vocabulary(word_count(spark, folder))
@@ -313,6 +318,13 @@ def changelog_latest_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _topic_counts(spark, folder)
 
 
+def compact_output_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The output topic without superseded updates, stored as a new version."""
+    store = scratch_path(spark, "compacted-log")
+    replace_table(changelog_ops.compact_changelog(output_log(spark, folder)), store)
+    return read_table(spark, store)
+
+
 def changelog_regressions(spark: SparkSession, folder: str) -> DataFrame:
     """Updates that do not raise their word's total."""
     return changelog_ops.count_regressions(

@@ -91,10 +91,10 @@ _DECODED = (
 def _occurrences(lower: bool) -> str:
     text = _lower("value") if lower else "value"
     return (
-        f"texts AS (SELECT \"partition\", \"offset\", key, {text} AS v FROM decoded "
+        f"texts AS (SELECT topic, \"partition\", \"offset\", key, {text} AS v FROM decoded "
         "WHERE value IS NOT NULL), "
-        f"lists AS (SELECT \"partition\", \"offset\", key, {_word_list('v')} AS ws FROM texts), "
-        "occurrences AS (SELECT \"partition\", \"offset\", key, "
+        f"lists AS (SELECT topic, \"partition\", \"offset\", key, {_word_list('v')} AS ws FROM texts), "
+        "occurrences AS (SELECT topic, \"partition\", \"offset\", key, "
         "(generate_subscripts(ws, 1) - 1)::BIGINT AS pos, unnest(ws) AS word FROM lists)"
     )
 
@@ -127,6 +127,10 @@ REKEY_BY_WORD_SQL = (
 
 WORD_COUNT_SQL = f"{_COUNTS} SELECT word, count FROM counts"
 
+WORD_COUNT_BY_PARTITION_SQL = (
+    f"{_WORDS} SELECT topic, \"partition\", word, count(*)::BIGINT AS count FROM occurrences GROUP BY ALL"
+)
+
 DISTINCT_WORDS_SQL = (
     f"{_WORDS} SELECT count(DISTINCT word)::BIGINT AS distinct_words, "
     "count(*)::BIGINT AS total_words FROM occurrences"
@@ -279,6 +283,12 @@ DECODE_OUTPUT_LOG_SQL = (
     f"WITH {_OUTPUT_DECODED} SELECT \"partition\", \"offset\", word, count, kind FROM out_decoded"
 )
 
+COMPACT_OUTPUT_LOG_SQL = (
+    f"WITH {_OUTPUT_DECODED} SELECT r.* FROM output_log r JOIN (SELECT topic, \"partition\", \"offset\" "
+    "FROM out_decoded QUALIFY kind = 'invalid' OR row_number() OVER (PARTITION BY topic, \"partition\", key, "
+    "kind = 'invalid' ORDER BY \"offset\" DESC) = 1) k USING (topic, \"partition\", \"offset\")"
+)
+
 OUTPUT_LOG_QUARANTINE_SQL = (
     "WITH flagged AS (SELECT \"partition\", \"offset\", key, value, CASE "
     "WHEN key IS NULL THEN 'null_key' "
@@ -376,6 +386,7 @@ REFERENCE_SQL = {
     "lowercase_words": LOWERCASE_WORDS_SQL,
     "rekey_by_word": REKEY_BY_WORD_SQL,
     "word_count": WORD_COUNT_SQL,
+    "word_count_by_partition": WORD_COUNT_BY_PARTITION_SQL,
     "distinct_words": DISTINCT_WORDS_SQL,
     "count_changelog": COUNT_CHANGELOG_SQL,
     "trace_words": TRACE_WORDS_SQL,
@@ -395,6 +406,7 @@ REFERENCE_SQL = {
     "records_to_replay": RECORDS_TO_REPLAY_SQL,
     "consumer_group_summary": CONSUMER_GROUP_SUMMARY_SQL,
     "next_committed_offsets": NEXT_COMMITTED_OFFSETS_SQL,
+    "compact_output_log": COMPACT_OUTPUT_LOG_SQL,
     "decode_output_log": DECODE_OUTPUT_LOG_SQL,
     "output_log_quarantine": OUTPUT_LOG_QUARANTINE_SQL,
     "changelog_latest_counts": CHANGELOG_LATEST_COUNTS_SQL,
