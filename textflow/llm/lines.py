@@ -6,98 +6,93 @@ coordinates are candidates. Each candidate is first compared with one line of
 its band. Only what this leaves in different components is compared further,
 so a large group of near copies costs one comparison a line. Full sets decide
 every link, and one line of each component stays in the corpus.
+
+A signature sorts a line's hashes once. They lie on a ring with fixed marks,
+and each coordinate is the first hash after a mark: any hash of two lines'
+union is equally likely to come first there, as with a permutation per
+coordinate.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute
-from pyspark.sql import DataFrame
+import random
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from textflow.llm.arrays import add_columns, flat_bytes, mix, quoted, span_hashes
+from textflow.llm.arrays import quoted
 from textflow.llm.components import connected_components
 from textflow.operators.joins import join_small
-from textflow.session import checkpoint_root
+from textflow.session import checkpoint_root, scratch_path
 
 SHINGLE_CHARACTERS = 5
 # At 80% similarity, 99 of 100 pairs agree in one of these bands.
 BANDS, BAND_ROWS = 12, 5
 
 
-def character_runs(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, counts): the 64-bit hashes of each line's runs of five
-    characters, line after line, and their number per line. A shorter line is
-    one run; an empty one has none."""
-    data, offsets = flat_bytes(lines)
-    chars = np.flatnonzero((data & 0xC0) != 0x80)
-    first = np.searchsorted(chars, offsets)
-    length = np.diff(first)
-    counts = np.maximum(length - SHINGLE_CHARACTERS + 1, np.minimum(length, 1))
-    at = np.arange(counts.sum()) + np.repeat(first[:-1] - np.cumsum(counts) + counts, counts)
-    ends = np.minimum(at + SHINGLE_CHARACTERS, np.repeat(first[1:], counts))
-    bounds = np.append(chars, len(data))
-    return span_hashes(data, bounds[at], bounds[ends]), counts
-
-
-def line_bands(lines: pa.Array) -> list[pa.Array]:
-    """The banded signature of each line; an empty one gets arbitrary values.
-
-    Each coordinate orders the hashes by their product with its own odd factor."""
-    hashes, counts = character_runs(lines)
-    filled = np.flatnonzero(counts)
-    starts = (np.cumsum(counts) - counts)[filled]
-    short = (hashes >> np.uint64(32)).astype(np.uint32)
-    least = np.zeros((len(counts), BANDS * BAND_ROWS), np.uint64)
-    if len(filled):
-        factors = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
-        for k, factor in enumerate(factors):
-            least[filled, k] = np.minimum.reduceat(short * factor, starts)
-    # Factors differ between bands too, so a value names its band.
-    spread = mix(np.arange(100, 100 + BANDS * BAND_ROWS, dtype=np.uint64)) | np.uint64(1)
-    values = mix((least * spread).reshape(-1, BANDS, BAND_ROWS).sum(2, dtype=np.uint64))
-    offsets = np.arange(0, values.size + 1, BANDS, dtype=np.int32)
-    return [pa.ListArray.from_arrays(offsets, values.ravel().view(np.int64))]
-
-
-def line_overlaps(pairs: pa.Array) -> list[pa.Array]:
-    """(shared, union): sizes for the character runs of two lines, given as one
-    text with a line break between them."""
-    hashes, counts = character_runs(pa.compute.split_pattern(pairs, "\n").flatten())
-    owner = np.repeat(np.arange(len(counts)), counts)
-    bits = np.uint64(63 - len(pairs).bit_length())
-    codes = (owner // 2).astype(np.uint64) << bits | hashes >> (np.uint64(64) - bits)
-    left, right = np.unique(codes[owner % 2 == 0]), np.unique(codes[owner % 2 == 1])
-    shared, a, b = (
-        np.bincount((c >> bits).astype(np.int64), minlength=len(pairs))
-        for c in (np.intersect1d(left, right, assume_unique=True), left, right)
-    )
-    return [pa.array(shared), pa.array(a + b - shared)]
+def character_runs(line: Column) -> Column:
+    """The odd 64-bit hashes of a line's runs of five characters. A shorter
+    line is one run."""
+    width = 4 * SHINGLE_CHARACTERS  # bytes of a run in UTF-32
+    starts = F.sequence(F.lit(1), F.greatest(4 * F.char_length(line) - width + 1, F.lit(1)), F.lit(4))
+    # Bound as a lambda's variable, the encoded line is computed once a line.
+    return F.transform(
+        F.array(F.encode(line, "UTF-32")),
+        lambda chars: F.transform(starts, lambda at: F.xxhash64(F.substring(chars, at, F.lit(width))).bitwiseOR(F.lit(1))),
+    )[0]
+
+
+def line_bands(lines: DataFrame) -> DataFrame:
+    """(key, bands): the banded signature of each row of (key, line)."""
+    n = BANDS * BAND_ROWS
+    # Marks are even and hashes are odd, which tells them apart after sorting.
+    marks = F.array(*[F.lit(-(1 << 63) + k * ((1 << 63) // n) * 2) for k in range(n)])
+    runs = lines.select("key", character_runs(F.col("line")).alias("runs"))
+    rings = runs.select("key", F.sort_array("runs").alias("ring"), F.sort_array(F.concat("runs", marks)).alias("marked"))
+    places = F.transform("marked", lambda value, place: F.when(value.bitwiseAND(F.lit(1)) == 0, place).otherwise(-1))
+    found = rings.select("key", "ring", F.array_remove(places, -1).alias("places"))
+    # Place minus earlier marks is the rank of the next hash; the ring closes.
+    after = F.transform("places", lambda place, mark: F.get("ring", (place - mark) % F.size("ring")))
+    order = random.Random(5).sample(range(n), n)
+    bands = [
+        F.xxhash64(F.lit(b), *[F.col("least")[k] for k in order[b * BAND_ROWS : (b + 1) * BAND_ROWS]])
+        for b in range(BANDS)
+    ]
+    return found.select("key", after.alias("least")).select("key", F.array(*bands).alias("bands"))
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    # Written as a table, which takes less room than a checkpoint's plain rows.
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _links(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     # The pairs (a, b) of line keys whose sets overlap enough.
     left = lines.select(F.col("key").alias("a"), F.col("line").alias("line_a"))
     right = lines.select(F.col("key").alias("b"), F.col("line").alias("line_b"))
-    texts = pairs.distinct().join(left, "a").join(right, "b").select("a", "b", F.concat_ws("\n", "line_a", "line_b").alias("text"))
-    fields = [T.StructField("shared", T.LongType()), T.StructField("union", T.LongType())]
-    sizes = add_columns(texts, "text", fields, lambda: line_overlaps).drop("text")
-    return sizes.where((F.col("union") > 0) & (100 * F.col("shared") >= percent * F.col("union"))).select("a", "b")
+    sets = (
+        pairs.distinct()
+        .join(right, "b")
+        .join(left, "a")
+        .select("a", "b", *[F.array_distinct(character_runs(F.col(f"line_{x}"))).alias(f"runs_{x}") for x in "ab"])
+    )
+    sizes = sets.select(
+        "a", "b", F.size(F.array_intersect("runs_a", "runs_b")).alias("shared"), (F.size("runs_a") + F.size("runs_b")).alias("both")
+    )
+    return sizes.where(F.col("shared") * (100 + percent) >= percent * F.col("both")).select("a", "b")
 
 
 def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     """(key, component) of each line of (key, line) that is linked with another
     one; a component is named by its smallest key."""
     checkpoint_root(lines.sparkSession)
-    fields = [T.StructField("bands", T.ArrayType(T.LongType()))]
-    # Computed twice, which costs less than keeping every line's bands on disk.
-    banded = add_columns(lines, "line", fields, lambda: line_bands).select("key", F.explode("bands").alias("band"))
+    banded = _stored(line_bands(lines), "line-bands").select("key", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub < last")
     members = join_small(banded, shared.select("band", "hub").checkpoint(), ["band"]).distinct().checkpoint()
     wanted = members.select("key").distinct().checkpoint()
-    texts = join_small(lines, wanted, ["key"], "left_semi").distinct().checkpoint()
+    texts = _stored(join_small(lines, wanted, ["key"], "left_semi").distinct(), "line-texts")
 
     spokes = members.where("key <> hub").select(F.col("hub").alias("a"), F.col("key").alias("b"))
     links = _links(spokes, texts, percent).checkpoint()
