@@ -43,14 +43,15 @@ def character_runs(line: Column) -> Column:
 
 
 def line_bands(lines: DataFrame) -> DataFrame:
-    """(key, bands): the banded signature of each row of (key, line)."""
+    """(key, size, bands) of each row of (key, line): the size of its set, and
+    its banded signature."""
     n = BANDS * BAND_ROWS
     # Marks are even and hashes are odd, which tells them apart after sorting.
     marks = F.array(*[F.lit(-(1 << 63) + k * ((1 << 63) // n) * 2) for k in range(n)])
     runs = lines.select("key", character_runs(F.col("line")).alias("runs"))
     rings = runs.select("key", F.sort_array("runs").alias("ring"), F.sort_array(F.concat("runs", marks)).alias("marked"))
     places = F.transform("marked", lambda value, place: F.when(value.bitwiseAND(F.lit(1)) == 0, place).otherwise(-1))
-    found = rings.select("key", "ring", F.array_remove(places, -1).alias("places"))
+    found = rings.select("key", F.size(F.array_distinct("ring")).alias("size"), "ring", F.array_remove(places, -1).alias("places"))
     # Place minus earlier marks is the rank of the next hash; the ring closes.
     after = F.transform("places", lambda place, mark: F.get("ring", (place - mark) % F.size("ring")))
     order = random.Random(5).sample(range(n), n)
@@ -58,7 +59,7 @@ def line_bands(lines: DataFrame) -> DataFrame:
         F.xxhash64(F.lit(b), *[F.col("least")[k] for k in order[b * BAND_ROWS : (b + 1) * BAND_ROWS]])
         for b in range(BANDS)
     ]
-    return found.select("key", after.alias("least")).select("key", F.array(*bands).alias("bands"))
+    return found.select("key", "size", after.alias("least")).select("key", "size", F.array(*bands).alias("bands"))
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -88,13 +89,16 @@ def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     """(key, component) of each line of (key, line) that is linked with another
     one; a component is named by its smallest key."""
     checkpoint_root(lines.sparkSession)
-    banded = _stored(line_bands(lines), "line-bands").select("key", F.explode("bands").alias("band"))
+    banded = _stored(line_bands(lines), "line-bands").select("key", "size", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub < last")
     members = join_small(banded, shared.select("band", "hub").checkpoint(), ["band"]).distinct().checkpoint()
     wanted = members.select("key").distinct().checkpoint()
     texts = _stored(join_small(lines, wanted, ["key"], "left_semi").distinct(), "line-texts")
 
-    spokes = members.where("key <> hub").select(F.col("hub").alias("a"), F.col("key").alias("b"))
+    # Sets of too different sizes cannot overlap enough; their texts stay unread.
+    near = f"100 * least(size, other_size) >= {percent} * greatest(size, other_size)"
+    hub_sizes = members.where("key = hub").select("band", F.col("size").alias("other_size"))
+    spokes = members.where("key <> hub").join(hub_sizes, "band").where(near).select(F.col("hub").alias("a"), F.col("key").alias("b"))
     links = _links(spokes, texts, percent).checkpoint()
     found = connected_components(links).withColumnRenamed("node", "key")
 
@@ -102,9 +106,10 @@ def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     placed = members.join(found, "key", "left").withColumn("component", F.coalesce("component", "key"))
     hubs = placed.where("key = hub").select("band", F.col("component").alias("home"))
     placed = placed.where("key <> hub").join(hubs, "band").checkpoint()
-    apart = placed.where("component <> home").select("band", F.col("key").alias("a"), F.col("component").alias("own"))
+    apart = placed.where("component <> home").selectExpr("band", "key a", "component own", "size other_size")
     rest = (
-        apart.join(placed.select("band", F.col("key").alias("b"), "component", "home"), "band")
+        apart.join(placed.select("band", F.col("key").alias("b"), "component", "home", "size"), "band")
+        .where(near)
         .where("own <> component AND (component = home OR a < b)")
         .select("a", "b")
     )
