@@ -26,6 +26,13 @@ def test_argument_checks():
     assert args.sink_topic == "text-out" and args.kafka_option == ["kafka.security.protocol=SASL_PLAINTEXT"]
 
 
+def test_only_folder_sources_keep_state_per_record_by_default():
+    folder = ["word-count", "--source", "/in", "--sink", "/o", "--checkpoint", "/ck"]
+    kafka = ["word-count", "--kafka-bootstrap", "h:1", "--topic", "t", "--sink", "/o", "--checkpoint", "/ck"]
+    assert parse_args(folder).dedupe and not parse_args([*folder, "--no-dedupe"]).dedupe
+    assert not parse_args(kafka).dedupe and parse_args([*kafka, "--dedupe"]).dedupe
+
+
 def test_word_count_job_from_the_command_line(spark, workdir):
     src = f"{workdir}/in"
     for i, b in enumerate(BATCHES):

@@ -71,11 +71,14 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--max-files-per-trigger", type=int)
     p.add_argument("--explain", action="store_true", help="print the query plan once started")
     p.add_argument(
-        "--no-dedupe",
-        action="store_true",
-        help="keep no per-record state: only for sources that never deliver a record twice",
+        "--dedupe",
+        action=argparse.BooleanOptionalAction,
+        help="count re-delivered records once, with state per record (default: only for --source)",
     )
     args = p.parse_args(argv)
+    if args.dedupe is None:
+        # Kafka delivers a record once within a query, so its state would be wasted.
+        args.dedupe = bool(args.source)
     if args.kafka_bootstrap and not args.topic:
         p.error("--kafka-bootstrap needs --topic")
     if args.sink_topic and not args.kafka_bootstrap:
@@ -131,7 +134,7 @@ def run(spark: SparkSession, args: argparse.Namespace):
     source, sink, trigger = _source(spark, args), _sink(args), trigger_of(args.trigger)
     common = {"state_partitions": args.state_partitions}
     if args.job != "changelog-table":
-        common["dedupe"] = not args.no_dedupe
+        common["dedupe"] = args.dedupe
     if args.job == "prefix":
         return jobs.prefix_stream(source, sink, args.checkpoint, trigger, **common)
     if args.job == "split":

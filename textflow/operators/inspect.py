@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textflow.functions.text import is_utf8
+from textflow.operators.joins import join_small
 from textflow.operators.ordered import (
     DEFAULT_BLOCK,
     with_previous,
     with_running_max_before,
 )
 from textflow.schemas import RECORD_ID
+from textflow.session import checkpoint_root
 from textflow.sources.topic import distinct_records
 
 # Quarantine reasons of input records, in the order they are checked.
@@ -66,24 +68,29 @@ def producer_retries(records: DataFrame, *, block: int = DEFAULT_BLOCK) -> DataF
 
     Adds ``prev_offset``. Chains of retries list every later record.
     """
-    recs = distinct_records(records.select(*RECORD_ID, "key", "value", "timestamp"))
-    recs = recs.withColumn("_fp", F.xxhash64("key", "value", "timestamp"))
+    checkpoint_root(records.sparkSession)
+    content = ["key", "value", "timestamp"]
+    prints = distinct_records(records.select(*RECORD_ID, F.xxhash64(*content).alias("print")))
     prev = with_previous(
-        recs,
-        by=["topic", "partition"],
-        order="offset",
-        cols=["_fp", "key", "value", "timestamp"],
-        block=block,
+        prints, by=["topic", "partition"], order="offset", cols=["print"], block=block
     )
-    same = (
-        (F.col("_fp") == F.col("prev__fp"))
-        & F.col("key").eqNullSafe(F.col("prev_key"))
-        & F.col("value").eqNullSafe(F.col("prev_value"))
-        & F.col("timestamp").eqNullSafe(F.col("prev_timestamp"))
+    alike = (
+        prev.where(F.col("prev_offset").isNotNull() & (F.col("print") == F.col("prev_print")))
+        .select(*RECORD_ID, "prev_offset")
+        .checkpoint()
     )
-    return prev.where(F.col("prev_offset").isNotNull() & same).select(
-        "topic", "partition", "offset", "prev_offset"
+    # Hashes choose the pairs, so only their keys and values are read and compared.
+    wanted = alike.select(
+        "topic", "partition", F.explode(F.array("offset", "prev_offset")).alias("offset")
+    ).distinct()
+    found = distinct_records(
+        join_small(records.select(*RECORD_ID, *content), wanted, RECORD_ID, "left_semi")
     )
+    earlier = found.withColumnsRenamed({c: f"prev_{c}" for c in ["offset", *content]})
+    pairs = alike.join(found, RECORD_ID).join(earlier, ["topic", "partition", "prev_offset"])
+    for c in content:
+        pairs = pairs.where(F.col(c).eqNullSafe(F.col(f"prev_{c}")))
+    return pairs.select(*RECORD_ID, "prev_offset")
 
 
 def late_records(records: DataFrame, *, block: int = DEFAULT_BLOCK) -> DataFrame:
