@@ -34,8 +34,9 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
+    """Keeps one document of each group of near copies: texts whose five-word
+    shingles overlap by 80% or more."""
+    kept = near_duplicates(docs, percent=80).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 
