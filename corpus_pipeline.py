@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from textflow.llm.bpe import encode
 from textflow.llm.exact_dedup import exact_duplicates
-from textflow.llm.language import UNDETERMINED, learn_languages, predict_language
+from textflow.llm.language import learn_languages, predict_language
 from textflow.llm.mixing import mix_sources
 from textflow.llm.near_dedup import near_duplicates
 from textflow.llm.queries import documents, vocabulary, word_count
@@ -21,9 +21,14 @@ from textflow.session import scratch_path
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a recognisable language (no text, or no letter
-    in it) and fills in missing labels. The labelled documents teach the rest."""
-    found = predict_language(docs, learn_languages(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    """Drops documents without a letter (or without a text) and fills in missing
+    labels. The labelled documents teach the rest; if there are none, every
+    document with a letter stays, without a label."""
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    net = learn_languages(docs)
+    if net is None:
+        return lettered
+    found = predict_language(lettered, net)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

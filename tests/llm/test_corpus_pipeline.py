@@ -17,3 +17,9 @@ def test_near_copies_from_80_percent_on_go(spark):
     docs = table(spark, [(1, " ".join(words), "en"), (2, close, "en"), (3, apart, "en")])
     kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
     assert sorted(r.doc_id for r in kept) == [1, 3]
+
+
+def test_unlabelled_documents_with_a_letter_stay(spark):
+    docs = table(spark, [(1, "some text", None), (2, "é", None), (3, "12 !?", None), (4, "", None), (5, None, None)])
+    kept = corpus_pipeline.identify_languages(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(1, None), (2, None)]
