@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textflow.llm.bpe import encode
-from textflow.llm.exact_dedup import exact_duplicates
+from textflow.llm.exact_dedup import digests, exact_duplicates
 from textflow.llm.language import learn_languages, predict_language
 from textflow.llm.mixing import mix_sources
 from textflow.llm.near_dedup import near_duplicates
@@ -33,23 +33,30 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group with equal texts."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keeps one document of each group with equal texts, also where ids are
+    repeated or null."""
+    row = F.struct("doc_id", "text_sha256").alias("_row")
+    kept = exact_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).select(row)
+    rows = digests(docs).select(*docs.columns, row).dropDuplicates(["_row"])
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near copies: texts whose five-word
-    shingles overlap by 80% or more."""
-    kept = near_duplicates(docs, percent=80).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    shingles overlap by 80% or more. Ids may be repeated or null."""
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    kept = near_duplicates(rows, "_row", percent=80).where("kept").select("_row")
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row", "doc_id", "text"]).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops and repeats documents so that the sources have their target sizes."""
-    copies = mix_sources(docs, word_count("text")).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies"))))
-    return repeated.select(docs.columns)
+    """Drops and repeats documents so that the sources have their target sizes.
+    Ids may be repeated or null."""
+    rows = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    # Equal rows become one, which gets the copies of all of them.
+    copies = mix_sources(rows, word_count("text"), "_row").groupBy("_row").agg(F.sum("copies").cast("int").alias("_copies"))
+    once = rows.join(copies.where("_copies > 0"), "_row").dropDuplicates(["_row", "doc_id", "text"])
+    return once.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies")))).select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

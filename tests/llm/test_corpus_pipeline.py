@@ -23,3 +23,22 @@ def test_unlabelled_documents_with_a_letter_stay(spark):
     docs = table(spark, [(1, "some text", None), (2, "é", None), (3, "12 !?", None), (4, "", None), (5, None, None)])
     kept = corpus_pipeline.identify_languages(spark, docs, "").collect()
     assert sorted((r.doc_id, r.lang) for r in kept) == [(1, None), (2, None)]
+
+
+def test_repeated_rows_and_null_ids(spark):
+    rows = [
+        (1, "one text", "en"), (1, "one text", "en"),  # a repeated row
+        (2, "two texts", "en"), (2, "a third text", "en"), (3, "A third text", "en"),  # a repeated id
+        (None, "no id here", "en"), (None, "no id here", "en"), (None, "nor here", "en"), (None, "two texts", "en"),
+    ]
+    docs = table(spark, rows)
+    want = ["a third text", "no id here", "nor here", "one text", "two texts"]
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert sorted(r.text.lower() for r in kept.collect()) == want
+    # A single source has its own size as its target, so every row is taken once.
+    mixed = corpus_pipeline.mix(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in mixed) == sorted((i or 0, t) for i, t, _ in rows)
+    languages = corpus_pipeline.identify_languages(spark, docs, "")
+    assert languages.count() == len(rows)
