@@ -29,3 +29,16 @@ def test_components_equal_those_of_all_pairs(spark):
     want = {k: c for k, c in enumerate(component) if component.count(c) > 1}
     rows = spark.createDataFrame([*enumerate(lines), (0, lines[0])], "key long, line string")
     assert {r.key: r.component for r in similar_lines(rows).collect()} == want
+
+
+def test_short_pairs_near_the_threshold_are_found(spark):
+    rng = random.Random(6)
+    letters = [chr(c) for c in range(0x4E00, 0x5E00)]  # so many that only the pairs have runs in common
+    for shared, more in ((4, 1), (8, 2), (9, 2), (16, 4), (33, 7), (80, 20)):  # runs: 80 to 83% of the union
+        lines = []
+        for _ in range(500):
+            line = "".join(rng.choices(letters, k=shared + more + 4))
+            lines += [line[:-more], line]
+        found = {r.key: r.component for r in similar_lines(spark.createDataFrame(enumerate(lines), "key long, line string")).collect()}
+        assert all(found[k] == k - k % 2 for k in found)
+        assert len(found) >= 0.99 * len(lines), (shared, more)

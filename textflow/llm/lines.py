@@ -26,8 +26,11 @@ from textflow.operators.joins import join_small
 from textflow.session import checkpoint_root, scratch_path
 
 SHINGLE_CHARACTERS = 5
-# At 80% similarity, 99 of 100 pairs agree in one of these bands.
-BANDS, BAND_ROWS = 12, 5
+COORDINATES = 60
+# Coordinates of a band, and the largest set that has such bands. A short line
+# has few hashes, so its coordinates repeat, and it needs smaller bands too. At
+# 80% similarity, 99 of 100 pairs of any length then agree in one of them.
+BANDS = ((5, None), (4, 100), (2, 20))
 
 
 def character_runs(line: Column) -> Column:
@@ -45,7 +48,7 @@ def character_runs(line: Column) -> Column:
 def line_bands(lines: DataFrame) -> DataFrame:
     """(key, size, bands) of each row of (key, line): the size of its set, and
     its banded signature."""
-    n = BANDS * BAND_ROWS
+    n = COORDINATES
     # Marks are even and hashes are odd, which tells them apart after sorting.
     marks = F.array(*[F.lit(-(1 << 63) + k * ((1 << 63) // n) * 2) for k in range(n)])
     runs = lines.select("key", character_runs(F.col("line")).alias("runs"))
@@ -54,12 +57,13 @@ def line_bands(lines: DataFrame) -> DataFrame:
     found = rings.select("key", F.size(F.array_distinct("ring")).alias("size"), "ring", F.array_remove(places, -1).alias("places"))
     # Place minus earlier marks is the rank of the next hash; the ring closes.
     after = F.transform("places", lambda place, mark: F.get("ring", (place - mark) % F.size("ring")))
-    order = random.Random(5).sample(range(n), n)
-    bands = [
-        F.xxhash64(F.lit(b), *[F.col("least")[k] for k in order[b * BAND_ROWS : (b + 1) * BAND_ROWS]])
-        for b in range(BANDS)
-    ]
-    return found.select("key", "size", after.alias("least")).select("key", "size", F.array(*bands).alias("bands"))
+    rng = random.Random(5)
+    bands = []
+    for rows, most in BANDS:
+        order = rng.sample(range(n), n)
+        own = F.array(*[F.xxhash64(F.lit(rows), F.lit(b), *[F.col("least")[k] for k in order[b : b + rows]]) for b in range(0, n, rows)])
+        bands.append(own if most is None else F.when(F.col("size") <= most, own).otherwise(F.array().cast("array<bigint>")))
+    return found.select("key", "size", after.alias("least")).select("key", "size", F.concat(*bands).alias("bands"))
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
