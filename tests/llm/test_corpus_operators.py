@@ -152,6 +152,8 @@ def test_licence_phrases_and_notices(docs, empty):
     notice += " to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"
     held = scan_licences(docs.limit(1).select(F.lit(notice).alias("text"))).first()
     assert [n.label for n in held.notices] == ["mit"] and held.phrases == []
+    word = docs.limit(1).select(F.lit("see gplv3 there").alias("text"))
+    assert [tuple(p) for p in scan_licences(word, phrases={"gplv3": "gpl"}).first().phrases] == [(1, "gpl")]
     assert scan_licences(empty).count() == 0
 
 

@@ -74,6 +74,7 @@ class LicenceAutomaton:
         texts = [words(t.encode()) for _, t in templates]
         spoken = [words(p.encode()) for p in phrases]
         self.sizes = [len(t) for t in texts]
+        self.lone = any(len(p) == 1 for p in spoken)
         self.numbers: dict[bytes, int] = {}
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
@@ -133,11 +134,13 @@ class LicenceAutomaton:
 
     def runs(self, text: list[bytes]) -> Iterator[tuple[int, int, int]]:
         """(place, state, length) of the longest template run that ends at each
-        word; words without a run, or alone between unknown words, are left out."""
+        word; words without a run are left out, and so are words alone between
+        unknown ones unless a phrase has only one word."""
         numbers = np.fromiter(map(self.numbers.get, text, repeat(0)), np.int32, len(text))
         known = np.flatnonzero(numbers)
-        pairs = np.diff(known) == 1
-        known = known[np.append(pairs, False) | np.append(False, pairs)] if len(known) else known
+        if len(known) and not self.lone:
+            pairs = np.diff(known) == 1
+            known = known[np.append(pairs, False) | np.append(False, pairs)]
         state = length = 0
         before = -2
         for place, number in zip(known.tolist(), numbers[known].tolist()):
