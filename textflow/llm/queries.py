@@ -1,7 +1,7 @@
 """Ready-made queries over a folder of corpus tables.
 
 Each takes (spark, folder), where the folder holds the parquet tables
-``documents`` and ``embeddings``, and returns a DataFrame.
+``documents``, ``embeddings`` and ``benchmark``, and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textflow.llm.bpe import encode, read_ranks
+from textflow.llm.clusters import cluster_vectors
+from textflow.llm.decontamination import find_contamination
 from textflow.llm.exact_dedup import exact_duplicates
 from textflow.llm.language import learn_languages, predict_language
 from textflow.llm.licences import scan_licences
@@ -20,6 +22,7 @@ from textflow.llm.mixing import mix_sources
 from textflow.llm.near_dedup import near_duplicates
 from textflow.llm.neighbours import nearest_neighbours
 from textflow.llm.passages import remove_repeated_passages
+from textflow.llm.runs import collapse_runs
 from textflow.llm.sharding import add_shard, assign_shards, even_tree, shard_of
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -133,3 +136,52 @@ def drop_repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that occur elsewhere."""
     return remove_repeated_passages(documents(spark, folder)).drop("kept_bytes")
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embeddings, after ten rounds of k-means."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return cluster_vectors(vectors).withColumn("centroid_sha256", F.sha2(centroid, 256)).drop("centroid")
+
+
+def find_benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold ten words in a row of a benchmark item."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    found = find_contamination(documents(spark, folder), benchmark)
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: how many, the one with the most
+    rounds, and digests of all runs and of the text without their repeats."""
+    def by_rounds(a: Column, b: Column) -> Column:
+        # Runs come by start, then period, which decides between equal ones.
+        left, right = a.length * b.period, b.length * a.period
+        earlier = (a.start < b.start) | ((a.start == b.start) & (a.period < b.period))
+        return F.when(left > right, -1).when(left < right, 1).when(earlier, -1).otherwise(1)
+
+    best = F.get(F.array_sort("runs", by_rounds), F.lit(0))
+    line = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    lines = F.concat(F.array_join(line, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return (
+        collapse_runs(docs)
+        .withColumn("best", best)
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "best.start",
+            "best.length",
+            "best.period",
+            F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+            F.sha2(lines, 256).alias("runs_sha256"),
+            F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+        )
+    )
