@@ -114,16 +114,23 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
 
 
-def test_repeated_passages(docs, empty):
-    found = by_id(remove_repeated_passages(docs))
-    data = [(t or "").encode() for t in TEXTS]
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_repeated_passages(spark, docs, empty, keep_first):
+    # Made up for the test: passages whose copies start and end at other places.
+    parts = ["".join(f"{k}-{i} " for i in range(150)) for k in "abc"]
+    more = [parts[0] + parts[1], parts[1] + parts[0][100:], parts[2] * 3, parts[0] + parts[1], "z" + parts[1][50:], parts[0]]
+    texts = TEXTS + more
+    rows = [(len(TEXTS) + i, t, None, "x", "y", None) for i, t in enumerate(more)]
+    table = docs.unionAll(spark.createDataFrame(rows, SCHEMA))
+    found = by_id(remove_repeated_passages(table, keep_first=keep_first))
+    data = [(t or "").encode() for t in texts]
     seen = {}
     for i, text in enumerate(data):
         for p in range(len(text) - 399):
             seen.setdefault(text[p : p + 400], []).append((i, p))
     gone = [np.zeros(len(t), bool) for t in data]
     for places in seen.values():
-        for i, p in places if len(places) > 1 else []:
+        for i, p in places[keep_first:] if len(places) > 1 else []:
             gone[i][p : p + 400] = True
     for i, text in enumerate(data):
         kept = bytes(np.frombuffer(text, np.uint8)[~gone[i]])

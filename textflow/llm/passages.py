@@ -6,9 +6,12 @@ same place. The passages of one anchor lie next to each other and form a
 region of the text. Three steps find the ones that occur again:
 
 1. Equal regions are counted. All passages of a region that occurs twice do.
-2. Distinct regions with the same anchor are put in suffix order. Passages
-   that share all their bytes are neighbours there, before or after each other.
-3. The bytes of all repeated passages are cut out of the documents.
+2. Distinct regions with the same anchor are put in suffix order. The previous
+   and next smaller places of a place there hold its longest previous factor,
+   the longest match that starts earlier; seen from the other end of the text,
+   they hold its longest match that starts later.
+3. The bytes of the repeated passages are cut out of the documents: of all, or
+   of all but the first.
 
 Only regions of the second kind move with their text. They are few: they lie
 where a shared passage starts or ends.
@@ -72,11 +75,15 @@ def regions(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tupl
     )
 
 
-def repeated_starts(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> np.ndarray:
-    """Where passages start that occur at least twice in the given texts.
+def repeated_starts(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
+    """(places, later): where passages start that occur at least twice in the
+    given texts, and whether each also starts earlier.
 
     Ranks all places by their first 8 bytes, then by twice as many each time.
-    A place whose rank is its own keeps it and takes no further part."""
+    A place whose rank is its own keeps it and takes no further part. Factors
+    count up to ``length`` bytes. Places that agree so far are in the order of
+    the text, so the nearest smaller place before one in suffix order, if it has
+    the same rank, is the earlier match, and the place after it the later one."""
     n = len(data)
     padded = np.append(data, np.zeros(length + 8, np.uint8)).astype(np.uint64)
     value = np.zeros(n, np.uint64)
@@ -86,6 +93,7 @@ def repeated_starts(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH)
     places, base = np.arange(n), np.zeros(n, np.int64)
     known = 8
     whole = np.arange(n) + length <= np.repeat(offsets[1:], np.diff(offsets))
+    later = np.zeros(0, bool)
     while True:
         order = np.lexsort((value, base)) if base.any() else np.argsort(value, kind="stable")
         places, base, value = places[order], base[order], value[order]
@@ -95,18 +103,20 @@ def repeated_starts(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH)
         since = np.maximum.accumulate(np.where(new, at, 0)) - np.maximum.accumulate(np.where(group, at, 0))
         rank[places] = base + since + (known == 8)
         shared = ~(new & np.append(new[1:], True))
-        places = places[shared]
+        places, later = places[shared], ~new[shared]
         if known >= length or not len(places):
             break
         step = min(known, length - known)
         if known + step >= length:
             places = places[whole[places]]
+            later = later[:0]
         base = rank[places]
         value = rank[places + step].astype(np.uint64)
         known += step
         if not len(places):
             break
-    return np.sort(places)
+    order = np.argsort(places)
+    return places[order], later[order]
 
 
 def _joined(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,10 +140,13 @@ def _find_regions(texts: DataFrame) -> DataFrame:
     return add_columns(texts, "text", fields, lambda: step).drop("text")
 
 
-def _repeated_parts(group: pa.Table) -> pa.Table:
+def _repeated_parts(group: pa.Table, keep_first: bool) -> pa.Table:
     """(anchor, region, from, to) of the repeated bytes of each region."""
+    group = group.sort_by([("id", "ascending"), ("start", "ascending")])
     data, offsets = flat_bytes(group.column("bytes").combine_chunks())
-    starts = repeated_starts(data, offsets)
+    starts, later = repeated_starts(data, offsets)
+    if keep_first:
+        starts = starts[later]
     owner = np.searchsorted(offsets, starts, "right") - 1
     # Passages of different regions lie further apart than any span reaches.
     apart = owner * LENGTH
@@ -158,15 +171,18 @@ def _cut(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int,
     return kept, len(data) - len(kept), len(starts)
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep_first: bool = False
+) -> DataFrame:
     """One row per document: ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans``,
     ``kept_bytes`` and ``kept_sha256``.
 
     Every byte goes that lies in a passage of 400 bytes which also starts
-    elsewhere, in the same document or another. Passages never cross documents,
-    and are judged on the input. Null counts as empty. Ids are unique;
-    rows without one are left out. What remains is bytes, as a cut may part a character. Other columns
-    are ignored.
+    elsewhere, in the same document or another; with ``keep_first``, elsewhere
+    at an earlier place, by document id and place in the text. Passages never
+    cross documents, and are judged on the input. Null counts as empty. Ids are
+    unique; rows without one are left out. What remains is bytes, as a cut may
+    part a character. Other columns are ignored.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -187,11 +203,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         .agg(F.count("*").alias("copies"), F.min(F.struct("id", "start", "size")).alias("place"))
         .checkpoint()
     )
-    # Anchors with several regions, of which some occur only once.
+    # Anchors with several regions. If all of them occur twice, all bytes are
+    # repeated, and only their order can matter.
     shared = (
         distinct.groupBy("anchor")
         .agg(F.count("*").alias("n"), F.min("copies").alias("least"))
-        .where("n > 1 AND least = 1")
+        .where("n > 1" if keep_first else "n > 1 AND least = 1")
         .select("anchor", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     )
     chosen = distinct.join(shared, "anchor").select(*key, "blocks", "place.*").checkpoint()
@@ -200,17 +217,20 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     bucket = F.when(F.col("blocks") > 1, F.col("anchor")).otherwise(F.pmod("anchor", F.lit(together)))
     pieces = (
         chosen.join(texts, "id")
-        .select(*key, "blocks", F.expr("substring(text, int(start + 1), int(size))").alias("bytes"))
+        .select(*key, "blocks", "id", "start", F.expr("substring(text, int(start + 1), int(size))").alias("bytes"))
         .withColumns({"bucket": bucket, "own": own, "other": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))})
-        .select(*key, "bytes", "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        .select(*key, "id", "start", "bytes", "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
     parts = pieces.groupBy("bucket", "i", "j").applyInArrow(
-        _repeated_parts, "anchor long, region long, from int, to int"
+        lambda group: _repeated_parts(group, keep_first), "anchor long, region long, from int, to int"
     )
-    whole = distinct.where("copies > 1").select(*key, F.lit(0).alias("from"), F.col("place.size").alias("to"))
+    whole = distinct.where("copies > 1").select(*key, F.lit(0).alias("from"), F.col("place.size").alias("to"), "place")
+    repeated = whole.unionByName(parts, allowMissingColumns=True)
+    first = F.coalesce(F.struct("id", "start") == F.struct("place.id", "place.start"), F.lit(False))
     spans = (
         found.drop("size")
-        .join(whole.unionAll(parts), key)
+        .join(repeated if keep_first else repeated.drop("place"), key)
+        .where(~first if keep_first else F.lit(True))
         .select("id", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
         .groupBy("id")
         .agg(F.collect_list(F.struct("from", "to")).alias("spans"))

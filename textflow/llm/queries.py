@@ -134,8 +134,10 @@ def drop_repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without passages that occur elsewhere."""
-    return remove_repeated_passages(documents(spark, folder)).drop("kept_bytes")
+    """What is left of every document without passages that occur elsewhere. In
+    the text, a character that a cut has parted becomes U+FFFD."""
+    found = remove_repeated_passages(documents(spark, folder))
+    return found.withColumn("text", F.make_valid_utf8(F.col("kept_bytes").cast("string"))).drop("kept_bytes")
 
 
 def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
