@@ -8,7 +8,11 @@ the same seven columns, as an archive or a test would. Both give the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textflow.schemas import COUNTS, ENVELOPE, OFFSET_COMMITS, RECORD_ID
@@ -34,14 +38,68 @@ def check_schema(actual: T.StructType, declared: T.StructType, what: str) -> Non
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
+# What a reader puts in place of a column that a file lacks, by type; null could
+# not be told from a null in the file. Bytes are read as strings for this.
+_ABSENT = {
+    "string": "'\uffff absent column'",
+    "int": "-2147483648",
+    "bigint": "-9223372036854775808L",
+    "timestamp": "TIMESTAMP '0001-01-01 00:00:00'",
+}
+
+
+def _marked_schema(declared: T.StructType) -> T.StructType:
+    """The declared columns, with the marks of ``_ABSENT`` as defaults."""
+    fields = []
+    for f in declared.fields:
+        kind = T.StringType() if f.dataType == T.BinaryType() else f.dataType
+        mark = _ABSENT[kind.simpleString()]
+        fields.append(T.StructField(f.name, kind, True, {"EXISTS_DEFAULT": mark, "CURRENT_DEFAULT": mark}))
+    return T.StructType(fields)
+
+
+def _is_absent(field: T.StructField) -> Column:
+    return F.col(field.name) == F.expr(field.metadata["EXISTS_DEFAULT"])
+
+
+def check_files(spark: SparkSession, path: str, declared: T.StructType, what: str, file_glob: str | None = None) -> None:
+    """Fails when a declared column is missing, or has another type, in any
+    parquet file of a folder.
+
+    Spark merges the schemas of all files in tasks, which shows other types. A
+    missing column shows as its mark; as the marks lie outside the files' column
+    statistics, this reads little more than footers. A single file needs
+    neither step."""
+
+    def reader():
+        return spark.read.option("pathGlobFilter", file_glob) if file_glob else spark.read
+
+    first = reader().parquet(path)
+    check_schema(first.schema, declared, what)
+    if len(first.inputFiles()) < 2:
+        return
+    try:
+        check_schema(reader().option("mergeSchema", "true").parquet(path).schema, declared, what)
+    except Exception as e:
+        if "CANNOT_MERGE_SCHEMAS" not in str(e):
+            raise
+        raise SchemaMismatch(f"{what}: the files hold a column with different types") from e
+    marked = _marked_schema(declared)
+    absent = [_is_absent(f) for f in marked.fields]
+    names = F.array_compact(F.array(*[F.when(a, F.lit(f.name)) for a, f in zip(absent, marked.fields)]))
+    found = reader().schema(marked).parquet(path).where(reduce(Column.__or__, absent))
+    row = found.select(F.input_file_name().alias("file"), names.alias("columns")).first()
+    if row is not None:
+        raise SchemaMismatch(f"{what}: missing column {', '.join(row['columns'])} in {row['file']}")
+
+
 def _read_checked(
     spark: SparkSession, path: str, declared: T.StructType, what: str
 ) -> DataFrame:
     # Parquet footers carry the schema; compare before trusting it, because an
     # explicit read schema would silently fill a missing column with nulls.
-    df = spark.read.parquet(path)
-    check_schema(df.schema, declared, what)
-    return df.select([f.name for f in declared.fields])
+    check_files(spark, path, declared, what)
+    return spark.read.parquet(path).select([f.name for f in declared.fields])
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -80,22 +138,27 @@ def read_record_stream(
 
     New files are picked up as they arrive, oldest first; a new query starts
     with the earliest file. ``file_glob`` limits the files read from the folder.
+    Files that are there are checked first; a job fails when a later one lacks
+    a column that it uses.
     """
-    probe = spark.read
-    if file_glob:
-        probe = probe.option("pathGlobFilter", file_glob)
+    what = f"record stream at {path}"
     try:
-        existing = probe.parquet(path).schema
-    except Exception:  # an empty folder has no schema to check yet
-        existing = None
-    if existing is not None:
-        check_schema(existing, ENVELOPE, f"record stream at {path}")
-    reader = spark.readStream.schema(ENVELOPE)
+        check_files(spark, path, ENVELOPE, what, file_glob)
+    except AnalysisException as e:
+        if "UNABLE_TO_INFER_SCHEMA" not in str(e):  # an empty folder has no files to check yet
+            raise
+    marked = _marked_schema(ENVELOPE)
+    reader = spark.readStream.schema(marked)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+
+    def present(f: T.StructField) -> Column:
+        problem = F.raise_error(F.lit(f"{what}: missing column {f.name} in a file"))
+        return F.when(_is_absent(f), problem).otherwise(F.col(f.name)).cast(ENVELOPE[f.name].dataType).alias(f.name)
+
+    return reader.parquet(path).select(*[present(f) for f in marked.fields])
 
 
 def kafka_options(
