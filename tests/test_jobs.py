@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textflow.plans import jobs
 from textflow.plans import queries as Q
+from textflow.schemas import COUNTS, OFFSET_COMMITS
 from textflow.sources.sinks import committed_versions, read_table, replace_table
 from textflow.sources.topic import SchemaMismatch, read_records
 
@@ -210,6 +211,23 @@ def test_a_table_derived_from_an_old_version_is_refused(spark, workdir):
     assert read_table(spark, store).count() == 2
 
 
+def test_counts_published_since_the_store_was_read_are_not_lost(spark, data_dir, workdir):
+    from textflow.sources.sinks import StoreChanged, read_count_store
+
+    store = f"{workdir}/store"
+    records = read_records(spark, f"{data_dir}/sf0.001/text_log.parquet").limit(5)
+    commits = spark.createDataFrame([], OFFSET_COMMITS)
+    replace_table(spark.createDataFrame([("a", 1)], COUNTS), store)
+    stored = read_count_store(spark, store)
+    replace_table(spark.createDataFrame([("a", 100)], COUNTS), store)  # another job
+    with pytest.raises(StoreChanged):
+        jobs.merge_into_store(records, stored, store)
+    with pytest.raises(StoreChanged):
+        jobs.resume_count(records, commits, stored, "g", store, f"{workdir}/commits")
+    assert read_count_store(spark, store).collect() == [("a", 100)]
+    assert jobs.merge_into_store(records, read_count_store(spark, store), store) == 2
+
+
 def test_half_written_batch_folder_is_refused(spark, workdir):
     from textflow.sources.sinks import write_batch_once
 

@@ -114,15 +114,19 @@ def merge_into_store(
     """Adds the word counts of all records to the stored totals and writes the
     merged table as the store's next version (readers see old or new).
 
-    Fails with ``StoreChanged``, and writes nothing, if another job has
-    published a version meanwhile: its counts would be lost."""
-    read = newest_version(records.sparkSession, store_path)
+    ``stored`` is a version of the store, or any table if the store is still
+    empty. Fails with ``StoreChanged``, and writes nothing, if another job has
+    published a version since that one: its counts would be lost."""
+    read = version_read(stored, store_path)
     return replace_table(merge_counts(stored, word_counts(records)), store_path, after=read)
 
 
-def newest_version(spark: SparkSession, store_path: str) -> int:
-    """The number of a store's newest version; -1 if it has none."""
-    return max(committed_versions(spark, store_path), default=-1)
+def version_read(stored: DataFrame, store_path: str) -> int:
+    """The version of a store that the rows of ``stored`` are read from, by their
+    files; -1 if they come from elsewhere."""
+    folder = f"/{store_path.rstrip('/').rpartition('/')[2]}/version="
+    versions = {int(file.rpartition(folder)[2].partition("/")[0]) for file in stored.inputFiles() if folder in file}
+    return min(versions, default=-1)
 
 
 def time_after(commits: DataFrame | None, group_id: str, now: dt.datetime) -> dt.datetime:
@@ -235,11 +239,13 @@ def resume_count(
     the store is written but before the commit log is appended does not count
     those records again, and a later reset in the commit log still wins. A
     second run on the new commits finds no records and leaves the totals
-    unchanged. ``records`` must be a fixed snapshot (a file listing, or Kafka
+    unchanged. ``stored`` is a version of the store, or any table if the store is
+    still empty; if another job has published a version since, nothing is written
+    (``StoreChanged``). ``records`` must be a fixed snapshot (a file listing, or Kafka
     with explicit ending offsets), as it is read more than once.
     """
     spark = records.sparkSession
-    read = newest_version(spark, store_path)
+    read = version_read(stored, store_path)
     kept = stored_positions(spark, store_path)
     if kept is not None:
         commits = commits.select(kept.columns).unionByName(kept)
