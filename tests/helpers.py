@@ -13,6 +13,8 @@ TABLES = ("text_log", "offset_commits", "output_log", "count_store")
 def normalize(value):
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value).hex()
+    if isinstance(value, list):
+        return tuple(value)
     if isinstance(value, dt.datetime):
         if value.tzinfo is None:
             value = value.replace(tzinfo=dt.timezone.utc)

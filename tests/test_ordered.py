@@ -84,3 +84,18 @@ def test_pending_records_equals_replay_count(spark, block):
     exp = {(r.group_id, r.partition): r["count"] for r in expected.collect()}
     for r in got.collect():
         assert r.pending_records == exp.get((r.group_id, r.partition), 0)
+
+
+def test_middle_values_give_the_exact_median(spark):
+    import random
+    import statistics
+
+    from textflow.operators.delays import middle_values
+
+    rng = random.Random(7)
+    rows = [("none", None), ("one", -5), ("two", 3), ("two", 1 << 40)]
+    rows += [("same", 9)] * 50 + [("wide", rng.randrange(-(1 << 50), 1 << 50)) for _ in range(501)]
+    rows += [("near", rng.randrange(-99, 99)) for _ in range(400)]
+    found = middle_values(spark.createDataFrame(rows, "g string, v long"), ["g"], "v", bits=5)
+    want = {g: statistics.median(v for k, v in rows if k == g) for g in ("one", "two", "same", "wide", "near")}
+    assert {r.g: (r.low + r.high) / 2 for r in found.collect()} == want

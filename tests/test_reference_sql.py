@@ -6,7 +6,7 @@ import pytest
 
 from helpers import bag, duckdb_on, sql_rows
 from textflow.plans import queries, stream_queries
-from textflow.plans.reference_sql import REFERENCE_SQL
+from textflow.plans.reference_sql import REFERENCE_SQL, TRENDING_WORDS_SQL
 
 STREAMING = {
     "prefix_stream",
@@ -48,6 +48,14 @@ def test_query_equals_reference_sql(spark, connections, name):
                                  list((expected - got).items())[:3])
 
 
+def test_trending_words_equal_reference_sql(spark, connections):
+    for folder, con in connections.items():
+        want = sorted(con.execute(TRENDING_WORDS_SQL).fetchall())
+        found = sorted(map(tuple, queries.trending_words(spark, folder).collect()))
+        assert want and [r[:5] for r in found] == [r[:5] for r in want]
+        assert [r[5] for r in found] == pytest.approx([r[5] for r in want])
+
+
 def test_duckdb_repair_matches_python_decoder():
     """The DuckDB expression the reference SQL decodes with gives exactly
     Python's U+FFFD replacement, on made-up byte strings of every kind."""

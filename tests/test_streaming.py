@@ -416,3 +416,34 @@ def test_changelog_state_equals_emitted_table(spark, data_dir, workdir):
     from_state = sorted(read_changelog_state(spark, f"{workdir}/ck").collect())
     from_sink = sorted(jobs.read_changelog_table(spark, f"{workdir}/out").collect())
     assert from_state == from_sink and from_state
+
+
+def test_changelog_updates_are_net_changes_of_each_micro_batch(spark, workdir):
+    import struct
+
+    from textflow.schemas import ENVELOPE
+    from textflow.sources.topic import read_record_stream
+
+    # Made up for the test: totals, repeats, deletes, and text of other writers.
+    batches = [
+        [("a", 1), ("a", 2), ("b", 1), ("gone", 5), ("gone", None), ("c", 7)],
+        [("a", 2), ("b", None), ("x", "text"), ("c", 8), ("c", 7)],
+        [],
+        [("b", 3), ("c", None), ("gone", None), ("a", 4)],
+    ]
+    want = [(0, "a", 2), (0, "b", 1), (0, "c", 7), (1, "b", None), (3, "a", 4), (3, "b", 3), (3, "c", None)]
+    offset = 0
+    for rows in batches:
+        records = []
+        for word, count in rows:
+            value = struct.pack(">q", count) if isinstance(count, int) else count and count.encode()
+            records.append((word.encode(), value, "t", 0, offset, None, 0))
+            offset += 1
+        spark.createDataFrame(records, ENVELOPE).repartition(2).write.mode("append").parquet(f"{workdir}/in")
+        source = read_record_stream(spark, f"{workdir}/in")
+        jobs.changelog_updates_stream(
+            source, f"{workdir}/out", f"{workdir}/checkpoint", {"availableNow": True}, state_partitions=2
+        ).awaitTermination()
+    found = spark.read.parquet(f"{workdir}/out").collect()
+    assert sorted(((r.batch_id, r.word, r["count"]) for r in found), key=str) == sorted(want, key=str)
+    assert all(r.deleted == (r["count"] is None) for r in found)

@@ -13,6 +13,8 @@ rows add ``pos``, so the text order can always be restored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,10 +78,11 @@ def split_words(decoded: DataFrame, *, on_null: str = "skip") -> DataFrame:
     return _explode(rows, words_expr("value"), ["key"])
 
 
-def lowercase_words(decoded: DataFrame, *, on_null: str = "skip") -> DataFrame:
-    """As ``split_words``, after lower-casing the whole value."""
+def lowercase_words(decoded: DataFrame, *, on_null: str = "skip", keep: Sequence[str] = ("key",)) -> DataFrame:
+    """As ``split_words``, after lower-casing the whole value. The columns in
+    ``keep`` stay with each word."""
     rows = _text_rows(decoded, on_null).withColumn("_lower", lower_text("value"))
-    return _explode(rows, words_expr("_lower"), ["key"])
+    return _explode(rows, words_expr("_lower"), list(keep))
 
 
 def rekey_by_word(word_rows: DataFrame) -> DataFrame:

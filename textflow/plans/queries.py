@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from textflow.functions.text import encode_text
 from textflow.operators import changelog as changelog_ops
-from textflow.operators import inspect, offsets, sketches, words
+from textflow.operators import delays, inspect, offsets, sketches, vocabulary, words
 from textflow.plans import jobs
 from textflow.schemas import ENVELOPE, RECORD_ID
 from textflow.session import scratch_path
@@ -123,6 +123,17 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
     return words.count_words(_lower_words(spark, folder))
 
 
+def trending_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week, the words used notably more than in the week before."""
+    decoded = _decoded(spark, folder, "value", "timestamp")
+    return vocabulary.trending_words(words.lowercase_words(decoded, keep=["timestamp"]))
+
+
+def broken_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that the word count cuts apart or loses, and what it counts."""
+    return vocabulary.broken_words(_decoded(spark, folder, "value"))
+
+
 def word_count_by_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each lower-case word in each topic partition."""
     return words.count_words(_lower_words(spark, folder), "topic", "partition")
@@ -264,6 +275,11 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     return offsets.consumer_lag(offset_commits(spark, folder), text_log(spark, folder))
 
 
+def processing_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How long records waited until each consumer group had committed them."""
+    return delays.processing_delays(offset_commits(spark, folder), text_log(spark, folder))
+
+
 def consumer_group_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per consumer group: committed and out-of-range partitions, records still
     to read and the last commit time."""

@@ -358,6 +358,44 @@ RESUME_UPDATE_ROWS_SQL = (
     "SELECT word, count, unhex(lpad(hex(count), 16, '0')) AS value FROM totals"
 )
 
+PROCESSING_DELAYS_SQL = (
+    f"WITH {_RECORDS}, ends AS (SELECT topic, \"partition\", max(\"offset\") + 1 AS log_end FROM records GROUP BY ALL), "
+    "groups AS (SELECT DISTINCT group_id FROM offset_commits), "
+    "covering AS (SELECT c.* FROM offset_commits c JOIN ends e ON c.topic = e.topic AND "
+    "c.\"partition\" = e.\"partition\" AND c.committed_offset <= e.log_end), "
+    "delays AS (SELECT g.group_id, r.topic, r.\"partition\", (SELECT min(epoch_us(c.commit_time)) FROM covering c "
+    "WHERE c.group_id = g.group_id AND c.topic = r.topic AND c.\"partition\" = r.\"partition\" AND "
+    "c.committed_offset > r.\"offset\") - epoch_us(r.timestamp) AS delay FROM records r, groups g), "
+    "ranked AS (SELECT *, row_number() OVER w AS place, count(delay) OVER (PARTITION BY group_id, topic, \"partition\") "
+    "AS n FROM delays WINDOW w AS (PARTITION BY group_id, topic, \"partition\" ORDER BY delay NULLS LAST)) "
+    "SELECT group_id, topic, \"partition\", count(*) AS records, count(delay) AS processed_records, "
+    "(min(delay) FILTER (place = (n + 1) // 2) + min(delay) FILTER (place = n // 2 + 1)) / 2e6::DOUBLE AS median_delay, "
+    "max(delay) / 1e6::DOUBLE AS max_delay FROM ranked GROUP BY ALL"
+)
+
+# Only letters, marks and numbers of other scripts make a word \W for ASCII rules.
+BROKEN_WORDS_SQL = (
+    f"WITH {_RECORDS}, {_DECODED}, full_words AS (SELECT unnest(regexp_extract_all({_lower('value')}, "
+    "'[\\p{L}\\p{M}\\p{N}_]+')) AS word FROM decoded) SELECT word, count(*) AS occurrences, "
+    "regexp_extract_all(word, '\\w+') AS fragments FROM full_words "
+    "WHERE regexp_matches(word, '\\W') AND regexp_matches(word, '[\\p{L}\\p{N}]') GROUP BY word"
+)
+
+TRENDING_WORDS_SQL = (
+    f"WITH {_RECORDS}, decoded AS (SELECT timestamp, {repaired_text('value')} AS value FROM records), "
+    f"texts AS (SELECT timestamp, {_lower('value')} AS v FROM decoded WHERE value IS NOT NULL), "
+    f"found AS (SELECT date_trunc('week', timestamp)::DATE AS week, unnest({_word_list('v')}) AS word FROM texts), "
+    "counts AS (SELECT week, word, count(*) AS c FROM found GROUP BY ALL), "
+    "totals AS (SELECT week, sum(c)::BIGINT AS t FROM counts GROUP BY week), "
+    "pairs AS (SELECT a.week, a.word, a.c, coalesce(b.c, 0) AS p, t.t AS c_all, u.t AS p_all FROM counts a "
+    "JOIN totals t ON t.week = a.week JOIN totals u ON u.week = a.week - 7 "
+    "LEFT JOIN counts b ON b.week = a.week - 7 AND b.word = a.word), "
+    "shares AS (SELECT *, (c + p) / (c_all + p_all) AS s FROM pairs WHERE c::HUGEINT * p_all > p::HUGEINT * c_all), "
+    "scores AS (SELECT *, 2 * (c * ln(c / (c_all * s)) + CASE WHEN p = 0 THEN 0 ELSE p * ln(p / (p_all * s)) END) "
+    "AS score FROM shares) SELECT week, row_number() OVER (PARTITION BY week ORDER BY round(score, 9) DESC, word)::INT AS rank, "
+    "word, c AS count, p AS previous_count, score FROM scores QUALIFY rank <= 20"
+)
+
 ENCODE_PREFIXED_RECORDS_SQL = (
     f"WITH {_RECORDS}, {_DECODED} SELECT \"partition\", \"offset\", encode(key) AS key, "
     "encode('Transformed in Kafka Streams: ' || coalesce(value, 'null')) AS value FROM decoded"
@@ -405,6 +443,8 @@ REFERENCE_SQL = {
     "consumer_lag": CONSUMER_LAG_SQL,
     "records_to_replay": RECORDS_TO_REPLAY_SQL,
     "consumer_group_summary": CONSUMER_GROUP_SUMMARY_SQL,
+    "processing_delays": PROCESSING_DELAYS_SQL,
+    "broken_words": BROKEN_WORDS_SQL,
     "next_committed_offsets": NEXT_COMMITTED_OFFSETS_SQL,
     "compact_output_log": COMPACT_OUTPUT_LOG_SQL,
     "decode_output_log": DECODE_OUTPUT_LOG_SQL,

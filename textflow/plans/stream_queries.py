@@ -97,14 +97,6 @@ def word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     return final_counts(spark, f"{base}/out")
 
 
-def count_update_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Every update the streaming word count emitted, with its micro-batch."""
-    base = _run_word_count(spark, folder)
-    return spark.read.parquet(f"{base}/out").select(
-        F.col("batch_id").cast("long").alias("batch_id"), "word", "count", "value"
-    )
-
-
 def read_count_state(spark: SparkSession, folder: str) -> DataFrame:
     """The count table read from the streaming word count's state."""
     base = _run_word_count(spark, folder)
@@ -148,16 +140,3 @@ def changelog_stream_to_table(spark: SparkSession, folder: str) -> DataFrame:
     ).awaitTermination()
     # The table as the stream's state holds it.
     return read_changelog_state(spark, f"{base}/checkpoint").select("word", "count")
-
-
-def approx_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The heaviest words of the stream with their estimated counts, as of the
-    last micro-batch."""
-    base = scratch_path(spark, "approx-word-count")
-    jobs.approx_word_count_stream(
-        _input(spark, folder), f"{base}/out",
-        f"{base}/checkpoint",
-        ALL_AVAILABLE,
-        state_partitions=_state_partitions(spark),
-    ).awaitTermination()
-    return jobs.read_top_words(spark, f"{base}/out")

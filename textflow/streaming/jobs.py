@@ -47,6 +47,7 @@ from textflow.schemas import RECORD_ID
 from textflow.session import ROCKSDB_PROVIDER
 from textflow.sources.sinks import completed_batches, folder_exists, write_batch_once
 from textflow.sources.topic import distinct_records
+from textflow.streaming.state import read_changelog_entries
 
 Trigger = dict[str, object]
 
@@ -445,6 +446,55 @@ def changelog_table_stream(
         return w.start()
 
 
+def changelog_updates_stream(
+    source: DataFrame,
+    sink: str,
+    checkpoint: str,
+    trigger: Trigger | None = None,
+    *,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Follows a count changelog topic and writes what each micro-batch changed
+    in the table of latest counts, to ``sink/batch_id=N``.
+
+    One row (word, topic, partition, count, deleted) per entry that is not as it
+    was before the micro-batch: added, removed (``deleted``, with a null count)
+    or with another count. Repeated totals, and entries that come and go within
+    a micro-batch, give no row. The table before is read from the checkpointed
+    state of the micro-batch before, so a replayed micro-batch finds the same.
+    """
+    use_rocksdb_state(source.sparkSession)
+    events = changelog_ops.decode_changelog(source).where("kind <> 'invalid'")
+    latest = changelog_ops.latest_in_partition(events)
+    key = ["word", "topic", "partition"]
+
+    def write(touched: DataFrame, batch_id: int) -> None:
+        # Evaluated once: it is the step that moves the state on.
+        touched = touched.select(*key, "deleted", F.when(~F.col("deleted"), F.col("count")).alias("count")).persist()
+        try:
+            if batch_id:
+                state = read_changelog_entries(touched.sparkSession, checkpoint, batch_id=batch_id - 1)
+                # Only touched entries matter, and they are the smaller side.
+                known = state.where("NOT deleted").join(touched.select(*key), key, "left_semi")
+                before = known.select(*key, F.col("count").alias("before"))
+            else:
+                before = touched.limit(0).select(*key, F.col("count").alias("before"))
+            changed = touched.join(before, key, "left").where(~F.col("count").eqNullSafe(F.col("before")))
+            write_batch_once(changed.select(*key, "count", "deleted"), f"{sink}/batch_id={batch_id}")
+        finally:
+            touched.unpersist()
+
+    w = (
+        latest.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+    )
+    if trigger:
+        w = w.trigger(**trigger)
+    with _start_settings(source.sparkSession, state_partitions):
+        return w.start()
+
+
 def read_changelog_table(spark: SparkSession, sink: str) -> DataFrame:
     """The table kept by ``changelog_table_stream``: (word, count, partition,
     offset) per word whose latest event is an update."""

@@ -54,11 +54,13 @@ _CHANGELOG_BUFFER = (
 )
 
 
-def read_changelog_state(
+def read_changelog_entries(
     spark: SparkSession, checkpoint: str, *, batch_id: int | None = None
 ) -> DataFrame:
-    """(word, count, partition, offset): the table a ``changelog_table_stream``
-    holds in its state, read from its checkpoint without the emitted batches.
+    """(word, topic, partition, offset, timestamp, count, deleted): the latest
+    update or tombstone of each word in each topic partition, as the state of a
+    stream over a count changelog holds it after the last committed micro-batch,
+    or after ``batch_id``.
     """
     reader = spark.read.format("statestore").option(
         "operatorId", str(_aggregation_operator(spark, checkpoint))
@@ -71,9 +73,17 @@ def read_changelog_state(
         "bigint", "timestamp", "bigint", "bigint", "bigint", "boolean", "bigint"
     ]:
         raise ValueError(f"unexpected changelog state layout in {checkpoint}")
-    latest = state.select(
+    return state.select(
         "key.word", "key.topic", "key.partition", F.col("value").cast(_CHANGELOG_BUFFER).alias("v")
     ).select(
         "word", "topic", "partition", "v.offset", "v.timestamp", "v.count", "v.deleted"
     )
-    return resolve_partitions(latest)
+
+
+def read_changelog_state(
+    spark: SparkSession, checkpoint: str, *, batch_id: int | None = None
+) -> DataFrame:
+    """(word, count, partition, offset): the table a ``changelog_table_stream``
+    holds in its state, read from its checkpoint without the emitted batches.
+    """
+    return resolve_partitions(read_changelog_entries(spark, checkpoint, batch_id=batch_id))
