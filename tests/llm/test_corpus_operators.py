@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from textflow.llm.bpe import decode, encode, read_ranks
+from textflow.llm.bpe import decode, encode, piece_starts, read_ranks
 from textflow.llm.components import connected_components
 from textflow.llm.exact_dedup import exact_duplicates, merge_counts, pack_filter, unpack_filter
 from textflow.llm.language import learn_languages, predict_language
@@ -71,6 +71,23 @@ def test_tokens_equal_the_library_and_decode_to_the_text(docs, empty):
     assert encode(empty, ranks).count() == 0
 
 
+def test_letters_and_numbers_of_all_scripts_equal_the_library():
+    every = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    text = "".join(f"a{c}1{c}" for c in every)
+    ranks = {bytes([b]): b for b in range(256)}
+    chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    cuts = np.flatnonzero(piece_starts(chars, np.arange(len(chars)) == 0))
+    # The library tells where its pieces start through a pattern for each class.
+    letters, numbers = (
+        set(bytes(tiktoken.Encoding("test", pat_str=p, mergeable_ranks=ranks, special_tokens={}).encode_ordinary("".join(every))).decode())
+        for p in (r"\p{L}", r"\p{N}")
+    )
+    starts = set(cuts.tolist())
+    for i, c in enumerate(every):
+        assert (4 * i + 1 not in starts) == (c in letters), hex(ord(c))
+        assert (4 * i + 3 not in starts) == (c in numbers), hex(ord(c))
+
+
 def test_quotient_filters_merge_without_loss():
     rng = np.random.default_rng(1)
     values = rng.integers(0, 1 << 58, 3000, np.uint64)
@@ -159,6 +176,15 @@ def test_licence_phrases_and_notices(docs, empty):
     notice += " to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"
     held = scan_licences(docs.limit(1).select(F.lit(notice).alias("text"))).first()
     assert [n.label for n in held.notices] == ["mit"] and held.phrases == []
+    commons = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    names = {
+        "": "cc-by", "-NonCommercial": "cc-by-nc", "-ShareAlike": "cc-by-sa", "-NoDerivatives": "cc-by-nd",
+        "-NonCommercial-ShareAlike": "cc-by-nc-sa", "-NonCommercial-NoDerivatives": "cc-by-nc-nd", "-Non-Commercial": "cc-by-nc",
+    }
+    texts = [commons.format(name) for name in names] + [f"{commons.format('-NonCommercial')} x {commons.format('')}"]
+    found = scan_licences(docs.limit(1).select(F.explode(F.array(*map(F.lit, texts))).alias("text"))).collect()
+    labels = {r.text: sorted({n.label for n in r.notices}) for r in found}
+    assert [labels[t] for t in texts] == [*[[label] for label in names.values()], ["cc-by", "cc-by-nc"]]
     word = docs.limit(1).select(F.lit("see gplv3 there").alias("text"))
     assert [tuple(p) for p in scan_licences(word, phrases={"gplv3": "gpl"}).first().phrases] == [(1, "gpl")]
     assert scan_licences(empty).count() == 0
@@ -184,6 +210,10 @@ def test_shards_are_numbered_and_grow_without_other_moves(spark, docs, empty):
         assert own == list(range(len(own))) and 380 < len(own) < 620
     moved = [r for r in found if r.grown != r.shard]
     assert {r.grown for r in moved} == {8} and 350 < len(moved) < 550
+    # Columns named like those of the computation stay.
+    named = docs.select("doc_id", *[F.lit(7).alias(c) for c in ("_block", "_base", "_row")])
+    kept = assign_shards(named, tree)
+    assert {*kept.columns} == {*named.columns, "shard", "slot"} and kept.where("_row = 7 AND _base = 7").count() == len(TEXTS)
     assert assign_shards(docs, tree).count() == len(TEXTS) and assign_shards(empty, tree).count() == 0
 
 
@@ -217,5 +247,14 @@ def test_neighbours_find_nearly_all_that_brute_force_finds(spark):
         assert [r for r, _, _ in own] == list(range(1, 11))
         assert all(abs(s - apart[v]) < 1e-12 for _, v, s in own)
         hits += len(set(want) & {v for _, v, _ in own})
+    # Ids in a row within each group of near vectors.
+    centres = np.repeat(rng.normal(size=(20, 8)) * 50, 100, 0)
+    points = centres + rng.normal(size=centres.shape)
+    grouped = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    near = nearest_neighbours(grouped, grouped.where("vec_id % 40 = 0")).collect()
+    apart = np.sqrt(((points[::40, None] - points[None]) ** 2).sum(2))
+    apart[np.arange(50), np.arange(0, 2000, 40)] = np.inf
+    want = {(40 * q, int(v)) for q, row in enumerate(apart.argsort(1)[:, :10]) for v in row}
+    assert len(want & {(r.query_id, r.vec_id) for r in near}) >= 0.9 * len(want)
     assert hits >= 0.95 * 150 and {r.query_id for r in found} == set(range(0, 1500, 100))
     assert nearest_neighbours(table.limit(0), table.limit(0)).count() == 0

@@ -14,13 +14,13 @@ from __future__ import annotations
 import base64
 import os
 import sys
-import unicodedata
 from array import array
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -40,9 +40,11 @@ SHORT_ENDINGS = ("s", "t", "m", "d")
 LONG_ENDINGS = ("re", "ve", "ll")
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
-# Characters per block of the prefix scan, and pieces held in the lookup.
+# Characters per block of the prefix scan, and the memory that the lookup of
+# pieces may take: each piece takes about PIECE_BYTES besides its characters.
 _BLOCK = 512
-CACHED_PIECES = 400_000
+CACHED_BYTES, PIECE_BYTES = 64 << 20, 200
+_BYTES = {bytes([b]): b for b in range(256)}
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -97,11 +99,17 @@ def _growing(functions: dict):
 
 @lru_cache(maxsize=1)
 def _character_classes() -> np.ndarray:
-    """LETTER, NUMBER, SYMBOL or BLANK of every code point."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.fromiter(
-        (kinds.get(unicodedata.category(chr(c))[0], SYMBOL) for c in range(sys.maxunicode + 1)), np.uint8
-    )
+    """LETTER, NUMBER, SYMBOL or BLANK of every code point.
+
+    Python and the tokenizer library may follow different versions of Unicode,
+    so the library itself tells its letters and numbers: an encoding of single
+    bytes returns just what its pattern matches."""
+    every = "".join(chr(c) for c in range(sys.maxunicode + 1) if not 0xD800 <= c < 0xE000)
+    table = np.full(sys.maxunicode + 1, SYMBOL, np.uint8)
+    for pattern, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER)):
+        found = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=_BYTES, special_tokens={})
+        text = bytes(found.encode_ordinary(every)).decode()
+        table[np.frombuffer(text.encode("utf-32-le"), np.uint32)] = kind
     table[WHITE_SPACE] = BLANK
     return table
 
@@ -186,10 +194,12 @@ class _Pieces(dict):
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.ranks, self.tokens, self.first = ranks, array("i"), array("q", [0])
+        self.bytes = 0
 
     def __missing__(self, piece: str) -> int:
         self.tokens.extend(merge_pairs(piece.encode(), self.ranks))
         self.first.append(len(self.tokens))
+        self.bytes += PIECE_BYTES + 5 * len(piece)
         self[piece] = n = len(self)
         return n
 
@@ -199,7 +209,7 @@ _KNOWN: list[_Pieces] = []
 
 
 def _pieces(ranks: dict[bytes, int]) -> _Pieces:
-    if not _KNOWN or _KNOWN[0].ranks is not ranks or len(_KNOWN[0]) > CACHED_PIECES:
+    if not _KNOWN or _KNOWN[0].ranks is not ranks or _KNOWN[0].bytes > CACHED_BYTES:
         _KNOWN[:] = [_Pieces(ranks)]
     return _KNOWN[0]
 

@@ -44,10 +44,22 @@ TEMPLATES = [
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
 ]
+# The Creative Commons licences: what follows "Attribution" in their names.
+COMMONS = {
+    "cc-by": [""],
+    "cc-by-sa": ["-ShareAlike", "-Share Alike"],
+    "cc-by-nd": ["-NoDerivatives", "-NoDerivs", "-No Derivatives"],
+    "cc-by-nc": ["-NonCommercial", "-Non-Commercial"],
+    "cc-by-nc-sa": ["-NonCommercial-ShareAlike", "-Non-Commercial-Share Alike"],
+    "cc-by-nc-nd": ["-NonCommercial-NoDerivatives", "-NonCommercial-NoDerivs", "-Non-Commercial-No Derivatives"],
+}
+for _label, _terms in COMMONS.items():
+    TEMPLATES.append((_label, f"Licensed under {_label.upper().replace('CC-', 'CC ')} 4.0"))
+    for _term in _terms:
+        TEMPLATES.append(
+            (_label, f"This work is licensed under a Creative Commons Attribution{_term} 4.0 International License")
+        )
 
 # Shortest run of template words that joins a chain, the most file words
 # between two runs of a chain, and the share of a template that must be covered.
@@ -155,8 +167,8 @@ class LicenceAutomaton:
             yield place, state, length
 
     def scan(self, text: list[bytes]) -> dict:
-        """``phrases``: (start, label) of every phrase; ``covers``: per template
-        found, the largest share of its words that a chain covers."""
+        """``phrases``: (start, label) of every phrase; ``chains``: (words covered,
+        template, first place, last place) of every chain of template runs."""
         found, long = [], []
         for place, state, length in self.runs(text):
             for p, size in self.phrases[state]:
@@ -166,19 +178,35 @@ class LicenceAutomaton:
                 if long and long[-1][0] == place - 1 and long[-1][2] == length - 1:
                     long.pop()  # the same run, one word longer
                 long.append((place, state, length))
-        chains: dict[int, tuple[int, int, int]] = {}
-        covers: dict[int, float] = {}
+        chains: dict[int, tuple[int, int, int, int]] = {}
+        done = []
         for place, state, length in long:
             for t, end in self.ends[state].items():
-                covered, last_place, last_end = chains.get(t, (0, -1, 0))
+                covered, first, last_place, last_end = chains.get(t, (0, 0, -1, 0))
                 fresh = min(length, end - last_end, place - last_place)
                 if covered and fresh > 0 and place - length - last_place <= MOST_GAP:
                     covered += fresh
                 else:
-                    covered = length
-                chains[t] = covered, place, end
-                covers[t] = max(covers.get(t, 0.0), min(1.0, covered / self.sizes[t]))
-        return {"phrases": found, "covers": covers}
+                    if covered:
+                        done.append((covered, t, first, last_place))
+                    covered, first = length, place - length + 1
+                chains[t] = covered, first, place, end
+        done += [(covered, t, first, last) for t, (covered, first, last, _) in chains.items()]
+        return {"phrases": found, "chains": done}
+
+    def notices(self, chains: Sequence[tuple[int, int, int, int]]) -> dict[int, float]:
+        """Per template that is present, the largest share of its words that a
+        chain covers. Variants of a notice share most words, so a stretch of text
+        counts for the template of which it holds the most words."""
+        present: dict[int, float] = {}
+        owner: dict[int, str] = {}  # label of each word's template
+        for covered, t, first, last in sorted(chains, key=lambda c: (-c[0], self.sizes[c[1]], c[1])):
+            share = min(1.0, covered / self.sizes[t])
+            label, span = self.labels[t], range(first, last + 1)
+            if share >= LEAST_COVER and all(owner.get(i, label) == label for i in span):
+                owner.update(dict.fromkeys(span, label))
+                present[t] = max(share, present.get(t, 0.0))
+        return present
 
 
 def scan_licences(
@@ -205,11 +233,11 @@ def scan_licences(
             for text in texts.cast(pa.large_binary()).to_pylist():
                 text = words(text or b"")
                 scan = automaton.scan(text)
-                notices = [
-                    {"label": automaton.labels[t], "cover": c} for t, c in scan["covers"].items() if c >= LEAST_COVER
-                ]
+                present = automaton.notices(scan["chains"])
+                notices = [{"label": automaton.labels[t], "cover": c} for t, c in present.items()]
+                cover = max((min(1.0, n / automaton.sizes[t]) for n, t, _, _ in scan["chains"]), default=0.0)
                 spoken = [{"start": s, "label": label} for s, label in sorted(scan["phrases"])]
-                rows.append((len(text), spoken, notices, 1.0 if spoken else max(scan["covers"].values(), default=0.0)))
+                rows.append((len(text), spoken, notices, 1.0 if spoken else cover))
             spoken_type = pa.list_(pa.struct([("start", pa.int64()), ("label", pa.string())]))
             notice_type = pa.list_(pa.struct([("label", pa.string()), ("cover", pa.float64())]))
             types = [pa.int64(), spoken_type, notice_type, pa.float64()]

@@ -2,10 +2,12 @@
 
 Each source gets a target number of words. Among all document rates that meet
 the targets, entropy balancing takes those that stay closest to taking every
-document once. They have the form ``exp(dual * feature)``, with one dual value
-per source, found by Newton's method on the sums of all documents. The feature
-grows slowly with length: a source that shrinks keeps more of its short
-documents, and so more documents for the same words. Rates are then rounded to
+document once: with sizes s and rates r, it minimises the sum of
+``s ** 0.9 * (r * log(r) - r + 1)`` under ``sum(s * r) = target``. A departure
+weighs nearly as much as the words that it concerns. The solution has the form
+``r = exp(dual * s ** 0.1)``, with one dual value per source, found by Newton's
+method on the sums of all documents. A source that shrinks keeps more of its
+short documents, and so more documents for the same words. Rates are then rounded to
 copies along the documents in order of length, which keeps every source within
 about its longest document of the target.
 """
@@ -24,7 +26,8 @@ from textflow.session import checkpoint_root
 # Most copies of a document, and the weights that sources get in turn.
 MOST_COPIES = 3
 WEIGHTS = (1, 2, 3)
-# The feature is size ** LENGTH_POWER; 0 would treat all lengths alike.
+# The feature is size ** LENGTH_POWER, and entropy is weighted by the size to the
+# power of 1 - LENGTH_POWER; 0 would treat all lengths alike.
 LENGTH_POWER = 0.1
 # Length classes per doubling: rates are equal within a class.
 CLASSES_PER_DOUBLING = 8
@@ -111,6 +114,8 @@ def mix_sources(
 
     ``size`` gives a document's length; null counts as 0, and documents of
     length 0 are taken once. The same documents always give the same copies.
+    Rows that repeat both id and size take their copies in any order. Ids may
+    repeat or be null. Columns that ``size`` doesn't use are ignored.
     """
     checkpoint_root(docs.sparkSession)
     doubling = F.floor(F.log2("size") * CLASSES_PER_DOUBLING)

@@ -2,8 +2,9 @@
 
 Each shard of the vectors gets a hierarchical navigable small-world graph. Its
 layers are flat arrays of neighbour numbers, and every layer holds a prefix of
-the same rows, the upper ones fewer. Rows are inserted and queries are
-answered many at a time. The graphs are written once; then blocks of queries
+the same rows, the upper ones fewer. Rows are inserted in hashed order, so that
+groups of near vectors with ids in a row still form one graph. Rows are inserted
+and queries are answered many at a time. The graphs are written once; then blocks of queries
 visit every shard, and the best results of all shards are merged.
 """
 
@@ -180,7 +181,7 @@ def nearest_neighbours(
     shard = F.pmod(F.xxhash64("v"), F.col("shards")).cast("int")
 
     def build(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("first", "ascending")])
+        group = group.sort_by([("order", "ascending")])
         points = np.array(group.column("v").to_pylist())
         layers = Graph(points).layers
         return pa.table(
@@ -195,7 +196,7 @@ def nearest_neighbours(
 
     graphs = (
         distinct.join(F.broadcast(counts), "length")
-        .select("length", shard.alias("shard"), "v", "ids", F.array_min("ids").alias("first"))
+        .select("length", shard.alias("shard"), "v", "ids", F.xxhash64("v", F.lit("order")).alias("order"))
         .groupBy("length", "shard")
         .applyInArrow(build, "length int, shard int, points binary, ids array<array<long>>, layers array<binary>")
         .checkpoint()

@@ -15,7 +15,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textflow.llm.arrays import quoted
+from textflow.llm.arrays import quoted, unused_names
+from textflow.operators.joins import join_small
 
 # region -> rack -> shard -> weight
 Tree = Mapping[str, Mapping[str, Mapping[int, float]]]
@@ -97,18 +98,11 @@ def assign_shards(
     """
     key = F.col(quoted(key_col))
     block = F.pmod(F.xxhash64(key, F.lit("block")), F.lit(blocks)).cast("int")
-    counts = (
-        rows.select(shard_of(key, tree).alias("shard"), block.alias("_block"))
-        .groupBy("shard", "_block")
-        .agg(F.count("*").alias("_n"))
-    )
-    before = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    bases = counts.select("shard", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    numbered = rows.withColumns({"shard": shard_of(key, tree), "_block": block}).withColumn(
-        "_row", F.row_number().over(Window.partitionBy("shard", "_block").orderBy(key))
-    )
-    return (
-        numbered.join(F.broadcast(bases), ["shard", "_block"])
-        .withColumn("slot", F.col("_base") + F.col("_row") - 1)
-        .drop("_block", "_base", "_row")
+    own, base, row = unused_names(rows, "_block", "_base", "_row")
+    counts = rows.select(shard_of(key, tree).alias("shard"), block.alias(own)).groupBy("shard", own).agg(F.count("*").alias("n"))
+    before = Window.partitionBy("shard").orderBy(own).rowsBetween(Window.unboundedPreceding, -1)
+    bases = counts.select("shard", own, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(base))
+    numbered = rows.withColumns({"shard": shard_of(key, tree), own: block}).withColumn(
+        row, F.row_number().over(Window.partitionBy("shard", own).orderBy(key))
     )
+    return join_small(numbered, bases, ["shard", own]).withColumn("slot", F.col(base) + F.col(row) - 1).drop(own, base, row)
