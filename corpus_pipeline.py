@@ -1,16 +1,22 @@
 """The training-corpus pipeline: from raw documents to a tokenized mix.
 
 Each stage takes (spark, docs, folder) and returns the documents for the next
-one, with the columns of ``documents``; the last returns tokens. ``run`` writes
-each stage's result to the shared scratch folder, so that a lost executor never
-costs more than the present stage.
+one, with the same columns; the last returns tokens. Columns other than doc_id,
+text, lang and source may have any names and stay with their document. An empty
+table stays empty, and texts may be of any length. ``run`` writes each stage's
+result to the shared scratch folder, so that a lost executor never costs more
+than the present stage, and removes it once the next result is there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textflow.llm.arrays import quoted
 from textflow.llm.bpe import encode
 from textflow.llm.exact_dedup import digests, exact_duplicates
 from textflow.llm.language import learn_languages, predict_language
@@ -18,8 +24,27 @@ from textflow.llm.mixing import mix_sources
 from textflow.llm.near_dedup import near_duplicates
 from textflow.llm.queries import documents, vocabulary, word_count
 from textflow.session import scratch_path
+from textflow.sources.sinks import discard
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+COLUMNS = ("doc_id", "text", "lang", "source")
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """Lets a stage see COLUMNS, and all other columns as one struct, ``others``,
+    so that no helper column of a stage can meet one of the same name."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        others = [c for c in docs.columns if c not in COLUMNS]
+        packed = docs.select(*COLUMNS, F.struct(F.lit(True), *[F.col(quoted(c)) for c in others]).alias("others"))
+        kept = stage(spark, packed, folder)
+        return kept.select(*[F.col(c) if c in COLUMNS else F.col("others")[c].alias(c) for c in docs.columns])
+
+    return run_stage
 
 
+@keeps_columns
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents without a letter (or without a text) and fills in missing
     labels. The labelled documents teach the rest; if there are none, every
@@ -32,6 +57,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
+@keeps_columns
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group with equal texts, also where ids are
     repeated or null."""
@@ -41,6 +67,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
+@keeps_columns
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near copies: texts whose five-word
     shingles overlap by 80% or more. Ids may be repeated or null."""
@@ -49,6 +76,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row", "doc_id", "text"]).select(docs.columns)
 
 
+@keeps_columns
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops and repeats documents so that the sources have their target sizes.
     Ids may be repeated or null."""
@@ -75,9 +103,12 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Applies all stages to the documents in ``folder``; returns the tokens."""
-    docs = documents(spark, folder)
+    docs, before = documents(spark, folder), None
     for name, stage in STAGES:
         path = scratch_path(spark, f"corpus-{name}")
         stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before:
+            discard(spark, before)
+        before = path
     return docs

@@ -1,5 +1,8 @@
 """The pipeline's stages on small tables."""
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -42,3 +45,21 @@ def test_repeated_rows_and_null_ids(spark):
     assert sorted((r.doc_id or 0, r.text) for r in mixed) == sorted((i or 0, t) for i, t, _ in rows)
     languages = corpus_pipeline.identify_languages(spark, docs, "")
     assert languages.count() == len(rows)
+
+
+# Columns named like helpers of the operators, and one with a dot.
+CLASHES = {"score": -7.0, "lang_pred": "x", "fingerprint": 3, "text_sha256": "y", "_row": 4, "_copies": 5, "_copy": 6, "size": 8, "a.b": 9}
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
+def test_stages_keep_other_columns_and_take_odd_tables(spark, name, stage):
+    # Made up for the test: a very long text, and one word without any space.
+    rows = [(1, "word and more " * 40_000, "en"), (2, "x" * 300_000, None), (3, "a few words", "de")]
+    docs = table(spark, rows).withColumns({c: F.lit(v) for c, v in CLASHES.items()})
+    kept = stage(spark, docs, "")
+    assert kept.schema.names == docs.schema.names
+    found = kept.collect()
+    assert {r.doc_id for r in found} == {1, 2, 3} if name != "mixing" else found
+    assert all(r[c] == v for r in found for c, v in CLASHES.items())
+    assert {(r.doc_id, r.text) for r in found} <= {(i, t) for i, t, _ in rows}
+    assert stage(spark, docs.limit(0), "").collect() == []
