@@ -6,7 +6,7 @@ import pytest
 
 from helpers import bag, duckdb_on, sql_rows
 from textflow.plans import queries, stream_queries
-from textflow.plans.reference_sql import REFERENCE_SQL, TRENDING_WORDS_SQL
+from textflow.plans.reference_sql import PHRASE_CANDIDATES_SQL, REFERENCE_SQL, TRENDING_WORDS_SQL
 
 STREAMING = {
     "prefix_stream",
@@ -56,6 +56,14 @@ def test_trending_words_equal_reference_sql(spark, connections):
         assert [r[5] for r in found] == pytest.approx([r[5] for r in want])
 
 
+def test_phrase_candidates_equal_reference_sql(spark, connections):
+    for folder, con in connections.items():
+        want = sorted(con.execute(PHRASE_CANDIDATES_SQL).fetchall())
+        found = sorted(map(tuple, queries.phrase_candidates(spark, folder).collect()))
+        assert want and [r[:3] for r in found] == [r[:3] for r in want]
+        assert [r[3] for r in found] == pytest.approx([r[3] for r in want])
+
+
 def test_duckdb_repair_matches_python_decoder():
     """The DuckDB expression the reference SQL decodes with gives exactly
     Python's U+FFFD replacement, on made-up byte strings of every kind."""

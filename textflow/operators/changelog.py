@@ -140,3 +140,20 @@ def reconcile_counts(store: DataFrame, topic_counts: DataFrame) -> DataFrame:
     return s.join(t, "word", "full_outer").where(
         ~F.col("store_count").eqNullSafe(F.col("topic_count"))
     )
+
+
+# Keys that the word count can have written; the topic's other keys are not its own.
+COUNTED_WORD = r"\A[a-z0-9_]*\z"
+
+
+def count_corrections(log: DataFrame, exact: DataFrame) -> DataFrame:
+    """(word, published_count, count) of each word whose latest count in the
+    changelog ``log`` differs from ``exact`` (word, count); an absent or deleted
+    word counts 0."""
+    published = latest_per_word(decode_changelog(log).where(F.col("word").rlike(COUNTED_WORD)))
+    both = reconcile_counts(published, exact)
+    return both.select(
+        "word",
+        F.coalesce("store_count", F.lit(0)).cast("long").alias("published_count"),
+        F.coalesce("topic_count", F.lit(0)).cast("long").alias("count"),
+    )

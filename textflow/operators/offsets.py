@@ -190,3 +190,22 @@ def group_summary(commits: DataFrame, records: DataFrame) -> DataFrame:
         F.sum("pending_records").cast("long").alias("pending_records"),
     )
     return per_group.join(last, "group_id", "left")
+
+
+def moved_commits(commits: DataFrame, restored: DataFrame) -> DataFrame:
+    """The current position of each group in a renumbered log: (group_id, topic,
+    partition, committed_offset).
+
+    ``restored`` holds each record with its ``offset``, gapless from 0, and its
+    ``old_offset``. A group gets the number of records below its old position, so
+    it next reads the same record. A position out of range becomes 0.
+    """
+    old = restored.select("topic", "partition", F.col("old_offset").alias("offset"))
+    current = latest_commits(commits).select(*_POSITION_KEY)
+    left = pending_records(group_positions(commits, old), old)
+    # A group without a valid position has all records before it.
+    return (
+        current.join(left, _POSITION_KEY, "left")
+        .join(log_end_offsets(restored), ["topic", "partition"], "left")
+        .select(*_POSITION_KEY, F.coalesce(F.col("log_end_offset") - F.col("pending_records"), F.lit(0)).alias("committed_offset"))
+    )

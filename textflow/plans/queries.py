@@ -10,12 +10,14 @@ session's checkpoint root and return what was written, read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from textflow.functions.text import encode_text
 from textflow.operators import changelog as changelog_ops
 from textflow.operators import delays, inspect, offsets, sketches, vocabulary, words
-from textflow.plans import jobs
+from textflow.plans import jobs, repairs
 from textflow.schemas import ENVELOPE, RECORD_ID
 from textflow.session import scratch_path
 from textflow.sources.sinks import read_table, replace_table
@@ -134,6 +136,16 @@ def broken_words(spark: SparkSession, folder: str) -> DataFrame:
     return vocabulary.broken_words(_decoded(spark, folder, "value"))
 
 
+def phrase_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbouring words that occur together more often than by chance."""
+    return vocabulary.phrase_candidates(_decoded(spark, folder, "value"))
+
+
+def likely_misspellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Words one edit away from a far more frequent word, with that word."""
+    return vocabulary.likely_misspellings(_decoded(spark, folder, "value"))
+
+
 def word_count_by_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each lower-case word in each topic partition."""
     return words.count_words(_lower_words(spark, folder), "topic", "partition")
@@ -257,6 +269,33 @@ def late_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# --- mending topics -----------------------------------------------------------
+
+
+def erase_record_keys(spark: SparkSession, folder: str, keys: Sequence[str] = ("sess-00000000c0",)) -> DataFrame:
+    """Erases the records of some keys from the stored log; returns the count
+    updates and deletes sent for the words they held."""
+    base = scratch_path(spark, "erased-keys")
+    repairs.erase_keys(text_log(spark, folder), keys, f"{base}/log", f"{base}/updates")
+    return spark.read.parquet(f"{base}/updates").select("word", "erased_count", "count", "value")
+
+
+def repair_published_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Recounts the input and appends a correction to the output topic for every
+    word whose published count is wrong; returns the corrections."""
+    sink = scratch_path(spark, "count-corrections")
+    repairs.correct_counts(text_log(spark, folder), output_log(spark, folder), sink)
+    return spark.read.parquet(sink).select("word", "published_count", "count", "value")
+
+
+def restore_text_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The input topic written to a new log with offsets from 0, and every group's
+    position moved along; returns the new log."""
+    base = scratch_path(spark, "restored-log")
+    repairs.restore_topic(text_log(spark, folder), offset_commits(spark, folder), f"{base}/log", f"{base}/commits")
+    return spark.read.parquet(f"{base}/log")
+
+
 # --- consumer positions -------------------------------------------------------
 
 

@@ -414,6 +414,59 @@ TRACED_WORD_TOTALS_SQL = f"{_COUNTS} SELECT word, count, count AS lines FROM cou
 
 LATEST_WORD_COUNTS_SQL = f"WITH {_TOPIC_COUNTS} SELECT word, count FROM topic_counts"
 
+ERASE_RECORD_KEYS_SQL = (
+    f"WITH {_RECORDS}, decoded AS (SELECT topic, \"partition\", \"offset\", key, {repaired_text('value')} AS value "
+    f"FROM records), {_occurrences(True)}, counts AS (SELECT word, "
+    "count(*) FILTER (WHERE key IS NOT DISTINCT FROM encode('sess-00000000c0')) AS erased_count, "
+    "count(*) FILTER (WHERE key IS DISTINCT FROM encode('sess-00000000c0')) AS count FROM occurrences GROUP BY word) "
+    "SELECT word, erased_count, count, CASE WHEN count > 0 THEN unhex(lpad(hex(count), 16, '0')) END AS value "
+    "FROM counts WHERE erased_count > 0"
+)
+
+REPAIR_PUBLISHED_COUNTS_SQL = (
+    f"{_COUNTS}, {_TOPIC_COUNTS}, own AS (SELECT * FROM topic_counts WHERE regexp_full_match(word, '[a-z0-9_]*')), "
+    "joined AS (SELECT coalesce(p.word, c.word) AS word, coalesce(p.count, 0) AS published_count, "
+    "coalesce(c.count, 0) AS count FROM own p FULL OUTER JOIN counts c ON p.word = c.word) "
+    "SELECT word, published_count, count, CASE WHEN count > 0 THEN unhex(lpad(hex(count), 16, '0')) END AS value "
+    "FROM joined WHERE published_count <> count"
+)
+
+RESTORE_TEXT_LOG_SQL = (
+    f"WITH {_RECORDS} SELECT key, value, topic, \"partition\", row_number() OVER (PARTITION BY topic, \"partition\" "
+    "ORDER BY \"offset\") - 1 AS \"offset\", \"timestamp\", timestampType, \"offset\" AS old_offset FROM records"
+)
+
+_FULL_WORDS = (
+    f"{_RECORDS}, {_DECODED}, texts AS (SELECT list_filter(regexp_extract_all({_lower('value')}, "
+    "'[\\p{L}\\p{M}\\p{N}_]+'), lambda w: regexp_matches(w, '[\\p{L}\\p{N}]')) AS ws FROM decoded WHERE value IS NOT NULL)"
+)
+
+PHRASE_CANDIDATES_SQL = (
+    f"WITH {_FULL_WORDS}, places AS (SELECT ws, unnest(range(1, len(ws))) AS i FROM texts), "
+    "pairs AS (SELECT ws[i] AS first_word, ws[i + 1] AS second_word, count(*) AS count FROM places GROUP BY ALL), "
+    "totals AS (SELECT *, sum(count) OVER () AS n, sum(count) OVER (PARTITION BY first_word) AS f, "
+    "sum(count) OVER (PARTITION BY second_word) AS s FROM pairs) "
+    "SELECT first_word, second_word, count, (count * n)::DOUBLE / (f * s)::DOUBLE AS lift FROM totals "
+    "WHERE count >= 5 AND count * n > f * s"
+)
+
+# Compares every word with every word that is frequent enough.
+LIKELY_MISSPELLINGS_SQL = (
+    f"WITH {_FULL_WORDS}, found AS (SELECT unnest(ws) AS word FROM texts), "
+    "counts AS (SELECT word, count(*) AS count, length(word) AS n FROM found "
+    "WHERE regexp_full_match(word, '[\\p{L}\\p{M}]{5,}') GROUP BY word), "
+    "pairs AS (SELECT a.word, a.count, b.word AS correction, b.count AS correction_count, a.n AS n, b.n AS m "
+    "FROM counts a JOIN counts b ON b.count >= 10 * a.count AND abs(a.n - b.n) <= 1), "
+    "near AS (SELECT * FROM pairs WHERE len(list_filter(range(1, greatest(n, m) + 1), lambda i: CASE "
+    "WHEN n > m THEN left(word, i - 1) || substr(word, i + 1) = correction "
+    "WHEN n < m THEN left(correction, i - 1) || substr(correction, i + 1) = word "
+    "ELSE left(word, i - 1) = left(correction, i - 1) AND (substr(word, i + 1) = substr(correction, i + 1) OR "
+    "(substr(word, i, 1) = substr(correction, i + 1, 1) AND substr(word, i + 1, 1) = substr(correction, i, 1) "
+    "AND substr(word, i + 2) = substr(correction, i + 2))) END)) > 0) "
+    "SELECT word, count, correction, correction_count FROM near "
+    "QUALIFY row_number() OVER (PARTITION BY word ORDER BY correction_count DESC, correction) = 1"
+)
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 REFERENCE_SQL = {
     "read_text_log": READ_TEXT_LOG_SQL,
@@ -445,6 +498,10 @@ REFERENCE_SQL = {
     "consumer_group_summary": CONSUMER_GROUP_SUMMARY_SQL,
     "processing_delays": PROCESSING_DELAYS_SQL,
     "broken_words": BROKEN_WORDS_SQL,
+    "likely_misspellings": LIKELY_MISSPELLINGS_SQL,
+    "erase_record_keys": ERASE_RECORD_KEYS_SQL,
+    "repair_published_counts": REPAIR_PUBLISHED_COUNTS_SQL,
+    "restore_text_log": RESTORE_TEXT_LOG_SQL,
     "next_committed_offsets": NEXT_COMMITTED_OFFSETS_SQL,
     "compact_output_log": COMPACT_OUTPUT_LOG_SQL,
     "decode_output_log": DECODE_OUTPUT_LOG_SQL,
