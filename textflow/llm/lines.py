@@ -7,117 +7,151 @@ its band. Only what this leaves in different components is compared further,
 so a large group of near copies costs one comparison a line. Full sets decide
 every link, and one line of each component stays in the corpus.
 
-A signature sorts a line's hashes once. They lie on a ring with fixed marks,
-and each coordinate is the first hash after a mark: any hash of two lines'
-union is equally likely to come first there, as with a permutation per
-coordinate.
+Signatures and comparisons run in tasks on Arrow batches; Spark groups, joins and
+moves the lines.
 """
 
 from __future__ import annotations
 
-import random
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from textflow.llm.arrays import quoted
+from textflow.llm.arrays import add_columns, mix, quoted, slices
 from textflow.llm.components import connected_components
 from textflow.operators.joins import join_small
-from textflow.session import checkpoint_root, scratch_path
+from textflow.session import checkpoint_root, ship_package
 
 SHINGLE_CHARACTERS = 5
-COORDINATES = 60
-# Coordinates of a band, and the largest set that has such bands. A short line
-# has few hashes, so its coordinates repeat, and it needs smaller bands too. At
-# 80% similarity, 99 of 100 pairs of any length then agree in one of them.
-BANDS = ((5, None), (4, 100), (2, 20))
-
-
-def character_runs(line: Column) -> Column:
-    """The odd 64-bit hashes of a line's runs of five characters. A shorter
-    line is one run."""
-    width = 4 * SHINGLE_CHARACTERS  # bytes of a run in UTF-32
-    starts = F.sequence(F.lit(1), F.greatest(4 * F.char_length(line) - width + 1, F.lit(1)), F.lit(4))
-    # Bound as a lambda's variable, the encoded line is computed once a line.
-    return F.transform(
-        F.array(F.encode(line, "UTF-32")),
-        lambda chars: F.transform(starts, lambda at: F.xxhash64(F.substring(chars, at, F.lit(width))).bitwiseOR(F.lit(1))),
-    )[0]
+# At 80% similarity, 99 of 100 pairs of lines agree in a band.
+BANDS, BAND_ROWS = 13, 5
+# Lines that are compared with one line in the same group.
+BLOCK = 4096
+
+# Fills up a line of fewer characters; no character has this code.
+_PAD = "\U0010ffff" * (SHINGLE_CHARACTERS - 1)
+
+
+def character_runs(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, counts): the 64-bit hashes of all lines' runs of five characters,
+    and how many each line has. A shorter line is one run."""
+    texts = lines.to_pylist()
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    codes = np.frombuffer((_PAD.join(texts) + _PAD).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    factors = mix(np.arange(1, SHINGLE_CHARACTERS + 1, dtype=np.uint64)) | np.uint64(1)
+    places = len(codes) - SHINGLE_CHARACTERS + 1
+    total = np.zeros(max(places, 0), np.uint64)
+    for k, factor in enumerate(factors):
+        total += codes[k : k + places] * factor
+    # Runs that start in a line's last characters reach into the padding.
+    counts = np.maximum(lengths - len(_PAD), 1)
+    inside = np.zeros(len(total) + 1, np.int8)
+    starts = np.cumsum(lengths + len(_PAD)) - lengths - len(_PAD)
+    inside[starts] += 1
+    inside[starts + counts] -= 1
+    return mix(total[np.cumsum(inside[:-1], dtype=np.int8).view(bool)]), counts
 
 
 def line_bands(lines: DataFrame) -> DataFrame:
-    """(key, size, bands) of each row of (key, line): the size of its set, and
-    its banded signature."""
-    n = COORDINATES
-    # Marks are even and hashes are odd, which tells them apart after sorting.
-    marks = F.array(*[F.lit(-(1 << 63) + k * ((1 << 63) // n) * 2) for k in range(n)])
-    runs = lines.select("key", character_runs(F.col("line")).alias("runs"))
-    rings = runs.select("key", F.sort_array("runs").alias("ring"), F.sort_array(F.concat("runs", marks)).alias("marked"))
-    places = F.transform("marked", lambda value, place: F.when(value.bitwiseAND(F.lit(1)) == 0, place).otherwise(-1))
-    found = rings.select("key", F.size(F.array_distinct("ring")).alias("size"), "ring", F.array_remove(places, -1).alias("places"))
-    # Place minus earlier marks is the rank of the next hash; the ring closes.
-    after = F.transform("places", lambda place, mark: F.get("ring", (place - mark) % F.size("ring")))
-    rng = random.Random(5)
-    bands = []
-    for rows, most in BANDS:
-        order = rng.sample(range(n), n)
-        own = F.array(*[F.xxhash64(F.lit(rows), F.lit(b), *[F.col("least")[k] for k in order[b : b + rows]]) for b in range(0, n, rows)])
-        bands.append(own if most is None else F.when(F.col("size") <= most, own).otherwise(F.array().cast("array<bigint>")))
-    return found.select("key", "size", after.alias("least")).select("key", "size", F.concat(*bands).alias("bands"))
-
-
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    # Written as a table, which takes less room than a checkpoint's plain rows.
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Adds ``bands``, the banded MinHash signature, to each ``line``."""
+
+    def compute():
+        rng = np.random.default_rng(5)
+        spread = rng.integers(0, 1 << 32, (BANDS, BAND_ROWS, 2), np.uint32) | np.uint32(1)
+        factors = mix(np.arange(BANDS * BAND_ROWS, dtype=np.uint64)).reshape(BANDS, BAND_ROWS) | np.uint64(1)
+
+        def step(column: pa.Array) -> list[pa.Array]:
+            hashes, counts = character_runs(column)
+            short = (hashes >> np.uint64(32)).astype(np.uint32)
+            starts = np.cumsum(counts) - counts
+            bands = np.zeros((len(counts), BANDS), np.uint64)
+            for b in range(BANDS):
+                for r in range(BAND_ROWS):
+                    times, plus = spread[b, r]
+                    bands[:, b] += np.minimum.reduceat(short * times + plus, starts) * factors[b, r]
+            offsets = np.arange(0, bands.size + 1, BANDS, dtype=np.int32)
+            return [pa.ListArray.from_arrays(offsets, mix(bands).view(np.int64).ravel())]
+
+        return step
+
+    return add_columns(lines, "line", [T.StructField("bands", T.ArrayType(T.LongType()))], compute)
+
+
+def linked_with_first(groups: np.ndarray, lines: pa.Array, percent: int) -> np.ndarray:
+    """Whether each line's set overlaps enough with that of its group's first
+    line. ``groups`` numbers the groups, which lie side by side."""
+    hashes, counts = character_runs(lines)
+    # A line's number in the upper half keeps the sets apart in one sorted array.
+    rows = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
+    room = np.uint64(max(len(counts) - 1, 1).bit_length())
+    high = np.uint64(64) - room
+    low = hashes >> room
+    sets = np.unique((rows << high) | low)
+    owners = (sets >> high).astype(np.int64)
+    sizes = np.bincount(owners, minlength=len(counts))
+    first = np.searchsorted(groups, groups)
+    wanted = (first[owners].astype(np.uint64) << high) | (sets & ((np.uint64(1) << high) - np.uint64(1)))
+    found = sets[np.minimum(np.searchsorted(sets, wanted), len(sets) - 1)] == wanted
+    shared = np.bincount(owners[found], minlength=len(counts))
+    return 100 * shared >= percent * (sizes + sizes[first] - shared)
 
 
 def _links(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    # The pairs (a, b) of line keys whose sets overlap enough.
-    left = lines.select(F.col("key").alias("a"), F.col("line").alias("line_a"))
-    right = lines.select(F.col("key").alias("b"), F.col("line").alias("line_b"))
-    sets = (
-        pairs.distinct()
-        .join(right, "b")
-        .join(left, "a")
-        .select("a", "b", *[F.array_distinct(character_runs(F.col(f"line_{x}"))).alias(f"runs_{x}") for x in "ab"])
-    )
-    sizes = sets.select(
-        "a", "b", F.size(F.array_intersect("runs_a", "runs_b")).alias("shared"), (F.size("runs_a") + F.size("runs_b")).alias("both")
-    )
-    return sizes.where(F.col("shared") * (100 + percent) >= percent * F.col("both")).select("a", "b")
+    # The pairs (a, b) of line keys whose sets overlap enough. Line a moves to
+    # each block of its partners.
+    ship_package(lines.sparkSession)
+    pairs = pairs.distinct().checkpoint()
+    blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    partners = pairs.join(blocks, "a").select("a", F.pmod(F.xxhash64("b"), "blocks").cast("int").alias("block"), F.col("b").alias("key"))
+    firsts = blocks.select("a", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("a").alias("key"))
+    places = partners.unionAll(firsts).checkpoint()
+    # Equal lines meet before they move on.
+    moved = join_small(lines, places, ["key"]).groupBy("a", "block", "key").agg(F.first("line").alias("line"))
+    order = [F.col("a"), F.col("block"), F.col("key") != F.col("a")]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = None  # the first line of the group that the last slice ended in
+        for batch in batches:
+            for part in slices(batch, "line"):
+                if first is not None:
+                    part = pa.Table.from_batches([first, part]).combine_chunks().to_batches()[0]
+                a, block, key = (part.column(c).to_numpy() for c in ("a", "block", "key"))
+                new = np.append(True, (a[1:] != a[:-1]) | (block[1:] != block[:-1]))
+                groups = np.cumsum(new)
+                linked = linked_with_first(groups, part.column("line"), percent) & (a != key)
+                first = part.slice(int(np.flatnonzero(new)[-1]), 1)
+                yield pa.RecordBatch.from_arrays([pa.array(a[linked]), pa.array(key[linked])], ["a", "b"])
+
+    ordered = moved.repartition("a", "block").sortWithinPartitions(*order).select("a", "block", "key", "line")
+    return ordered.mapInArrow(compare, "a long, b long")
 
 
 def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     """(key, component) of each line of (key, line) that is linked with another
-    one; a component is named by its smallest key."""
+    one; a component is named by its smallest key. Keys and lines are not null."""
     checkpoint_root(lines.sparkSession)
-    banded = _stored(line_bands(lines), "line-bands").select("key", "size", F.explode("bands").alias("band"))
+    # Signatures are computed twice, which takes less than storing them.
+    banded = line_bands(lines).select("key", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub < last")
     members = join_small(banded, shared.select("band", "hub").checkpoint(), ["band"]).distinct().checkpoint()
-    wanted = members.select("key").distinct().checkpoint()
-    texts = _stored(join_small(lines, wanted, ["key"], "left_semi").distinct(), "line-texts")
-
-    # Sets of too different sizes cannot overlap enough; their texts stay unread.
-    near = f"100 * least(size, other_size) >= {percent} * greatest(size, other_size)"
-    hub_sizes = members.where("key = hub").select("band", F.col("size").alias("other_size"))
-    spokes = members.where("key <> hub").join(hub_sizes, "band").where(near).select(F.col("hub").alias("a"), F.col("key").alias("b"))
-    links = _links(spokes, texts, percent).checkpoint()
+    links = _links(members.where("key <> hub").selectExpr("hub a", "key b"), lines, percent).checkpoint()
     found = connected_components(links).withColumnRenamed("node", "key")
 
     # Lines that share a band but no component yet; the hub met all of its band.
     placed = members.join(found, "key", "left").withColumn("component", F.coalesce("component", "key"))
     hubs = placed.where("key = hub").select("band", F.col("component").alias("home"))
     placed = placed.where("key <> hub").join(hubs, "band").checkpoint()
-    apart = placed.where("component <> home").selectExpr("band", "key a", "component own", "size other_size")
+    apart = placed.where("component <> home").selectExpr("band", "key a", "component own")
     rest = (
-        apart.join(placed.select("band", F.col("key").alias("b"), "component", "home", "size"), "band")
-        .where(near)
+        apart.join(placed.select("band", F.col("key").alias("b"), "component", "home"), "band")
         .where("own <> component AND (component = home OR a < b)")
         .select("a", "b")
     )
-    more = _links(rest, texts, percent)
+    more = _links(rest, lines, percent)
     return connected_components(links.unionAll(more)).withColumnRenamed("node", "key")
 
 
