@@ -56,8 +56,19 @@ def character_runs(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix(total[np.cumsum(inside[:-1], dtype=np.int8).view(bool)]), counts
 
 
+def run_sets(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
+    """The distinct runs of each line in one sorted array, and the place of the
+    bit from which on a value holds its line's number."""
+    bits = max(len(counts) - 1, 1).bit_length()
+    rows = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
+    # Sorted here: np.unique is many times slower on such arrays.
+    runs = np.sort((rows << np.uint64(64 - bits)) | (hashes >> np.uint64(bits)))
+    return runs[np.append(True, runs[1:] != runs[:-1])], 64 - bits
+
+
 def line_bands(lines: DataFrame) -> DataFrame:
-    """Adds ``bands``, the banded MinHash signature, to each ``line``."""
+    """Adds to each ``line`` the ``size`` of its set and ``bands``, its banded
+    MinHash signature."""
 
     def compute():
         rng = np.random.default_rng(5)
@@ -74,23 +85,22 @@ def line_bands(lines: DataFrame) -> DataFrame:
                     times, plus = spread[b, r]
                     bands[:, b] += np.minimum.reduceat(short * times + plus, starts) * factors[b, r]
             offsets = np.arange(0, bands.size + 1, BANDS, dtype=np.int32)
-            return [pa.ListArray.from_arrays(offsets, mix(bands).view(np.int64).ravel())]
+            sets, high = run_sets(hashes, counts)
+            sizes = np.bincount((sets >> np.uint64(high)).astype(np.int64), minlength=len(counts))
+            return [pa.array(sizes), pa.ListArray.from_arrays(offsets, mix(bands).view(np.int64).ravel())]
 
         return step
 
-    return add_columns(lines, "line", [T.StructField("bands", T.ArrayType(T.LongType()))], compute)
+    fields = [T.StructField("size", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType()))]
+    return add_columns(lines, "line", fields, compute)
 
 
 def linked_with_first(groups: np.ndarray, lines: pa.Array, percent: int) -> np.ndarray:
     """Whether each line's set overlaps enough with that of its group's first
     line. ``groups`` numbers the groups, which lie side by side."""
     hashes, counts = character_runs(lines)
-    # A line's number in the upper half keeps the sets apart in one sorted array.
-    rows = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
-    room = np.uint64(max(len(counts) - 1, 1).bit_length())
-    high = np.uint64(64) - room
-    low = hashes >> room
-    sets = np.unique((rows << high) | low)
+    sets, high = run_sets(hashes, counts)
+    high = np.uint64(high)
     owners = (sets >> high).astype(np.int64)
     sizes = np.bincount(owners, minlength=len(counts))
     first = np.searchsorted(groups, groups)
@@ -135,19 +145,25 @@ def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     one; a component is named by its smallest key. Keys and lines are not null."""
     checkpoint_root(lines.sparkSession)
     # Signatures are computed twice, which takes less than storing them.
-    banded = line_bands(lines).select("key", F.explode("bands").alias("band"))
+    banded = line_bands(lines).select("key", "size", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub < last")
     members = join_small(banded, shared.select("band", "hub").checkpoint(), ["band"]).distinct().checkpoint()
-    links = _links(members.where("key <> hub").selectExpr("hub a", "key b"), lines, percent).checkpoint()
+
+    # Sets of too different sizes cannot overlap enough; their texts stay unread.
+    near = f"100 * least(size, other_size) >= {percent} * greatest(size, other_size)"
+    hub_sizes = members.where("key = hub").select("band", F.col("size").alias("other_size"))
+    spokes = members.where("key <> hub").join(hub_sizes, "band").where(near).selectExpr("hub a", "key b")
+    links = _links(spokes, lines, percent).checkpoint()
     found = connected_components(links).withColumnRenamed("node", "key")
 
     # Lines that share a band but no component yet; the hub met all of its band.
     placed = members.join(found, "key", "left").withColumn("component", F.coalesce("component", "key"))
     hubs = placed.where("key = hub").select("band", F.col("component").alias("home"))
     placed = placed.where("key <> hub").join(hubs, "band").checkpoint()
-    apart = placed.where("component <> home").selectExpr("band", "key a", "component own")
+    apart = placed.where("component <> home").selectExpr("band", "key a", "component own", "size other_size")
     rest = (
-        apart.join(placed.select("band", F.col("key").alias("b"), "component", "home"), "band")
+        apart.join(placed.select("band", F.col("key").alias("b"), "component", "home", "size"), "band")
+        .where(near)
         .where("own <> component AND (component = home OR a < b)")
         .select("a", "b")
     )
