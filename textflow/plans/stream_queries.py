@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from textflow.functions.codec import long_to_bytes
 from textflow.session import scratch_path
+from textflow.sources.sinks import is_folder
 from textflow.sources.topic import read_record_stream
 from textflow.streaming import jobs
 from textflow.streaming.state import read_changelog_state
@@ -28,6 +29,11 @@ def _state_partitions(spark: SparkSession) -> int:
 
 
 def _input(spark: SparkSession, folder: str, table: str = "text_log") -> DataFrame:
+    # An archive is one parquet file or, as Spark writes it, a folder of them. A
+    # stream starts from a folder, so a single file is picked out by its name.
+    path = f"{folder}/{table}.parquet"
+    if is_folder(spark, path):
+        return read_record_stream(spark, path)
     return read_record_stream(spark, folder, file_glob=f"{table}.parquet")
 
 

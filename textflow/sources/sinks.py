@@ -63,6 +63,12 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder, and not a file, at ``path``."""
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def stage(df: DataFrame, path: str) -> str:
     """Writes ``df`` to a new hidden folder beside ``path``; returns the folder.
 
