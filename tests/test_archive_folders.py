@@ -33,3 +33,8 @@ def rows(df, *cols):
 def test_changelog_stream_to_table(spark, folder):
     table = stream_queries.changelog_stream_to_table(spark, folder)
     assert rows(table, "word", "count") == [("red", 2), ("sky", 4)]
+
+
+def test_null_value_stream(spark, folder):
+    found = stream_queries.null_value_stream(spark, folder)
+    assert rows(found, "partition", "offset", "key") == [(1, 1, b"k1"), (1, 5, b"k5")]
