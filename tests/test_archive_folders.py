@@ -38,3 +38,12 @@ def test_changelog_stream_to_table(spark, folder):
 def test_null_value_stream(spark, folder):
     found = stream_queries.null_value_stream(spark, folder)
     assert rows(found, "partition", "offset", "key") == [(1, 1, b"k1"), (1, 5, b"k5")]
+
+
+def test_prefix_stream(spark, folder):
+    sent = {r.offset: (r.key, r.value) for r in stream_queries.prefix_stream(spark, folder).collect()}
+    start = b"Transformed in Kafka Streams: "
+    assert len(sent) == 6
+    assert sent[0] == (None, start + b"Red fish, blue fish")
+    assert sent[1] == (b"k1", start + b"null")
+    assert sent[4] == (b"k4", start + "red \ufffd boat".encode())
