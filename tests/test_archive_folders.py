@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from textflow.plans import stream_queries
+from textflow.plans import queries, stream_queries
 from textflow.schemas import ENVELOPE
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -47,3 +47,9 @@ def test_prefix_stream(spark, folder):
     assert sent[0] == (None, start + b"Red fish, blue fish")
     assert sent[1] == (b"k1", start + b"null")
     assert sent[4] == (b"k4", start + "red \ufffd boat".encode())
+
+
+def test_read_count_state(spark, folder):
+    found = stream_queries.read_count_state(spark, folder)
+    assert rows(found, "word", "count") == rows(queries.word_count(spark, folder), "word", "count")
+    assert ("fish", 2) in rows(found, "word", "count")
