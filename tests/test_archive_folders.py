@@ -53,3 +53,9 @@ def test_read_count_state(spark, folder):
     found = stream_queries.read_count_state(spark, folder)
     assert rows(found, "word", "count") == rows(queries.word_count(spark, folder), "word", "count")
     assert ("fish", 2) in rows(found, "word", "count")
+
+
+def test_split_stream(spark, folder):
+    sent = stream_queries.split_stream(spark, folder).where("offset IN (0, 2)")
+    words = [(0, b"Red"), (0, b"fish"), (0, b"blue"), (0, b"fish"), (2, b""), (2, b"blue"), (2, b"sky")]
+    assert [(r.offset, r.value) for r in sent.orderBy("offset", "pos").collect()] == words
