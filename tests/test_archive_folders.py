@@ -59,3 +59,8 @@ def test_split_stream(spark, folder):
     sent = stream_queries.split_stream(spark, folder).where("offset IN (0, 2)")
     words = [(0, b"Red"), (0, b"fish"), (0, b"blue"), (0, b"fish"), (2, b""), (2, b"blue"), (2, b"sky")]
     assert [(r.offset, r.value) for r in sent.orderBy("offset", "pos").collect()] == words
+
+
+def test_traced_word_count_stream(spark, folder):
+    found = rows(stream_queries.traced_word_count_stream(spark, folder), "word", "count", "lines")
+    assert found == [("", 2, 2), ("blue", 2, 2), ("boat", 1, 1), ("fish", 2, 2), ("red", 2, 2), ("sky", 1, 1)]
