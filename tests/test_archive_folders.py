@@ -64,3 +64,10 @@ def test_split_stream(spark, folder):
 def test_traced_word_count_stream(spark, folder):
     found = rows(stream_queries.traced_word_count_stream(spark, folder), "word", "count", "lines")
     assert found == [("", 2, 2), ("blue", 2, 2), ("boat", 1, 1), ("fish", 2, 2), ("red", 2, 2), ("sky", 1, 1)]
+
+
+def test_word_count_stream(spark, folder):
+    found = {r.word: r.value for r in stream_queries.word_count_stream(spark, folder).collect()}
+    assert found == {
+        word: n.to_bytes(8, "big") for word, n in {"": 2, "blue": 2, "boat": 1, "fish": 2, "red": 2, "sky": 1}.items()
+    }
