@@ -447,3 +447,17 @@ def test_changelog_updates_are_net_changes_of_each_micro_batch(spark, workdir):
     found = spark.read.parquet(f"{workdir}/out").collect()
     assert sorted(((r.batch_id, r.word, r["count"]) for r in found), key=str) == sorted(want, key=str)
     assert all(r.deleted == (r["count"] is None) for r in found)
+
+
+def test_state_settings_fill_in_only_what_the_session_leaves_open(spark):
+    session = spark.newSession()
+    name = "spark.sql.streaming.stateStore.rocksdb."
+    for key in ("changelogCheckpointing.enabled", "trackTotalNumberOfRows"):
+        session.conf.unset(name + key)
+    session.conf.set(name + "trackTotalNumberOfRows", "true")
+    jobs.use_rocksdb_state(session)
+    assert session.conf.get(name + "changelogCheckpointing.enabled") == "true"
+    assert session.conf.get(name + "trackTotalNumberOfRows") == "true"
+    session.conf.unset(name + "trackTotalNumberOfRows")
+    jobs.use_rocksdb_state(session)
+    assert session.conf.get(name + "trackTotalNumberOfRows") == "false"

@@ -44,7 +44,7 @@ from textflow.operators.words import (
     trace_updates,
 )
 from textflow.schemas import RECORD_ID
-from textflow.session import ROCKSDB_PROVIDER
+from textflow.session import ROCKSDB_CONF, ROCKSDB_PROVIDER
 from textflow.sources.sinks import completed_batches, folder_exists, write_batch_once
 from textflow.sources.topic import distinct_records
 from textflow.streaming.state import read_changelog_entries
@@ -77,12 +77,15 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     """Keeps streaming state in RocksDB unless another store is configured.
 
     The state of a new checkpoint is created with the session's provider and
-    stays with it on restart.
+    stays with it on restart. ``ROCKSDB_CONF`` fills in what the session leaves open.
     """
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB_PROVIDER)
+    for key, value in ROCKSDB_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 @contextmanager
