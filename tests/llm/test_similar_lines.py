@@ -3,6 +3,7 @@
 import random
 
 from textflow.llm.lines import similar_lines
+from textflow.operators.joins import may_match
 
 
 def runs(line: str) -> set[str]:
@@ -42,3 +43,35 @@ def test_short_pairs_near_the_threshold_are_found(spark):
         found = {r.key: r.component for r in similar_lines(spark.createDataFrame(enumerate(lines), "key long, line string")).collect()}
         assert all(found[k] == k - k % 2 for k in found)
         assert len(found) >= 0.99 * len(lines), (shared, more)
+
+
+def test_groups_larger_than_a_block_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr("textflow.llm.lines.GROUP_BLOCK", 3)
+    rng = random.Random(8)
+    base = [rng.choice("abcdefgh") for _ in range(300)]
+    lines = []
+    for _ in range(12):  # pairs, each a fifth away from the other pairs
+        version = list(base)
+        for place in rng.sample(range(300), 9):
+            version[place] = "Z"
+        lines.append("".join(version))
+        version[rng.randrange(300)] = "Y"
+        lines.append("".join(version))
+    sets = [runs(line) for line in lines]
+    component = list(range(len(lines)))
+    for a in range(len(lines)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                old, new = max(component[a], component[b]), min(component[a], component[b])
+                component = [new if c == old else c for c in component]
+    assert len(set(component)) > 1
+    found = {r.key: r.component for r in similar_lines(spark.createDataFrame([*enumerate(lines)], "key long, line string")).collect()}
+    assert found == {k: c for k, c in enumerate(component) if component.count(c) > 1}
+
+
+def test_rows_without_a_match_are_not_moved(spark):
+    big = spark.range(5000).selectExpr("nullif(id, 7) AS key")
+    listed = may_match(big, spark.range(0, 5000, 50).withColumnRenamed("id", "key"), "key").where("listed")
+    keys = {r.key for r in listed.collect()}
+    assert keys >= set(range(0, 5000, 50)) and None not in keys
+    assert len(keys) < 1000
