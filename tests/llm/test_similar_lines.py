@@ -1,9 +1,12 @@
 """Links between lines equal those of comparing all pairs."""
 
+import os
 import random
+import time
 
 from textflow.llm.lines import similar_lines
 from textflow.operators.joins import may_match
+from textflow.session import SHUFFLE_CLEANUP
 
 
 def runs(line: str) -> set[str]:
@@ -75,3 +78,24 @@ def test_rows_without_a_match_are_not_moved(spark):
     keys = {r.key for r in listed.collect()}
     assert keys >= set(range(0, 5000, 50)) and None not in keys
     assert len(keys) < 1000
+
+
+def shuffle_files(spark) -> set[str]:
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {name for name in disk.getAllFiles().mkString("\n").split("\n") if name.endswith(".data")}
+
+
+def test_shuffles_of_finished_steps_are_deleted(spark):
+    rng = random.Random(9)
+    lines = ["".join(rng.choices("abcdefgh ", k=80)) for _ in range(5000)]
+    rows = spark.createDataFrame(enumerate(lines + [f"{line}!" for line in lines]), "key long, line string")
+    setting, before = spark.conf.get(SHUFFLE_CLEANUP), shuffle_files(spark)
+    assert similar_lines(rows).count() == len(lines) * 2
+    assert spark.conf.get(SHUFFLE_CLEANUP) == setting
+    for _ in range(50):  # files are deleted in the background
+        left = sum(os.path.getsize(name) for name in shuffle_files(spark) - before if os.path.exists(name))
+        if left < 300_000:
+            break
+        time.sleep(0.1)
+    # Over 800,000 bytes stay if Spark keeps them until the next garbage collection.
+    assert left < 300_000
