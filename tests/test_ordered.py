@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from textflow.operators.ordered import (
+    deal_blocks,
     with_previous,
     with_running_count,
     with_running_max_before,
@@ -58,6 +59,26 @@ def test_running_count_equals_row_number(spark, block):
     assert sorted(got.collect()) == sorted(expected.collect())
 
 
+@pytest.mark.parametrize("block", [1, 9, 1 << 18])
+def test_running_count_of_dealt_rows(spark, block):
+    rng = random.Random(6)
+    rows = [(rng.randint(0, 2), o, "".join(rng.choice("aab") for _ in range(rng.randint(0, 4)))) for o in range(300)]
+    rows += rows[:9] + [(None, 5, "ab"), (1, None, "ab"), (1, 301, None), (2, 302, "")]
+    df = spark.createDataFrame(rows, "part int, o long, text string")
+
+    def letters(d):
+        # A null stands for the end of each text: such rows are not counted.
+        letter = F.posexplode(F.transform(F.split("text", ""), lambda c: F.when(c != "", c))).alias("pos", "w")
+        return d.select("part", "o", *[c for c in d.columns if c.startswith("_")], letter)
+
+    plain = letters(df).where("w IS NOT NULL AND part IS NOT NULL AND o IS NOT NULL")
+    w = Window.partitionBy("w").orderBy("part", "o", "pos")
+    expected = plain.select("w", "part", "o", "pos", F.row_number().over(w).cast("long").alias("c"))
+    for given in (letters(df), letters(deal_blocks(df, ["part"], "o", block=block))):
+        got = with_running_count(given, ["w"], ["part"], "o", ["pos"], "c", block=block)
+        assert sorted(got.select("w", "part", "o", "pos", "c").collect()) == sorted(expected.collect())
+
+
 @pytest.mark.parametrize("block", [1, 3, 1 << 16])
 def test_pending_records_equals_replay_count(spark, block):
     from textflow.operators.offsets import pending_records, replay_records

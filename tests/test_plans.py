@@ -32,6 +32,14 @@ def test_prefix_has_no_shuffle_beyond_dedup(spark, data_dir):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_running_counts_do_not_shuffle_every_word(spark, data_dir):
+    for query in (Q.count_changelog, Q.trace_updates):
+        plan = _plan(query(spark, f"{data_dir}/sf0.01"))
+        # Only the rows per word and block go by word; records move whole.
+        assert plan.count("Exchange hashpartitioning(word") == 1
+        assert "Join" not in plan
+
+
 def _stream_plan(query) -> str:
     return query._jsq.explainInternal(False)
 

@@ -27,17 +27,17 @@ from textflow.functions.text import (
     word_trace_line,
     words as words_expr,
 )
-from textflow.operators.ordered import with_running_count
+from textflow.operators.ordered import BLOCK, deal_blocks, with_running_count
 
 NULL_VALUE_MESSAGE = "record with a null value: the text jobs cannot split it"
 
 ON_NULL = ("skip", "fail")
 
-# Offsets per block of the running count. A block holds every occurrence of a
-# word in that many records, and the per-word window holds one row per block,
-# so the two balance near sqrt(records / occurrences per record): 2^15 keeps
-# both near 2e7 rows for ~5e11 records of a few hundred occurrences each.
-CHANGELOG_BLOCK = 1 << 15
+# Offsets per block of the running count. One task holds all words of the records
+# of a block, and the per-word window holds one row per block: 2^13 keeps a task
+# near 3e6 words for records of a few hundred words, and a frequent word of 1e10
+# records near 1e6 rows.
+CHANGELOG_BLOCK = 1 << 13
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def _text_rows(decoded: DataFrame, on_null: str) -> DataFrame:
 
 
 def _explode(decoded: DataFrame, word_list, keep: list[str]) -> DataFrame:
-    cols = [c for c in ["topic", "partition", "offset", *keep] if c in decoded.columns]
+    cols = [c for c in ["topic", "partition", "offset", BLOCK, *keep] if c in decoded.columns]
     return decoded.select(*cols, F.posexplode(word_list).alias("pos", "word")).withColumn(
         "pos", F.col("pos").cast("long")
     )
@@ -116,13 +116,20 @@ def vocabulary(counts: DataFrame) -> DataFrame:
     )
 
 
+def deal_records(decoded: DataFrame, *, block: int = CHANGELOG_BLOCK) -> DataFrame:
+    """Puts the records of each block of offsets into one task. Their words can
+    then be counted by ``count_changelog`` without moving every occurrence."""
+    return deal_blocks(decoded, ["partition", "topic"], "offset", block=block)
+
+
 def count_changelog(word_rows: DataFrame, *, block: int = CHANGELOG_BLOCK) -> DataFrame:
     """The finest changelog: one update per occurrence with the running total.
 
     Occurrences are ordered by (partition, offset, pos); ``count`` is the
     number of occurrences of the same word at or before this one. The running
     count is computed in blocks of offsets, so a hot word is spread over
-    many tasks (see ``textflow.operators.ordered``).
+    many tasks (see ``textflow.operators.ordered``). Words of records dealt by
+    ``deal_records`` keep the blocks given there.
     """
     return with_running_count(
         word_rows,

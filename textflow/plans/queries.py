@@ -57,9 +57,10 @@ def _decoded(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
     return words.decode_records(recs)
 
 
-def _lower_words(spark: SparkSession, folder: str, with_key: bool = False) -> DataFrame:
+def _lower_words(spark: SparkSession, folder: str, with_key: bool = False, dealt: bool = False) -> DataFrame:
     cols = ("key", "value") if with_key else ("value",)
-    return words.lowercase_words(_decoded(spark, folder, *cols))
+    decoded = _decoded(spark, folder, *cols)
+    return words.lowercase_words(words.deal_records(decoded) if dealt else decoded)
 
 
 # --- reading and decoding records -------------------------------------------
@@ -158,7 +159,7 @@ def distinct_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """One update per occurrence carrying the word's running total."""
-    return words.count_changelog(_lower_words(spark, folder)).select(
+    return words.count_changelog(_lower_words(spark, folder, dealt=True)).select(
         "partition", "offset", "pos", "word", "count"
     )
 
@@ -172,7 +173,7 @@ def trace_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def trace_updates(spark: SparkSession, folder: str) -> DataFrame:
     """The trace line of each update of the finest changelog."""
-    changelog = words.count_changelog(_lower_words(spark, folder))
+    changelog = words.count_changelog(_lower_words(spark, folder, dealt=True))
     return words.trace_updates(changelog).select("partition", "offset", "pos", "line")
 
 
