@@ -40,6 +40,11 @@ def test_running_counts_do_not_shuffle_every_word(spark, data_dir):
         assert "Join" not in plan
 
 
+def test_trending_words_start_from_stored_counts(spark, data_dir):
+    plan = _plan(Q.trending_words(spark, f"{data_dir}/sf0.01"))
+    assert "FileScan" not in plan and "Generate" not in plan
+
+
 def _stream_plan(query) -> str:
     return query._jsq.explainInternal(False)
 

@@ -3,7 +3,7 @@ and re-keying."""
 
 from pyspark.sql import functions as F
 
-from textflow.operators import words
+from textflow.operators import vocabulary, words
 from textflow.sources.topic import distinct_records
 
 # (offset, key, value), all in partition 0; offset 1 has a null key.
@@ -56,3 +56,10 @@ def test_split_keeps_case_and_counts_by_key(spark):
     assert split == ["Red", "boat"]
     per_key = {r.key: r.records for r in words.count_by_key(decoded).collect()}
     assert per_key == {"a": 2, "b": 1, "c": 1}
+
+
+def test_trending_words_skip_rows_without_a_time(spark):
+    rows = [("2024-01-01", "a")] * 2 + [("2024-01-08", "a"), ("2024-01-08", "")] + [(None, "a")] * 5
+    word_rows = spark.createDataFrame(rows, "day string, word string").selectExpr("cast(day AS timestamp) AS timestamp", "word")
+    found = vocabulary.trending_words(word_rows).collect()
+    assert [(str(r.week), r["rank"], r.word, r["count"], r.previous_count) for r in found] == [("2024-01-08", 1, "", 1, 0)]

trending_words: count the words of each week once

Symptom: trending_words read 4.2 million rows from a topic of 0.7 million.
Evidence: The weeks' totals, the check of their size and the result each scanned, de-duplicated and split the topic again; the slowest stages were copies of one another.
Fix: The counts per week and word are stored in the checkpoint folder once, and everything after starts from them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1126 -> 419 s, shuffle 6.32 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 1.52 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 6227 -> 1702 s, shuffle 38.91 -> 8.65 GB, spill 0.00 -> 0.00 GB, read 27.31 -> 9.16 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1274 -> 445 s, shuffle 6.32 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 1.52 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from textflow.functions.text import WORD_PATTERN, lower_text
 from textflow.operators.joins import join_small
-from textflow.session import checkpoint_root
+from textflow.session import checkpoint_root, checkpointed
 
 _DAY = 86_400_000_000  # microseconds
 
@@ -31,7 +31,8 @@ def trending_words(word_rows: DataFrame, top: int = 20) -> DataFrame:
     # 1970-01-01 was a Thursday.
     day = F.floor(F.unix_micros("timestamp") / F.lit(_DAY)).cast("int")
     monday = F.date_add(F.lit("1970-01-01").cast("date"), day - F.pmod(day + 3, F.lit(7)))
-    counts = word_rows.groupBy(monday.alias("week"), "word").agg(F.count(F.lit(1)).alias("count"))
+    # The weeks' totals, the check of their size and the result all start from these counts.
+    counts = checkpointed(word_rows.groupBy(monday.alias("week"), "word").agg(F.count(F.lit(1)).alias("count")))
     totals = counts.groupBy("week").agg(F.sum("count").alias("total"))
     before = totals.select(F.date_add("week", 7).alias("week"), F.col("total").alias("previous_total"))
     # A word has one row a week at most, so even a frequent one is a small group.
